@@ -1,0 +1,101 @@
+"""Folder listings and renames on any file system that Spark can read (HDFS, object stores, local)."""
+
+from __future__ import annotations
+
+import io
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """One item of a folder listing."""
+
+    name: str
+    path: str
+    is_folder: bool
+    size: int
+    modified_ms: int
+
+    @property
+    def hidden(self) -> bool:
+        """True for the names that Spark's readers skip."""
+        return self.name.startswith(("_", "."))
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``root``, with the session's settings and credentials."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def depth(self, path: str) -> int:
+        """The number of names between the top of the file system and the end of ``path``."""
+        return self._fs.makeQualified(self._path(path)).depth()
+
+    def entries(self, path: str) -> list[Entry]:
+        """The items of a folder by name. A file lists itself, and an absent path nothing."""
+        if not self.exists(path):
+            return []
+        found = []
+        for status in self._fs.listStatus(self._path(path)):
+            item = status.getPath()
+            found.append(
+                Entry(
+                    name=item.getName(),
+                    path=item.toString(),
+                    is_folder=status.isDirectory(),
+                    size=status.getLen(),
+                    modified_ms=status.getModificationTime(),
+                )
+            )
+        return sorted(found, key=lambda entry: entry.name)
+
+    def open(self, path: str) -> io.BufferedReader:
+        return io.BufferedReader(_ByteStream(self._fs.open(self._path(path))))
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def touch(self, path: str) -> None:
+        """Create an empty marker file; it is an error if the path exists."""
+        self._fs.create(self._path(path), False).close()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, never onto something that exists."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def remove_own(self, path: str) -> None:
+        """Remove a temporary path. Only for paths that the caller made itself in this run."""
+        self._fs.delete(self._path(path), True)
+
+
+class _ByteStream(io.RawIOBase):
+    """A Java input stream as a Python file."""
+
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        chunk = self._stream.readNBytes(len(buffer))
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
+def literal_path(path: str) -> str:
+    """The path with its wildcard characters escaped, since Spark's readers take paths as patterns."""
+    return "".join("\\" + char if char in "\\*?[]{}" else char for char in path)

@@ -1,0 +1,82 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from starload.sources.filesystem import FileSystem, literal_path
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where none is set, a local session gets a temporary folder. On a cluster that is an error,
+    since a machine's own disk is not visible to the others.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="starload-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_root(spark)}/starload-{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, partitioned as they are."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def pin(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows as Parquet and read them back.
+
+    Prefer this to :func:`checkpoint` for large results with several readers: each then scans only
+    its own columns, and joins are planned from the true size.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+class Scratch:
+    """A new folder for the intermediate tables of one job, removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = new_folder(spark, "scratch")
+        self._files = FileSystem(spark, self._path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.remove_own(self._path)
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`pin`; the result can be read until the block ends."""
+        return pin(rows, f"{self._path}/{uuid.uuid4().hex}")
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A table of a few given rows, such as file names.
+
+    Going through Arrow makes it a literal of known size, which needs no Python worker to read.
+    """
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
