@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import string
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,14 +29,19 @@ _OPENED_CODE = r" \[[^\]\n]*+(?=\])"
 _BRACKETED = r"(?U)(?<!\s)\s* \[[^\n]*\]"
 
 
+@cache
+def _markers() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
+
+
 def is_missing(text: Column) -> Column:
     """True for null, empty text and the missing markers. Text of spaces is not missing."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    return text.isNull() | text.isin(_markers())
 
 
 def null_if_missing(text: Column) -> Column:
     """The text, with every way of writing "missing" turned into null."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~text.isin(_markers()), text)
 
 
 def is_finite(number: Column) -> Column:

@@ -14,90 +14,72 @@ Settling the claims gives the same verdicts and members as loading the files in
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.members import (
-    first_sound_offers,
-    industry_offers,
-    province_offers,
-    unseen,
-    variant_offers,
-)
-from starload.operators.observations import is_observation, typing_fault
+from starload.operators.members import DIMENSIONS, MEMBER, PROVINCE, dimensions_of, member_offers, unseen
+from starload.operators.observations import typing_fault
 from starload.schema import Star
 
-PROVINCE, INDUSTRY, VARIANT = "province", "industry", "variant"
 
-_MEMBER = ["subject", "id"]
-_ATTRIBUTES = ["name", "latitude", "longitude"]
+class Verdict(NamedTuple):
+    """The files to reject, with a reason, and the dimensions to which the other files add members."""
+
+    rejected: dict[str, str]
+    growing: set[str]
 
 
 def file_claims(parsed: DataFrame, places: DataFrame, star: Star) -> DataFrame:
-    """The claims of parsed rows: ``file_name``, ``subject``, ``id``, member attributes and ``fault``.
+    """The claims of parsed rows: their offers, and what their rows with a code demand.
 
-    A row that cannot be typed is a faulty claim on a key that nothing can supply.
+    An observation demands that its province be present. A row that cannot be typed demands a key
+    that nothing can supply.
     """
-    needed = parsed.where(is_observation()).select("file_name", F.col("id_province").alias("id")).distinct()
-    untyped = parsed.select("file_name", F.lit("").alias("id"), typing_fault().alias("fault"))
-    claims = [
-        (PROVINCE, unseen(province_offers(parsed, places), star.provinces)),
-        (PROVINCE, unseen(needed, star.provinces).withColumn("fault", F.lit("unknown key"))),
-        (INDUSTRY, unseen(industry_offers(parsed), star.industries)),
-        (VARIANT, unseen(variant_offers(parsed), star.variants, "name").withColumn("id", F.col("name"))),
-        ("row", untyped.where(F.col("fault").isNotNull()).distinct()),
-    ]
-    aligned = (
-        rows.select(
+    untyped = F.col("fault").isNotNull()
+    demands = (
+        parsed.where(F.col("id_naics").isNotNull())
+        .select("file_name", "id_province", typing_fault().alias("fault"))
+        .distinct()
+        .select(
             "file_name",
-            F.lit(subject).alias("subject"),
-            F.col("id").cast("string"),
-            "fault",
-            *(name for name in _ATTRIBUTES if name in rows.columns),
+            F.when(untyped, "row").otherwise(PROVINCE).alias("dimension"),
+            F.when(~untyped, F.col("id_province").cast("string")).alias("member_id"),
+            F.coalesce("fault", F.lit("unknown key")).alias("fault"),
         )
-        for subject, rows in claims
     )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
+    offers = member_offers(parsed, list(DIMENSIONS), places).select(*demands.columns, "name", "latitude", "longitude")
+    return unseen(offers.unionByName(demands, allowMissingColumns=True), dimensions_of(star))
 
 
-def rejected_files(claims: DataFrame) -> dict[str, str]:
-    """The files to reject, each with a reason. Claims carry their file's ``position`` in the batch.
+def settle(claims: DataFrame) -> Verdict:
+    """Judge the files of a batch by their claims, which carry the file's ``position`` in it.
 
     Every file is first taken as accepted. Rejecting one withdraws the members that it supplied, so
-    the claims are looked at again only while some remaining file leans on a rejected one. A key has
-    at most two claims per file, and what is collected is bounded by the size of the batch.
+    the claims are looked at again only while some remaining file leans on a rejected one. The size
+    of the batch bounds both the claims on one key and what is collected.
     """
-    sound = F.when(F.col("fault").isNull(), F.struct("position", "file_name"))
-    first = F.min(sound).over(Window.partitionBy(*_MEMBER))
-    supplier = F.when(first["position"] <= F.col("position"), first["file_name"])
-    reason = F.concat_ws(": ", F.rtrim(F.concat_ws(" ", *_MEMBER)), "fault")
+    sound = F.col("fault").isNull()
+    first = F.min(F.when(sound, F.struct("position", "file_name"))).over(Window.partitionBy(MEMBER))
+    supplier = F.when(~sound & (first["position"] <= F.col("position")), first["file_name"])
+    reason = F.concat_ws(": ", F.concat_ws(" ", *MEMBER), "fault")
+    findings = [
+        F.min(F.when(~sound & F.col("supplier").isNull(), reason)).alias("reason"),
+        F.collect_set("supplier").alias("suppliers"),
+        F.collect_set(F.when(sound, F.col("dimension"))).alias("supplies"),
+    ]
 
     rejected: dict[str, str] = {}
     while True:
-        doubtful = (
-            without_files(claims, rejected)
-            .withColumn("supplier", supplier)
-            .where(F.col("fault").isNotNull())
-            .groupBy("file_name")
-            .agg(
-                F.min(F.when(F.col("supplier").isNull(), reason)).alias("reason"),
-                F.collect_set("supplier").alias("suppliers"),
-            )
-            .collect()
-        )
-        rejected.update({file.file_name: file.reason for file in doubtful if file.reason})
-        if all(file.reason or rejected.keys().isdisjoint(file.suppliers) for file in doubtful):
-            return rejected
+        standing = without_files(claims, rejected).withColumn("supplier", supplier)
+        files = standing.groupBy("file_name").agg(*findings).collect()
+        rejected.update({file.file_name: file.reason for file in files if file.reason})
+        accepted = [file for file in files if not file.reason]
+        if all(rejected.keys().isdisjoint(file.suppliers) for file in accepted):
+            return Verdict(rejected, {dimension for file in accepted for dimension in file.supplies})
 
 
 def without_files(rows: DataFrame, names: Collection[str]) -> DataFrame:
     """The rows of all files but the named ones."""
     return rows.where(~F.col("file_name").isin(*names)) if names else rows
-
-
-def supplied_members(claims: DataFrame, subject: str) -> DataFrame:
-    """The members of one dimension that the claims of accepted files add, each from the first file."""
-    offers = claims.where(F.col("subject") == subject)
-    return first_sound_offers(offers, ["id"], ["position"], _ATTRIBUTES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from starload.schema import FEED_FIELDS
 
 def is_complete(fields: Sequence[str] = FEED_FIELDS) -> Column:
     """True where none of the fields is missing; never null."""
+    return _is_complete(tuple(fields))
+
+
+@cache
+def _is_complete(fields: tuple[str, ...]) -> Column:
     return ~any_of(is_missing(F.col(field)) for field in fields)
 
 

@@ -15,9 +15,6 @@ from starload.operators.keys import ids_as, names_as, with_match
 from starload.operators.members import variant_ids
 from starload.schema import ADJUSTED, FACTS, SERIES, UNADJUSTED, Star
 
-# How the columns of a parsed fact are called in the fact table.
-FACT_NAMES = {"sales_month": "date_sales", "amount": "value"}
-
 
 def usable_facts(facts: DataFrame) -> DataFrame:
     """The usable facts, repeats included, with ``sales_month``, ``sales_year`` and ``sector``."""
@@ -61,6 +58,15 @@ def paired_points(facts: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
+def as_stored(facts: DataFrame, variants: DataFrame) -> DataFrame:
+    """Give parsed facts the fact table's columns; ``id_seasonal`` is null for an unknown variant.
+
+    Ids come from the stored dimension, so the order in which a file lists variants cannot matter.
+    """
+    renamed = facts.withColumnsRenamed({"sales_month": "date_sales", "amount": "value"})
+    return renamed.join(variant_ids(variants), "variant", "left")
+
+
 def resolve_keys(facts: DataFrame, star: Star) -> DataFrame:
     """Give parsed facts the fact table's columns, and check their three foreign keys.
 
@@ -72,10 +78,9 @@ def resolve_keys(facts: DataFrame, star: Star) -> DataFrame:
         "unknown variant": F.col("id_seasonal").isNull(),
     }
     return (
-        facts.withColumnsRenamed(FACT_NAMES)
+        as_stored(facts, star.variants)
         .transform(with_match, ids_as(star.provinces, "id_province"), "has_province")
         .transform(with_match, ids_as(star.industries, "id_naics"), "has_industry")
-        .join(variant_ids(star.variants), "variant", "left")
         .withColumn("reason", F.nullif(all_matches(unknown), F.lit("")))
         .drop("has_province", "has_industry")
     )

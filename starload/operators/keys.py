@@ -33,6 +33,11 @@ def with_match(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return rows.join(marked, keys.columns, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def repeated_keys(table: DataFrame, key: str = "id") -> DataFrame:
+    """The values that break a primary key, null included, with their ``count`` of rows."""
+    return table.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
+
+
 def without_orphans(facts: DataFrame, dimension: DataFrame, foreign_key: str) -> DataFrame:
     """The facts that satisfy a foreign key: as in SQL, a null key passes."""
     matched = with_match(facts, ids_as(dimension, foreign_key), "has_parent")
@@ -47,4 +52,5 @@ def exceeds_limits(spec: TableSpec) -> Column:
 
 def next_id(table: DataFrame) -> int:
     """The first id above all stored ones, or 1 for an empty table."""
-    return table.agg(F.coalesce(F.max("id") + 1, F.lit(1))).first()[0]
+    highest = table.select("id").orderBy(F.desc("id")).first()
+    return highest.id + 1 if highest else 1

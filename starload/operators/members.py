@@ -1,38 +1,41 @@
 """The dimension members that files offer.
 
-An *offer* is one file's proposal for one key. It has the dimension's columns, ``file_name``, and a
-``fault`` that is null if the member could be inserted as offered. Rows are first reduced to their
-distinct texts, so the patterns run once per text and a hot key is combined before the shuffle.
+An *offer* is one file's proposal for one key of one dimension. The three dimensions share one table
+of offers, keyed by ``dimension`` and ``member_id`` (the key as text; for a variant, its name), so a
+single pass over the rows serves them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.measures import all_present, first_match
+from starload.functions.measures import all_present, any_of, first_match
 from starload.functions.text import industry_code, industry_label, province_key
 from starload.operators.keys import exceeds_limits
 from starload.operators.observations import with_computed
-from starload.schema import INDUSTRIES, PROVINCES, VARIANTS, TableSpec
+from starload.schema import INDUSTRIES, PROVINCES, VARIANTS, Star
 
-CONFLICTING = "conflicting names"
-OVERLONG = "over-long text"
+PROVINCE, INDUSTRY, VARIANT = "province", "naics", "variant"
+DIMENSIONS = {PROVINCE: PROVINCES, INDUSTRY: INDUSTRIES, VARIANT: VARIANTS}
+MEMBER = ["dimension", "member_id"]
 
-# The columns that identify a file. Callers add any that should be carried along, such as its time.
-_FILE = ("file_name",)
+_COORDINATES = ["latitude", "longitude"]
+# For each dimension, the feed field that holds a member's key and the one that holds its name.
+_FIELDS = {PROVINCE: ("dguid", "geo"), INDUSTRY: (None, "naics"), VARIANT: (None, "seasonal_adjustment")}
 
 
 def place_positions(places: DataFrame) -> DataFrame:
     """One row per lookup name, with a ``problem`` unless it has exactly one full position."""
-    position = F.when(all_present(["latitude", "longitude"]), F.struct("latitude", "longitude"))
-    counted = places.groupBy("name").agg(F.min(position).alias("first"), F.max(position).alias("last"))
-    status = first_match(
-        {"no_coordinates": F.col("first").isNull(), "ambiguous": F.col("first") != F.col("last")}
+    position = F.when(all_present(_COORDINATES), F.struct(*_COORDINATES))
+    first, last = F.min(position), F.max(position)
+    return places.groupBy("name").agg(
+        *(first[name].alias(name) for name in _COORDINATES),
+        first_match({"no_coordinates": first.isNull(), "ambiguous": first != last}).alias("problem"),
     )
-    return counted.select("name", "first.latitude", "first.longitude", status.alias("problem"))
 
 
 def located_places(places: DataFrame) -> DataFrame:
@@ -41,61 +44,90 @@ def located_places(places: DataFrame) -> DataFrame:
     return place_positions(places).where(usable).drop("problem")
 
 
-def _judged(names: DataFrame, spec: TableSpec, file: Sequence[str]) -> DataFrame:
-    """One offer per file and key, from the distinct names that the file gives the key."""
-    keyed = names.where(F.col("id").isNotNull())
-    offers = keyed.groupBy(*file, "id").agg(
-        *(F.min(column).alias(column) for column in spec.columns if column != "id"),
-        F.max("name").alias("last_name"),
-        F.count_distinct("name").alias("n_names"),
-        F.sum("count").alias("n_rows"),
+def member_offers(
+    complete: DataFrame,
+    dimensions: Sequence[str],
+    places: DataFrame | None = None,
+    file: Sequence[str] = ("file_name",),
+) -> DataFrame:
+    """The offers of complete rows, per ``file`` (its name, and any columns to carry along).
+
+    An offer has the smallest ``name`` given, ``last_name``, ``n_names``, coordinates, ``n_rows``,
+    ``first_line``, and a ``fault`` that is null if the member can be inserted as offered. Text
+    without a key offers nothing, and neither does a province that ``places`` cannot locate.
+
+    Rows are first reduced to their distinct texts, so the patterns run once per text, and a hot
+    key is combined before the shuffle.
+    """
+    dimension, text, no_text = F.col("dimension"), F.col("text"), F.lit(None).cast("string")
+    mentions = (
+        F.struct(
+            F.lit(name).alias("dimension"),
+            (F.col(key_field) if key_field else no_text).alias("key_text"),
+            F.col(name_field).alias("text"),
+        )
+        for name, (key_field, name_field) in _FIELDS.items()
+        if name in dimensions
     )
-    fault = first_match({CONFLICTING: F.col("name") != F.col("last_name"), OVERLONG: exceeds_limits(spec)})
-    return offers.withColumn("fault", fault)
-
-
-def province_offers(complete: DataFrame, places: DataFrame, file: Sequence[str] = _FILE) -> DataFrame:
-    """The provinces that complete rows offer. A name that the lookup cannot locate offers nothing."""
+    line = F.col("line_no") if "line_no" in complete.columns else F.lit(0)
+    is_province, is_industry = dimension == PROVINCE, dimension == INDUSTRY
+    key = F.when(is_province, province_key(F.col("key_text")).cast("string")).when(is_industry, industry_code(text))
+    label = F.when(is_industry, industry_label(text))
     names = (
-        complete.groupBy(*file, "dguid", F.col("geo").alias("name"))
-        .count()
-        .transform(with_computed, id=province_key(F.col("dguid")))
-        .join(located_places(places), "name")
+        complete.select(*file, line.alias("line"), F.inline(F.array(*mentions)))
+        .groupBy(*file, "dimension", "key_text", "text")
+        .agg(F.count("*").alias("n_rows"), F.min("line").alias("first_line"))
+        .transform(with_computed, id=key.otherwise(text), name=label.otherwise(text))
+        .where(F.col("id").isNotNull())
+    )
+    if PROVINCE in dimensions:
+        located = located_places(places).withColumn("dimension", F.lit(PROVINCE))
+        names = names.join(located, ["dimension", "name"], "left").where(~is_province | all_present(_COORDINATES))
+    else:
+        names = names.withColumns(dict.fromkeys(_COORDINATES, no_text))
+    faults = {
+        "conflicting names": F.col("name") != F.col("last_name"),
+        "over-long text": any_of((dimension == name) & exceeds_limits(DIMENSIONS[name]) for name in dimensions),
+    }
+    return (
+        names.groupBy(*file, "dimension", "id")
+        .agg(
+            F.min("name").alias("name"),
+            *(F.min_by(coordinate, "name").alias(coordinate) for coordinate in _COORDINATES),
+            F.min("first_line").alias("first_line"),
+            F.max("name").alias("last_name"),
+            F.count_distinct("name").alias("n_names"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+        .withColumn("fault", first_match(faults))
+        .withColumnRenamed("id", "member_id")
     )
-    return _judged(names, PROVINCES, file)
 
 
-def industry_offers(complete: DataFrame, file: Sequence[str] = _FILE) -> DataFrame:
-    """The industries that complete rows offer. Text without a code offers nothing."""
-    names = (
-        complete.groupBy(*file, "naics")
-        .count()
-        .transform(with_computed, id=industry_code(F.col("naics")), name=industry_label(F.col("naics")))
-    )
-    return _judged(names, INDUSTRIES, file)
+def member(dimension: str, key: Column) -> Column:
+    """A struct of ``dimension`` and ``member_id`` for a key column."""
+    return F.struct(F.lit(dimension).alias("dimension"), key.cast("string").alias("member_id"))
 
 
-def variant_offers(complete: DataFrame, file: Sequence[str] = _FILE) -> DataFrame:
-    """The variants that complete rows name, with their ``first_line`` if the rows have line numbers."""
-    line = F.col("line_no") if "line_no" in complete.columns else F.lit(None).cast("bigint")
-    offers = complete.groupBy(*file, F.col("seasonal_adjustment").alias("name")).agg(
-        F.min(line).alias("first_line"), F.count("*").alias("n_rows")
-    )
-    return offers.withColumn("fault", F.when(exceeds_limits(VARIANTS), OVERLONG))
+def dimensions_of(star: Star) -> dict[str, DataFrame]:
+    """A star's dimension tables under the names that offers use."""
+    return {PROVINCE: star.provinces, INDUSTRY: star.industries, VARIANT: star.variants}
 
 
-def unseen(offers: DataFrame, dimension: DataFrame, key: str = "id") -> DataFrame:
-    """The offers for keys that the dimension lacks. Stored members never change."""
-    return offers.join(dimension.select(key), key, "left_anti")
+def unseen(offers: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The offers for keys that the stored dimensions lack. Stored members never change."""
+    keys = (
+        table.select(member(name, F.col("name" if name == VARIANT else "id")).alias("key")).select("key.*")
+        for name, table in stored.items()
+    )
+    return offers.join(reduce(DataFrame.union, keys), MEMBER, "left_anti")
 
 
-def first_sound_offers(
-    offers: DataFrame, key: Sequence[str], order: Sequence[str], attributes: Sequence[str] = ()
-) -> DataFrame:
-    """Per key, the first offer without a fault; ``added_from`` names its file."""
-    offer = F.struct(*order, F.col("file_name").alias("added_from"), *attributes)
+def first_sound_offers(offers: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per key, the first offer without a fault, as a member that is ``added_from`` its file."""
+    offer = F.struct(*order, F.col("file_name").alias("added_from"), "name", *_COORDINATES)
     sound = offers.where(F.col("fault").isNull())
-    return sound.groupBy(*key).agg(F.min(offer).alias("offer")).select(*key, "offer.*")
+    return sound.groupBy(MEMBER).agg(F.min(offer).alias("offer")).select(F.col("member_id").alias("id"), "offer.*")
 
 
 def variant_ids(variants: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ amount. The *facts* of some rows are the distinct (cell, amount) pairs among the
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +28,19 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+@cache
+def _parsers() -> dict[str, Column]:
+    return {
+        "sales_month": month_to_date(F.col("ref_date")),
+        "id_province": province_key(F.col("dguid")),
+        "id_naics": industry_code(F.col("naics")),
+        "amount": amount(F.col("value")),
+    }
+
+
 def parse_fields(rows: DataFrame) -> DataFrame:
     """Add the four cell columns and ``amount``; each is null where the text does not give it."""
-    return with_computed(
-        rows.withColumn("variant", F.col("seasonal_adjustment")),
-        sales_month=month_to_date(F.col("ref_date")),
-        id_province=province_key(F.col("dguid")),
-        id_naics=industry_code(F.col("naics")),
-        amount=amount(F.col("value")),
-    )
+    return with_computed(rows.withColumn("variant", F.col("seasonal_adjustment")), **_parsers())
 
 
 def parsed_rows(rows: DataFrame) -> DataFrame:
@@ -42,11 +48,13 @@ def parsed_rows(rows: DataFrame) -> DataFrame:
     return parse_fields(complete_rows(rows))
 
 
+@cache
 def is_observation() -> Column:
     """True for a parsed row that gives a fact."""
     return all_present([*CELL, "amount"])
 
 
+@cache
 def typing_fault() -> Column:
     """Why a parsed row with an industry code is no observation; null if it is one or has no code."""
     faults = {

@@ -41,7 +41,8 @@ class OrderedRows:
     def _carried(self, summary: Column, combine: Callable) -> Column:
         """For each row, the combined summaries of all earlier blocks."""
         carried, so_far = {}, None
-        for block, value in sorted(self.rows.groupBy(_BLOCK).agg(summary).collect()):
+        several = self.rows.rdd.getNumPartitions() > 1
+        for block, value in sorted(self.rows.groupBy(_BLOCK).agg(summary).collect()) if several else []:
             if so_far is not None:
                 carried[block] = so_far
             if value is not None:

@@ -15,6 +15,7 @@ from starload.functions.measures import total
 from starload.functions.months import file_period, is_month, month_number, month_to_date, next_month
 from starload.functions.text import amount
 from starload.operators.cleaning import is_complete, missing_as_null
+from starload.operators.keys import with_match
 from starload.schema import FEED_HEADERS
 from starload.sources.csv_files import (
     CSV_OPTIONS,
@@ -25,7 +26,7 @@ from starload.sources.csv_files import (
 )
 from starload.sources.filesystem import FileSystem, literal_path
 from starload.sources.landing import CSV_SUFFIX
-from starload.sources.scratch import local_table
+from starload.sources.scratch import Scratch, checkpoint, local_table
 from starload.sources.tables import Table
 
 # The cursor of an extract that has not exported anything yet.
@@ -58,7 +59,8 @@ def read_exports(
     """Read back what :func:`export_months` wrote, with the ``ref_month`` of each export."""
     header = (*(FEED_HEADERS.get(name, name) for name in columns), *below, "file_name")
     reader = spark.read.schema(text_schema(header)).options(**CSV_OPTIONS, multiLine=True)
-    rows = with_field_names(reader.csv(literal_path(folder)))
+    # Spark writes the partition of an empty text like that of null.
+    rows = with_field_names(reader.csv(literal_path(folder))).fillna("", list(below))
     return missing_as_null(rows, columns).withColumn("ref_month", file_period(F.col("file_name")))
 
 
@@ -83,7 +85,7 @@ def target_month() -> Column:
 def due_months(
     source: DataFrame, cursors: DataFrame, max_months: int | None = None, skip_gaps: bool = False
 ) -> DataFrame:
-    """The months that each cursor exports now: ``dest_folder``, ``start_month`` and ``ref_date``.
+    """The months that each cursor exports now: ``dest_folder`` and ``ref_date``.
 
     A cursor goes on from its target for as long as the source has the next calendar month, or with
     ``skip_gaps`` over all later months. The calendar bounds the months of one cursor.
@@ -97,46 +99,66 @@ def due_months(
         due = due.where(distance == F.col("step"))
     if max_months is not None:
         due = due.where(F.col("step") < max_months)
-    return due.select("dest_folder", "start_month", "ref_date")
+    return due.select("dest_folder", "ref_date")
+
+
+def extract_backlog(source: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Per cursor: its target, what a catch-up would export, and what is stuck behind a missing month."""
+    sizes = checkpoint(source.groupBy("ref_date").count())
+    reachable = due_months(sizes, cursors)
+    due = F.col("due")
+    ahead = (
+        with_match(due_months(sizes, cursors, skip_gaps=True), reachable, "due")
+        .join(sizes, "ref_date")
+        .groupBy("dest_folder")
+        .agg(
+            F.count_if(due).alias("months_due"),
+            total("count", due).alias("rows_due"),
+            F.count_if(~due).alias("months_stuck"),
+            total("count", ~due).alias("rows_stuck"),
+        )
+    )
+    targets = cursors.select("dest_folder", target_month().alias("target_month"))
+    return targets.join(ahead, "dest_folder", "left").fillna(0)
 
 
 class Extract:
-    """An incremental extract into ``folder``, with its cursors stored in ``folder/_cursors``.
+    """An incremental extract into ``folder``, which saves its progress in ``folder/_cursors``.
 
-    With ``fan_out``, each cursor exports into its own ``folder/dest_folder=<name>``, and one pass
-    over the source serves them all. Without it there is one cursor, which exports into ``folder``.
+    ``starts`` (``dest_folder``, ``start_month``, ``last_month``) says where each cursor stands until
+    it has been saved. With ``fan_out``, each exports into its own ``folder/dest_folder=<name>``, and
+    one pass over the source serves them all. Without it there is one, which exports into ``folder``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fan_out: bool = False):
-        self.spark = spark
+    def __init__(self, folder: str, starts: DataFrame, fan_out: bool = False):
+        self.spark = starts.sparkSession
         self.folder = str(folder).rstrip("/")
+        self._starts = starts
         self._below = ["dest_folder"] if fan_out else []
         # Cursors only move forward, so a save is an append and the greatest month is the current one.
-        self._saves = Table(spark, f"{self.folder}/_cursors", _CURSOR)
-
-    def add_cursors(self, cursors: DataFrame) -> Extract:
-        """Store the cursors of new destinations. Those already stored keep their progress."""
-        FileSystem(self.spark, self.folder).make_folder(self.folder)
-        self._saves.append_absent(cursors, ["dest_folder"])
-        return self
+        self._saves = Table(self.spark, f"{self.folder}/_cursors/saved", "dest_folder string, last_month string")
 
     def cursors(self) -> DataFrame:
-        return self._saves.read().groupBy("dest_folder", "start_month").agg(F.max("last_month").alias("last_month"))
+        """Where each cursor stands now."""
+        history = self._starts.unionByName(self._saves.read(), allowMissingColumns=True)
+        return history.groupBy("dest_folder").agg(*(F.max(name).alias(name) for name in ("start_month", "last_month")))
 
     def run(self, source: DataFrame, max_months: int | None = None, skip_gaps: bool = False) -> list[str]:
         """Export the due months, then move the cursors; return the months.
 
         A stop between the two steps only makes the next run replace the same exports.
         """
-        due = due_months(source, self.cursors(), max_months, skip_gaps)
-        months = sorted(row.ref_date for row in due.select("ref_date").distinct().collect())
-        if months:
-            # The literal months let the scan skip the others before any join.
-            rows = source.where(F.col("ref_date").isin(months))
-            if self._below:
-                rows = rows.join(due, "ref_date").select(*source.columns, *self._below)
-            export_months(rows, self.folder, self._below)
-            self.save_cursors(due.groupBy("dest_folder", "start_month").agg(F.max("ref_date").alias("last_month")))
+        FileSystem(self.spark, self.folder).make_folder(self.folder)
+        with Scratch(self.spark) as scratch:
+            due = scratch.pin(due_months(source, self.cursors(), max_months, skip_gaps))
+            months = sorted(row.ref_date for row in due.select("ref_date").distinct().collect())
+            if months:
+                # The literal months let the scan skip the others before any join.
+                rows = source.where(F.col("ref_date").isin(months))
+                if self._below:
+                    rows = rows.join(due, "ref_date").select(*source.columns, *self._below)
+                export_months(rows, self.folder, self._below)
+                self.save_cursors(due.groupBy("dest_folder").agg(F.max("ref_date").alias("last_month")))
         return months
 
     def save_cursors(self, cursors: DataFrame) -> None:
@@ -171,4 +193,4 @@ def extract_months(
     waits for the publisher, unless ``skip_gaps`` is set.
     """
     cursor = local_table(spark, [(_OWN_FOLDER, start_month, NOT_STARTED)], _CURSOR)
-    return Extract(spark, folder).add_cursors(cursor).run(read_feed(spark, source), max_months, skip_gaps)
+    return Extract(folder, cursor).run(read_feed(spark, source), max_months, skip_gaps)

@@ -6,19 +6,22 @@ whole months: it sets single rows aside in ``quarantined_rows``. Running it agai
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.measures import first_match
+from starload.functions.months import month_text
 from starload.functions.text import industry_label
-from starload.operators.facts import FACT_NAMES
-from starload.operators.members import located_places, unseen, variant_ids
+from starload.operators.facts import as_stored
+from starload.operators.keys import exceeds_limits
+from starload.operators.members import located_places
 from starload.operators.observations import overlong_texts, parsed_rows, typing_fault
 from starload.plans.table_loads import log_files
-from starload.schema import FEED_FIELDS, INDUSTRIES, PROVINCES, VARIANTS, TableSpec
+from starload.schema import CELL, FEED_FIELDS, INDUSTRIES, PROVINCES, VARIANTS, TableSpec
 from starload.session import run_together
 from starload.sources.landing import CSV_SUFFIX
 from starload.sources.scratch import Scratch
@@ -26,43 +29,50 @@ from starload.sources.warehouse import Warehouse
 
 
 def judge_rows(source: DataFrame, places: DataFrame) -> DataFrame:
-    """The complete rows that have a code, parsed and located, with a ``reason`` if they cannot be stored."""
-    limits = PROVINCES.limits
+    """The complete rows that have a code, parsed.
+
+    For a row that cannot be stored, ``refused`` holds its text and the ``reason``.
+    """
+    lookup = located_places(places).select(F.col("name").alias("geo"), exceeds_limits(PROVINCES).alias("overlong"))
     faults = {
-        "place not located": F.col("latitude").isNull(),
-        "over-long coordinates": (F.length("latitude") > limits["latitude"])
-        | (F.length("longitude") > limits["longitude"]),
         **{f"over-long {name}": text.isNotNull() for name, text in overlong_texts().items()},
+        "place not located": F.col("overlong").isNull(),
+        "over-long coordinates": F.col("overlong"),
     }
+    refused = F.when(F.col("reason").isNotNull(), F.struct(*FEED_FIELDS, "reason"))
     return (
         parsed_rows(source.select(FEED_FIELDS))
         .where(F.col("id_naics").isNotNull())
-        .join(located_places(places).withColumnRenamed("name", "geo"), "geo", "left")
+        .join(lookup, "geo", "left")
         .withColumn("reason", F.coalesce(typing_fault(), first_match(faults)))
+        .select(*CELL, "amount", "geo", "naics", refused.alias("refused"))
     )
 
 
-def earliest_members(accepted: DataFrame) -> dict[TableSpec, DataFrame]:
+def earliest_members(accepted: DataFrame, places: DataFrame) -> dict[TableSpec, DataFrame]:
     """The members of each dimension. A key with several names takes its earliest, then the smallest."""
 
-    def earliest(names: DataFrame, *others: str) -> DataFrame:
-        first = F.min(F.struct("sales_month", "name", *others)).alias("first")
-        members = names.groupBy("id").agg(first).select("id", "first.*")
-        return members.withColumn("added_from", F.date_format("sales_month", f"yyyy-MM'{CSV_SUFFIX}'"))
-
-    def texts(**columns: str) -> DataFrame:
-        grouped = accepted.groupBy(*(F.col(column).alias(name) for name, column in columns.items()))
-        return grouped.agg(F.min("sales_month").alias("sales_month"))
+    def earliest(key: str, text: str, name: Callable[[Column], Column] = lambda text: text) -> DataFrame:
+        return (
+            accepted.groupBy(F.col(key).alias("id"), F.col(text).alias("text"))
+            .agg(F.min("sales_month").alias("sales_month"))
+            .groupBy("id")
+            .agg(F.min(F.struct("sales_month", name(F.col("text")).alias("name"))).alias("first"))
+            .select("id", "first.*")
+            .withColumn("added_from", _delivery_name())
+        )
 
-    provinces = texts(id="id_province", name="geo", latitude="latitude", longitude="longitude")
-    industries = texts(id="id_naics", name="naics").withColumn("name", industry_label(F.col("name")))
     return {
-        PROVINCES: earliest(provinces, "latitude", "longitude"),
-        INDUSTRIES: earliest(industries),
-        VARIANTS: earliest(texts(id="variant", name="variant")),
+        PROVINCES: earliest("id_province", "geo").join(located_places(places), "name"),
+        INDUSTRIES: earliest("id_naics", "naics", industry_label),
+        VARIANTS: earliest("variant", "variant"),
     }
 
 
+def _delivery_name() -> Column:
+    return F.concat(month_text(F.col("sales_month")), F.lit(CSV_SUFFIX))
+
+
 def load_history(
     source: DataFrame, places: DataFrame, warehouse: Warehouse, loaded_at: datetime | None = None
 ) -> None:
@@ -71,20 +81,23 @@ def load_history(
     warehouse.prepare()
     with Scratch(spark) as scratch:
         judged = scratch.pin(judge_rows(source, places))
-        accepted = judged.where(F.col("reason").isNull()).drop("value")
-        accepted = accepted.withColumn("file_name", F.concat("ref_date", F.lit(CSV_SUFFIX)))
-        refused = judged.where(F.col("reason").isNotNull())
-        quarantined = refused.groupBy(*FEED_FIELDS, "reason").agg(F.count("*").alias("n_rows"))
+        accepted = judged.where(F.col("refused.reason").isNull())
+        refused = judged.select("refused.*").where(F.col("reason").isNotNull())
+        quarantined = refused.groupBy(refused.columns).agg(F.count("*").alias("n_rows"))
+        months = accepted.select("sales_month").distinct().select(_delivery_name().alias("file_name"))
 
         def add_members(spec: TableSpec, members: DataFrame) -> None:
-            new = unseen(members, warehouse.tables[spec].read(), "name" if spec is VARIANTS else "id")
-            warehouse.append_members(spec, scratch.pin(new), ["name"])
+            key = "name" if spec is VARIANTS else "id"
+            new = scratch.pin(members.join(warehouse.tables[spec].read(), key, "left_anti"))
+            if not new.isEmpty():
+                warehouse.append_members(spec, new, ["name"])
 
-        run_together(
+        months, *_ = run_together(
             spark,
+            partial(scratch.pin, months),
             partial(warehouse.quarantined_rows.append_absent, quarantined, FEED_FIELDS),
-            *(partial(add_members, spec, members) for spec, members in earliest_members(accepted).items()),
+            *(partial(add_members, spec, members) for spec, members in earliest_members(accepted, places).items()),
         )
-        facts = accepted.join(variant_ids(warehouse.variants.read()), "variant")
-        warehouse.append_facts(facts.withColumnsRenamed(FACT_NAMES))
-        log_files(warehouse, accepted.select("file_name").distinct(), ["file_name"], loaded_at)
+        facts = as_stored(accepted.withColumn("file_name", _delivery_name()), warehouse.variants.read())
+        warehouse.append_facts(facts, months)
+        log_files(warehouse, months, ["file_name"], loaded_at)

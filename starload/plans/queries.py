@@ -37,9 +37,8 @@ def trial_warehouse(snapshot: Snapshot, *specs: TableSpec) -> Warehouse:
 
 
 def trial_extract(snapshot: Snapshot) -> extract.Extract:
-    """A new extract with a copy of the snapshot's cursors."""
-    folder = new_folder(snapshot.spark, "extract")
-    return extract.Extract(snapshot.spark, folder, fan_out=True).add_cursors(snapshot.cursors)
+    """A new extract that starts from the snapshot's cursors."""
+    return extract.Extract(new_folder(snapshot.spark, "extract"), snapshot.cursors, fan_out=True)
 
 
 def month_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +50,12 @@ def month_extract(spark: SparkSession, folder: str) -> DataFrame:
     return exported.select("dest_folder", "last_month", *source.columns)
 
 
+def extract_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """What each cursor has still to export, and how much of it waits behind a missing month."""
+    snapshot = Snapshot(spark, folder)
+    return extract.extract_backlog(snapshot.source, snapshot.cursors)
+
+
 def month_export_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Export all months at once: row counts and totals of each export."""
     source, exports = Snapshot(spark, folder).source, new_folder(spark, "exports")

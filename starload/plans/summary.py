@@ -15,7 +15,7 @@ from starload.functions.text import sector
 from starload.operators.facts import named_facts
 from starload.operators.observations import facts_of
 from starload.sources.scratch import Scratch
-from starload.sources.tables import MonthlyTable, Table
+from starload.sources.tables import MonthlySummary, Table
 
 _GROUP = ["sales_month", "id_province", "variant", "sector"]
 _TOTALS = "sales_month date, id_province bigint, variant string, sector string, n_facts bigint, total_value double"
@@ -26,7 +26,7 @@ class SalesSummary:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = MonthlyTable(spark, f"{path}/summary", f"{_TOTALS}, n_new_facts bigint", "sales_month")
+        self.table = MonthlySummary(spark, f"{path}/summary", f"{_TOTALS}, n_new_facts bigint", "sales_month")
         self.contributions = Table(spark, f"{path}/contributions", f"{_TOTALS}, file_name string")
         self.folded_files = Table(spark, f"{path}/folded_files", "file_name string")
 

@@ -19,7 +19,7 @@ from starload.operators.facts import resolve_keys
 from starload.operators.files import FILE_ORDER
 from starload.operators.observations import observations
 from starload.operators.ordering import number_rows
-from starload.schema import CELL, FILE_LOG, INDUSTRIES, PROVINCES, VARIANTS, TableSpec
+from starload.schema import CELL, FILE_LOG
 from starload.session import run_together
 from starload.sources.csv_files import read_lookup
 from starload.sources.scratch import Scratch
@@ -28,41 +28,34 @@ from starload.sources.warehouse import Warehouse
 
 def load_provinces(warehouse: Warehouse, rows: DataFrame, lookup: str | DataFrame) -> None:
     """Insert unseen provinces, with coordinates from the lookup: a headed CSV file or a DataFrame."""
-    places = read_lookup(warehouse.spark, lookup)
-    offers = members.province_offers(complete_rows(rows), places, FILE_ORDER)
-    _insert_unseen(warehouse, PROVINCES, offers, "id", FILE_ORDER)
+    _load_dimension(warehouse, members.PROVINCE, rows, read_lookup(warehouse.spark, lookup))
 
 
 def load_industries(warehouse: Warehouse, rows: DataFrame) -> None:
     """Insert unseen industry codes under the first label that a file gives them."""
-    offers = members.industry_offers(complete_rows(rows), FILE_ORDER)
-    _insert_unseen(warehouse, INDUSTRIES, offers, "id", FILE_ORDER)
+    _load_dimension(warehouse, members.INDUSTRY, rows)
 
 
 def load_variants(warehouse: Warehouse, rows: DataFrame) -> None:
     """Insert unseen variants, numbered after the stored ones in order of first appearance."""
-    offers = members.variant_offers(complete_rows(rows), FILE_ORDER)
-    _insert_unseen(warehouse, VARIANTS, offers, "name", [*FILE_ORDER, "first_line"])
+    _load_dimension(warehouse, members.VARIANT, rows)
 
 
-def _insert_unseen(
-    warehouse: Warehouse, spec: TableSpec, offers: DataFrame, key: str, order: list[str]
-) -> None:
+def _load_dimension(warehouse: Warehouse, dimension: str, rows: DataFrame, places: DataFrame | None = None) -> None:
     """Take each unseen key from the first file with a sound offer, and record the faulty offers."""
+    spec = members.DIMENSIONS[dimension]
     table = warehouse.tables[spec]
     table.prepare()
-    attributes = [name for name in spec.columns if name not in ("id", key)]
+    offers = members.member_offers(complete_rows(rows), [dimension], places, FILE_ORDER).drop("n_names")
+    order = [*FILE_ORDER, "first_line"]
     with Scratch(warehouse.spark) as scratch:
-        offers = scratch.pin(members.unseen(offers, table.read(), key))
-        new = members.first_sound_offers(offers, [key], order, attributes)
-        refused = offers.where(F.col("fault").isNotNull()).withColumns(
-            {"dimension": F.lit(spec.name), "member_id": F.col(key).cast("string"), "reason": F.col("fault")}
-        )
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.append_members(spec, new, [*order, key]),
-            lambda: warehouse.refused_members.append_absent(refused),
-        )
+        offers = scratch.pin(members.unseen(offers, {dimension: table.read()}))
+        faults = {row.fault for row in offers.select("fault").distinct().collect()}
+        if None in faults:
+            warehouse.append_members(spec, members.first_sound_offers(offers, order), [*order, "name"])
+        if faults - {None}:
+            refused = offers.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
+            warehouse.refused_members.append_absent(refused)
 
 
 def hold_back(warehouse: Warehouse, resolved: DataFrame) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.measures import first_match
 from starload.functions.months import file_period
 from starload.operators.cleaning import is_complete
 from starload.operators.observations import is_observation, overlong_texts, parse_fields, typing_fault
@@ -16,6 +17,24 @@ from starload.sources.tables import Table
 _FACTS = "path string, sales_month date, id_province bigint, variant string, id_naics string, amount double"
 
 
+def _typed_records(uploads: DataFrame) -> DataFrame:
+    """Every record, parsed, with its file's ``problem`` and any ``fault`` of its own that fails the file."""
+    fault = F.coalesce(typing_fault(), F.when(overlong_texts()["code"].isNotNull(), "over-long code"))
+    return (
+        upload_records(uploads)
+        .withColumn("complete", is_complete())
+        .transform(parse_fields)
+        .select("path", "problem", "complete", F.when(F.col("complete"), fault).alias("fault"), *CELL, "amount")
+    )
+
+
+def _outcomes(records: DataFrame) -> DataFrame:
+    problem, fault = F.min("problem"), F.min("fault")
+    outcome = first_match({"unreadable": problem.isNotNull(), "invalid": fault.isNotNull(), "loaded": F.lit(True)})
+    findings = records.select("path", "problem", "fault").distinct()
+    return findings.groupBy("path").agg(outcome.alias("outcome"), F.coalesce(problem, fault).alias("reason"))
+
+
 class UploadStage:
     """The staged ``facts`` under ``path``, and the ``outcomes`` of all uploads seen, with reasons."""
 
@@ -26,31 +45,22 @@ class UploadStage:
 
     def load(self, uploads: DataFrame) -> None:
         """Stage the uploads that have no outcome yet. One bad row keeps its whole file out."""
-        fault = F.coalesce(typing_fault(), F.when(overlong_texts()["code"].isNotNull(), "over-long code"))
-        records = (
-            upload_records(uploads.join(self.outcomes.read(), "path", "left_anti"))
-            .withColumn("complete", is_complete())
-            .transform(parse_fields)
-            .select("path", "problem", "complete", F.when(F.col("complete"), fault).alias("fault"), *CELL, "amount")
-        )
-        problem, fault = F.min("problem"), F.min("fault")
-        outcome = F.when(problem.isNotNull(), "unreadable").when(fault.isNotNull(), "invalid").otherwise("loaded")
         with Scratch(self.spark) as scratch:
-            records = scratch.pin(records)
-            findings = records.select("path", "problem", "fault").distinct()
-            outcomes = findings.groupBy("path").agg(outcome.alias("outcome"), F.coalesce(problem, fault).alias("reason"))
-            sound = records.join(findings.where(F.col("fault").isNotNull()), "path", "left_anti")
-            facts = sound.where(F.col("complete") & is_observation()).select("path", *CELL, "amount")
-            self.facts.append_absent(facts.distinct())
-            self.outcomes.append_absent(outcomes, ["path"])
+            records = scratch.pin(_typed_records(uploads.join(self.outcomes.read(), "path", "left_anti")))
+            invalid = records.where(F.col("fault").isNotNull()).select("path").distinct()
+            facts = records.where(F.col("complete") & is_observation()).join(invalid, "path", "left_anti")
+            self.facts.append_absent(facts.select("path", *CELL, "amount").distinct())
+            self.outcomes.append_absent(_outcomes(records), ["path"])
 
     def report(self) -> DataFrame:
         """One row per upload: its outcome, and the count and sum of its staged facts."""
-        staged = self.facts.read().groupBy("path").agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_value"))
-        file_name = F.substring_index("path", "/", -1)
+        by_upload = self.facts.read().groupBy("path")
+        staged = by_upload.agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_value"))
         return (
             self.outcomes.read()
             .join(staged, "path", "left")
-            .select("path", file_name.alias("file_name"), file_period(file_name).alias("period"), "outcome", *staged.columns[1:])
+            .withColumn("file_name", F.substring_index("path", "/", -1))
+            .withColumn("period", file_period(F.col("file_name")))
+            .select("path", "file_name", "period", "outcome", "n_facts", "total_value")
             .fillna(0)
         )

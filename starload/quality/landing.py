@@ -7,13 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.measures import total
+from starload.functions.measures import any_of, total
 from starload.functions.months import file_period
+from starload.functions.text import industry_label, province_key
 from starload.operators import members
 from starload.operators.cleaning import clean_rows, complete_rows, is_complete
 from starload.operators.files import FILE_ORDER, logged_periods, pending_files
 from starload.operators.keys import ids_as, with_match
-from starload.operators.observations import facts_of, is_observation, observations, parse_fields
+from starload.operators.observations import (
+    facts_of,
+    is_observation,
+    observations,
+    parse_fields,
+    parsed_rows,
+    typing_fault,
+)
 from starload.operators.ordering import OrderedRows, number_rows
 from starload.schema import CELL, FEED_FIELDS, INDUSTRIES, VARIANTS, Star
 
@@ -75,61 +83,74 @@ def pending_queue(listing: DataFrame, landed: DataFrame, log: DataFrame) -> Data
     )
 
 
+def typed_rows(landed: DataFrame) -> DataFrame:
+    """Each complete row as the loader reads it, with a ``problem`` if it gives no fact."""
+    problem = F.when(F.col("id_naics").isNull(), "no code").otherwise(typing_fault())
+    return parsed_rows(landed).select(
+        "file_name",
+        "line_no",
+        *CELL,
+        F.col("geo").alias("province"),
+        industry_label(F.col("naics")).alias("industry"),
+        "amount",
+        problem.alias("problem"),
+    )
+
+
+def new_members(rows: DataFrame, places: DataFrame, star: Star) -> DataFrame:
+    """The members that each file offers and the dimensions lack, with a ``fault`` if they cannot go in."""
+    offers = members.member_offers(complete_rows(rows), list(members.DIMENSIONS), places)
+    return members.unseen(offers, members.dimensions_of(star)).select(
+        "file_name", *members.MEMBER, "name", "latitude", "longitude", "n_rows", "fault"
+    )
+
+
 def primary_key_violations(rows: DataFrame, places: DataFrame, star: Star) -> DataFrame:
     """The unstored keys to which one file gives several names, so that neither could be inserted."""
-    complete = complete_rows(rows)
-    offers = {
-        "province": members.unseen(members.province_offers(complete, places), star.provinces),
-        "naics": members.unseen(members.industry_offers(complete), star.industries),
-    }
-    conflicts = (
-        offered.where(F.col("n_names") > 1).select(
-            "file_name",
-            F.lit(dimension).alias("dimension"),
-            F.col("id").cast("string").alias("member_id"),
-            "n_names",
-            F.col("name").alias("first_name"),
-            "last_name",
-            "n_rows",
-        )
-        for dimension, offered in offers.items()
+    offers = members.member_offers(complete_rows(rows), [members.PROVINCE, members.INDUSTRY], places)
+    return members.unseen(offers.where(F.col("n_names") > 1), members.dimensions_of(star)).select(
+        "file_name", *members.MEMBER, "n_names", F.col("name").alias("first_name"), "last_name", "n_rows"
     )
-    return reduce(DataFrame.unionByName, conflicts)
 
 
 def foreign_key_violations(rows: DataFrame, places: DataFrame, star: Star) -> DataFrame:
     """The keys of each file's facts that a dimension lacks, and whether the file can supply them."""
-
-    def absent(dimension: str, key: str, limit: int | None = None):
-        fits = F.lit(False) if limit is None else F.length(key) <= limit
-        found = F.struct(F.lit(dimension).alias("dimension"), F.col(key).cast("string").alias("member_id"), fits.alias("fits"))
-        return F.when(~F.col(f"has_{dimension}"), found)
-
-    keys = F.array(
-        absent("province", "id_province"),
-        absent("naics", "id_naics", INDUSTRIES.limits["id"]),
-        absent("variant", "variant", VARIANTS.limits["name"]),
+    keys = {
+        members.PROVINCE: ids_as(star.provinces, "id_province"),
+        members.INDUSTRY: ids_as(star.industries, "id_naics"),
+        members.VARIANT: members.variant_ids(star.variants).select("variant"),
+    }
+    facts = observations(rows).select("file_name", *CELL, "amount")
+    for name, stored in keys.items():
+        facts = with_match(facts, stored, f"has_{name}")
+    lacks = {name: ~F.col(f"has_{name}") for name in keys}
+    absent = F.array(*(F.when(lacks[name], members.member(name, F.col(keys[name].columns[0]))) for name in keys))
+    located = (
+        complete_rows(rows)
+        .select("file_name", "dguid", F.col("geo").alias("name"))
+        .distinct()
+        .join(members.located_places(places), "name")
+        .select("file_name", members.member(members.PROVINCE, province_key(F.col("dguid"))).alias("key"))
+        .select("file_name", "key.*")
+        .distinct()
+    )
+    dimension, length = F.col("dimension"), F.length("member_id")
+    suppliable = (
+        F.when(dimension == members.INDUSTRY, length <= INDUSTRIES.limits["id"])
+        .when(dimension == members.VARIANT, length <= VARIANTS.limits["name"])
+        .otherwise(F.col("located"))
     )
     # Most facts have all their keys, and are dropped before repeats are looked for.
-    lacking = (
-        observations(rows)
-        .select("file_name", *CELL, "amount")
-        .transform(with_match, ids_as(star.provinces, "id_province"), "has_province")
-        .transform(with_match, ids_as(star.industries, "id_naics"), "has_naics")
-        .transform(with_match, members.variant_ids(star.variants).select("variant"), "has_variant")
-        .where(~(F.col("has_province") & F.col("has_naics") & F.col("has_variant")))
+    return (
+        facts.where(any_of(lacks.values()))
         .distinct()
-        .select("file_name", "amount", F.inline(keys))
-        .where(F.col("dimension").isNotNull())
-        .groupBy("file_name", "dimension", "member_id", "fits")
+        .select("file_name", "amount", F.inline(absent))
+        .where(dimension.isNotNull())
+        .groupBy("file_name", *members.MEMBER)
         .agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_value"))
-    )
-    located = members.province_offers(complete_rows(rows), places).select(
-        "file_name", F.lit("province").alias("dimension"), F.col("id").cast("string").alias("member_id")
-    )
-    suppliable = (F.col("fits") | F.col("located")).alias("suppliable")
-    return with_match(lacking, located, "located").select(
-        "file_name", "dimension", "member_id", "n_facts", "total_value", suppliable
+        .transform(with_match, located, "located")
+        .withColumn("suppliable", suppliable)
+        .drop("located")
     )
 
 

@@ -55,6 +55,17 @@ def pending_file_queue(spark: SparkSession, folder: str) -> DataFrame:
     return landing.pending_queue(snapshot.listing, snapshot.landed, snapshot.log)
 
 
+def typed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The month, keys, label and amount that the loader reads from each complete landed row."""
+    return landing.typed_rows(Snapshot(spark, folder).landed)
+
+
+def new_member_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """The provinces, industries and variants that each pending file would bring."""
+    snapshot = Snapshot(spark, folder)
+    return landing.new_members(snapshot.pending, snapshot.places, snapshot.star)
+
+
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """New dimension keys that a pending file names in more than one way."""
     snapshot = Snapshot(spark, folder)

@@ -19,9 +19,10 @@ from starload.sources.scratch import local_table
 
 def type_violations(source: DataFrame) -> DataFrame:
     """The texts of complete coded rows that cannot take their column's type or length, per month."""
-    typed = {"month": ("sales_month", "ref_date"), "province_key": ("id_province", "dguid"), "amount": ("amount", "value")}
     bad_texts = {
-        **{rule: F.when(F.col(parsed).isNull(), F.col(field)) for rule, (parsed, field) in typed.items()},
+        "month": F.when(F.col("sales_month").isNull(), F.col("ref_date")),
+        "province_key": F.when(F.col("id_province").isNull(), F.col("dguid")),
+        "amount": F.when(F.col("amount").isNull(), F.col("value")),
         **{f"{name}_length": text for name, text in overlong_texts().items()},
     }
     return (
@@ -46,7 +47,8 @@ def column_profile(table: DataFrame) -> DataFrame:
         for name in table.columns
     )
     # These rows weigh nothing, but give an empty table its profile too.
-    seeds = local_table(table.sparkSession, [(name, None, 0) for name in table.columns], "column_name string, text string, n int")
+    weightless = [(name, None, 0) for name in table.columns]
+    seeds = local_table(table.sparkSession, weightless, "column_name string, text string, n int")
     text = F.col("text")
     top = F.min(F.when(text.isNotNull(), F.struct((-F.col("n")).alias("rarity"), text)))
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.measures import ratio, sum_of
@@ -65,6 +65,7 @@ def rake(facts: DataFrame, variants: DataFrame, passes: int = 10) -> DataFrame:
     table = ["id_naics", "sales_year"]
     whole = Window.partitionBy(table)
     cells = [f"month_{month}" for month in _MONTHS]
+    by_month = [F.max(F.when(F.col("month") == month, F.col("adjusted"))) for month in _MONTHS]
     line_sum = sum(F.coalesce(cell, F.lit(0.0)) for cell in cells)
     level = F.sum("target").over(whole) / F.sum(line_sum).over(whole)
     lines = (
@@ -73,10 +74,7 @@ def rake(facts: DataFrame, variants: DataFrame, passes: int = 10) -> DataFrame:
         .withColumns({"sales_year": F.year("sales_month"), "month": F.month("sales_month")})
         .repartition(*table)
         .groupBy(*table, "id_province")
-        .agg(
-            F.sum("unadjusted").alias("target"),
-            *(F.max(F.when(F.col("month") == month, F.col("adjusted"))).alias(cell) for month, cell in zip(_MONTHS, cells)),
-        )
+        .agg(F.sum("unadjusted").alias("target"), *(value.alias(cell) for cell, value in zip(cells, by_month)))
         .withColumn("start", F.array(cells))
         .withColumns({f"{cell}_target": F.sum(cell).over(whole) * level for cell in cells})
     )

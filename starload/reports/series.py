@@ -90,13 +90,14 @@ def outliers(facts: DataFrame, min_points: int = 12, limit: float = OUTLIER_SCOR
     Unlike a standard deviation, that yardstick is not stretched by the very errors it looks for.
     """
     centre, spread = F.col("series_median"), F.col("series_mad")
+    deviations = F.transform("points.value", lambda value: F.abs(value - centre))
     return (
         points(facts)
         .groupBy(SERIES)
         .agg(F.collect_list(F.struct("sales_month", "value")).alias("points"))
         .where(F.size("points") >= min_points)
         .transform(with_computed, series_median=median_of(F.col("points.value")))
-        .transform(with_computed, series_mad=median_of(F.transform("points.value", lambda value: F.abs(value - centre))))
+        .transform(with_computed, series_mad=median_of(deviations))
         .select(*SERIES, F.inline("points"), centre, spread)
         .withColumn("score", ratio(MAD_TO_SIGMA * (F.col("value") - centre), spread))
         .where(F.abs("score") > limit)

@@ -53,6 +53,10 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def date_column(self) -> str | None:
+        return next((field.name for field in self.fields if field.type == "date"), None)
+
     @property
     def limits(self) -> dict[str, int]:
         return {field.name: field.limit for field in self.fields if field.limit}

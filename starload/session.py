@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     # Joins carry no broadcast hints: Spark picks by size at run time and splits hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a small write into many months use all cores; large shuffles are not affected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A load runs the same few dozen plans for every batch, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -73,7 +73,7 @@ def unreadable_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """The six fields of every data record, found by header name; missing text is null.
+    """The six fields of every data record, found by header name and unquoted.
 
     A delivery without data records gives one row with ``is_record`` false, which carries its
     ``problem`` if it is unreadable. One pass thus accounts for every delivery.
@@ -92,10 +92,9 @@ def upload_records(uploads: DataFrame) -> DataFrame:
         .withColumn("fields", _fields(F.col("record")))
         .transform(with_computed, **picked)
         .select("path", "problem", F.col("record").isNotNull().alias("is_record"), *FEED_FIELDS)
-        .transform(missing_as_null)
     )
 
 
 def scan_uploads(uploads: DataFrame) -> DataFrame:
-    """``path`` and the six fields for every data record of the readable deliveries."""
-    return upload_records(uploads).where("is_record").select("path", *FEED_FIELDS)
+    """``path`` and the six fields for every data record of the readable deliveries; missing text is null."""
+    return missing_as_null(upload_records(uploads).where("is_record").select("path", *FEED_FIELDS))

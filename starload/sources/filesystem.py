@@ -14,14 +14,12 @@ class Entry:
 
     name: str
     path: str
-    is_folder: bool
-    size: int
     modified_ms: int
 
-    @property
-    def hidden(self) -> bool:
-        """True for the names that Spark's readers skip."""
-        return self.name.startswith(("_", "."))
+
+def is_hidden(name: str) -> bool:
+    """True for the file names that Spark's readers skip."""
+    return name.startswith(("_", "."))
 
 
 class FileSystem:
@@ -44,18 +42,23 @@ class FileSystem:
             return []
         found = []
         for status in self._fs.listStatus(self._path(path)):
-            item = status.getPath()
-            found.append(
-                Entry(
-                    name=item.getName(),
-                    path=item.toString(),
-                    is_folder=status.isDirectory(),
-                    size=status.getLen(),
-                    modified_ms=status.getModificationTime(),
-                )
-            )
+            item = status.getPath().toString()
+            found.append(Entry(item.rpartition("/")[2], item, status.getModificationTime()))
         return sorted(found, key=lambda entry: entry.name)
 
+    def first_file(self, path: str) -> str | None:
+        """The path itself if it is a file with content, else such a file below it that Spark would read."""
+        for status in self._fs.listStatus(self._path(path)):
+            found = status.getPath().toString()
+            if is_hidden(found.rpartition("/")[2]):
+                continue
+            if status.isDirectory():
+                if below := self.first_file(found):
+                    return below
+            elif status.getLen():
+                return found
+        return None
+
     def open(self, path: str) -> io.BufferedReader:
         return io.BufferedReader(_ByteStream(self._fs.open(self._path(path))))
 

@@ -79,4 +79,4 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     """
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

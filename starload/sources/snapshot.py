@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators.files import pending_rows
 from starload.schema import FACTS, FEED_FIELDS, FILE_LOG, INDUSTRIES, PROVINCES, TABLES, VARIANTS, Star, TableSpec
-from starload.sources.filesystem import literal_path
+from starload.sources.filesystem import FileSystem, literal_path
+from starload.sources.tables import MONTH_COLUMN
 
 
 def _text(*names: str) -> str:
@@ -32,7 +33,10 @@ def _table(name: str, about: str) -> property:
 
 
 class Snapshot:
-    """A folder that holds ``<table>.parquet``, a file or a folder of parts, for each of ``SCHEMAS``."""
+    """A folder with the tables of ``SCHEMAS``, each as ``<table>.parquet`` or ``<table>``.
+
+    Only the tables that are asked for need to be there, so a warehouse folder serves the reports.
+    """
 
     source = _table("source_observations", "The publisher's full history, field by field as text.")
     cursors = _table("extract_cursors", "How far the extract has come, per destination.")
@@ -48,7 +52,8 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = literal_path(str(folder).rstrip("/"))
+        self._folder = str(folder).rstrip("/")
+        self._files = FileSystem(spark, self._folder)
 
     @property
     def star(self) -> Star:
@@ -64,9 +69,14 @@ class Snapshot:
         return {spec: self.table(spec.name) for spec in specs or TABLES}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)).drop(MONTH_COLUMN)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
-        # A file stream takes a folder or a pattern; as a pattern the path may also be a single file.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}[.]parquet")
+        # A file stream takes a folder or a pattern. Braces make the name a pattern, so a file will do too.
+        folder, _, entry = self._path(name).rpartition("/")
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{entry}}}")
+
+    def _path(self, name: str) -> str:
+        plain = f"{self._folder}/{name}"
+        return literal_path(plain if self._files.exists(plain) else f"{plain}.parquet")

@@ -16,9 +16,10 @@ from starload.operators.keys import absent_rows
 from starload.sources.filesystem import FileSystem, literal_path
 from starload.sources.scratch import Scratch, local_table, pin
 
-_MONTH = "month"
+MONTH_COLUMN = "month"
 # The folder name that Spark gives to the partition of null.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+_SUMMARY_TASKS = 32
 
 
 class Table:
@@ -44,13 +45,16 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, matching columns by name. Repeats stay."""
-        self._conform(rows).hint("rebalance").write.mode("append").parquet(self.path)
+        self._conform(rows).write.mode("append").parquet(self.path)
 
     def append_absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Add the rows whose ``key``, by default every column, is not stored.
 
-        Stored rows never change, and nothing is written if no row is new.
+        Stored rows never change, and a table that exists is not written to if no row is new.
         """
+        if not self.exists():
+            self.append(rows)
+            return
         absent = absent_rows(self._conform(rows), self.read(), key or self.schema.names)
         with Scratch(self.spark) as scratch:
             absent = scratch.pin(absent)
@@ -93,12 +97,12 @@ class MonthlyTable(Table):
 
     def months_of(self, rows: DataFrame) -> set[str | None]:
         """The months in which the rows fall. The calendar bounds how many there can be."""
-        months = rows.select(self._month().alias(_MONTH)).distinct()
-        return {row[0] for row in months.select(F.col(_MONTH).cast("string")).collect()}
+        months = rows.select(self._month().alias(MONTH_COLUMN)).distinct()
+        return {row[0] for row in months.select(F.col(MONTH_COLUMN).cast("string")).collect()}
 
     def read_months(self, months: Collection[str | None]) -> DataFrame:
         """The rows of some months; the other months' folders are not even listed."""
-        return self._scan(sorted(filter(self._files.exists, map(self._folder, months))))
+        return self._scan(self._stored_folders(months))
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -130,17 +134,34 @@ class MonthlyTable(Table):
         The rows are read more than once, so pass a stored or cached result.
         """
         self.prepare()
-        if months := self.months_of(rows):
-            kept = absent_rows(self.read_months(months), rows, key)
-            self.rewrite_months(kept.unionByName(self._conform(rows)))
+        if stored := self._stored_folders(self.months_of(rows)):
+            self.rewrite_months(absent_rows(self._scan(stored), rows, key).unionByName(self._conform(rows)))
+        else:
+            self.overwrite_months(rows)
+
+    def _stored_folders(self, months: Collection[str | None]) -> list[str]:
+        return sorted(filter(self._files.exists, map(self._folder, months)))
 
     def _month(self) -> Column:
         return F.trunc(self.date_column, "month")
 
     def _folder(self, month: str | None) -> str:
-        return f"{self.path}/{_MONTH}={month or _NO_MONTH}"
+        return f"{self.path}/{MONTH_COLUMN}={month or _NO_MONTH}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        dated = self._conform(rows).withColumn(MONTH_COLUMN, self._month())
+        return self._spread(dated).write.partitionBy(MONTH_COLUMN)
+
+    def _spread(self, dated: DataFrame) -> DataFrame:
         # Rebalancing gathers a month into few files, yet splits a large month over many tasks.
-        dated = self._conform(rows).withColumn(_MONTH, self._month())
-        return dated.hint("rebalance", _MONTH).write.partitionBy(_MONTH)
+        return dated.hint("rebalance", MONTH_COLUMN)
+
+
+class MonthlySummary(MonthlyTable):
+    """A monthly table of aggregates whose number per month does not grow with the facts.
+
+    Opening files is then all the work, so the months are dealt out to the cores, one file each.
+    """
+
+    def _spread(self, dated: DataFrame) -> DataFrame:
+        return dated.repartition(min(self.spark.sparkContext.defaultParallelism, _SUMMARY_TASKS), MONTH_COLUMN)

@@ -61,15 +61,18 @@ class Warehouse:
 
     @property
     def star(self) -> Star:
-        """The star as it is now, with the declared columns only."""
-        specs = (FACTS, PROVINCES, INDUSTRIES, VARIANTS)
-        return Star(*(self.tables[spec].read().select(spec.columns) for spec in specs))
+        """The star as it is now."""
+        return self.dimensions._replace(facts=self.facts.read())
 
     @property
     def dimensions(self) -> Star:
         """The star without its facts, which spares listing their files."""
         return Star(self.facts.read_months([]), self.provinces.read(), self.industries.read(), self.variants.read())
 
+    def read_tables(self) -> dict[TableSpec, DataFrame]:
+        """The five tables as they are now, with the declared columns only."""
+        return {spec: table.read().select(spec.columns) for spec, table in self.tables.items()}
+
     def prepare(self) -> None:
         """Create whichever of the five tables are absent."""
         run_together(self.spark, *(table.prepare for table in self.tables.values()))
@@ -91,24 +94,23 @@ class Warehouse:
 
     def append_members(self, spec: TableSpec, members: DataFrame, order: list[str]) -> None:
         """Insert members known to be new. Variants get the next free ids, in the given order."""
-        if members.isEmpty():
-            return
         table = self.tables[spec]
         if spec is VARIANTS:
             members = number_rows(members.drop("id"), order, "id", next_id(table.read()))
         table.append(members.withColumn("id", F.col("id").cast(table.schema["id"].dataType)))
 
-    def append_facts(self, facts: DataFrame) -> None:
+    def append_facts(self, facts: DataFrame, files: DataFrame | None = None) -> None:
         """Append each file's distinct facts, less any that the same file has already put there.
 
-        The facts are read more than once, so pass a stored result.
+        The facts are read more than once, so pass a stored result. Giving their ``files`` saves a pass.
         """
         facts = facts.select(self.facts.schema.names)
         if not (months := self.facts.months_of(facts)):
             return
-        files = facts.select("file_name").distinct()
+        files = facts.select("file_name").distinct() if files is None else files
         written = self.facts.read_months(months).join(files, "file_name", "left_semi")
-        self.facts.append(absent_rows(facts, written, facts.columns).distinct())
+        new = facts.distinct()
+        self.facts.append(new if written.isEmpty() else absent_rows(new, written, new.columns))
 
     def append_log(self, files: DataFrame, loaded_at: datetime | None = None) -> None:
         """Log files (``file_name``, ``position`` from 1) under ids that follow the stored ones."""
