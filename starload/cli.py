@@ -44,6 +44,7 @@ _ARGUMENTS = {
     "--skip-gaps": {"action": "store_true", "help": "go on past a month that the source lacks"},
     "--splittable": {"action": "store_true", "help": "no field holds a line break, so read files in pieces"},
     "--max-files": {"type": int, "metavar": "N", "help": "take only the N oldest deliveries"},
+    "--by-name": {"action": "store_true", "help": "order by name, not age; use it for months exported together"},
     "--checkpoint": {"required": True, "metavar": "FOLDER", "help": "where the stream keeps its progress"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '10 seconds'; else stop when drained"},
     "--like": {"metavar": "CSV", "help": "a file with the usual header of the deliveries"},
@@ -78,7 +79,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the pending deliveries into the warehouse."""
-    return _tell(open_loader(spark, args.landing, args.lookup, args.warehouse).run(args.max_files))
+    loader = open_loader(spark, args.landing, args.lookup, args.warehouse, by_name=args.by_name)
+    return _tell(loader.run(args.max_files))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +122,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS = {
     "extract": (_extract, "source landing --start --catch-up --skip-gaps --splittable"),
     "backfill": (_backfill, "source landing --splittable"),
-    "load": (_load, "landing lookup warehouse --max-files"),
+    "load": (_load, "landing lookup warehouse --max-files --by-name"),
     "watch": (_watch, "landing lookup warehouse --checkpoint --every --like"),
     "initial-load": (_initial_load, "source lookup warehouse --splittable"),
     "refresh": (_refresh, "source landing lookup warehouse --start --splittable --output"),
@@ -177,4 +179,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"there is no query {args.name!r}; 'starload queries' lists them")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     action, _ = _COMMANDS[args.command]
-    return action(build_session(args.master), args) or 0
+    try:
+        return action(build_session(args.master), args) or 0
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH = r"\A[1-9][0-9]{3}-(?:0[1-9]|1[0-2])\z"
+MONTH_PATTERN = "[1-9][0-9]{3}-(?:0[1-9]|1[0-2])"
 
 
 def is_month(text: Column) -> Column:
     """True if the whole text is a ``YYYY-MM`` month."""
-    return text.rlike(_MONTH)
+    return text.rlike(rf"\A{MONTH_PATTERN}\z")
 
 
 def month_to_date(text: Column) -> Column:

@@ -53,9 +53,10 @@ def cluster_shapes(shapes: DataFrame, max_clusters: int = 4) -> DataFrame:
     else:
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     # The model's own centres are one step behind the assignment, unless it has fully converged.
+    # There are no more of them than clusters, so they can be broadcast.
     centre = F.array(*(F.avg(F.col("shape")[index]) for index in range(12)))
     centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"))
     squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
-    return assigned.join(centres, "cluster_id").select(
+    return assigned.join(F.broadcast(centres), "cluster_id").select(
         *_SERIES, "peak_month", "cluster_id", F.sqrt(sum_of(squares)).alias("distance")
     )

@@ -37,7 +37,7 @@ def fit_trend(rows: DataFrame, peers: Sequence[str], known: Column) -> DataFrame
     )
     return (
         rows.repartition(*peers)
-        .withColumns({"scaled": F.asinh(known), "month_of_year": F.month("sales_month")})
+        .withColumns({"scaled": F.signum(known) * F.asinh(F.abs(known)), "month_of_year": F.month("sales_month")})
         .withColumn("yearly_change", scaled - year_before)
         .withColumn("slope", F.coalesce(F.median("yearly_change").over(series) / 12, F.lit(0.0)))
         .withColumn("flat", scaled - F.col("slope") * F.col("month_no"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import sector
-from starload.operators.facts import points, usable_facts
+from starload.sources.scratch import pin
 
 # Points overlap one another only if they agree in these columns.
 PEERS = ["sales_month", "id_province", "id_seasonal"]
@@ -39,15 +39,15 @@ def detailed_codes(codes: DataFrame) -> DataFrame:
     return codes.join(prefixes(codes).select(F.col("ancestor").alias("id_naics")), "id_naics", "left_anti")
 
 
-def sibling_totals(facts: DataFrame) -> DataFrame:
-    """The points of a fact table, summed per set of siblings, each set with the point above it.
+def sibling_totals(peers: DataFrame, codes: DataFrame) -> DataFrame:
+    """Points summed per set of siblings, each set with the point above it. ``codes`` covers their codes.
 
     Siblings are peers of one sector with the same ancestors. ``parent`` (``id_naics``, ``value``) is
     the peer with the longest of those codes, and null if none of them has a point. Summing before
     the lookup means that a code with a great many members meets one row, not all of them.
     """
-    lineage = with_ancestors(usable_facts(facts).select("id_naics").distinct())
-    peers = points(facts)
+    # Stored, so that Spark knows its true size and can spare the points a shuffle while it is small.
+    lineage = pin(with_ancestors(codes.select("id_naics").distinct()))
     siblings = (
         peers.join(lineage, "id_naics")
         .groupBy(*PEERS, sector(F.col("id_naics")).alias("sector"), "ancestors")

@@ -33,6 +33,15 @@ def with_match(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return rows.join(marked, keys.columns, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows that match a row of ``months``, which must have at most one row per calendar month.
+
+    The calendar bounds that side, so it is broadcast. Left to guess its size from the table that it
+    was aggregated from, Spark would shuffle all the rows by their few and uneven months.
+    """
+    return rows.join(F.broadcast(months), months.columns, "left_semi")
+
+
 def repeated_keys(table: DataFrame, key: str = "id") -> DataFrame:
     """The values that break a primary key, null included, with their ``count`` of rows."""
     return table.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())

@@ -32,6 +32,6 @@ def refresh_dashboard(
     The extract's cursor alone decides which months are new; the load log is not consulted.
     """
     months = extract_months(spark, source, start_month, landing, max_months=None)
-    loader = open_loader(spark, landing, lookup, warehouse)
-    report = loader.run(ignore_log=True)
+    loader = open_loader(spark, landing, lookup, warehouse, by_name=True, ignore_log=True)
+    report = loader.run()
     return ChainResult(months, report, monthly_province_sales(loader.warehouse.star))

@@ -13,6 +13,7 @@ from starload.functions.months import file_period, month_text
 from starload.functions.text import is_finite
 from starload.operators.facts import resolve_keys, usable_facts
 from starload.operators.files import FILE_ORDER, logged_periods
+from starload.operators.keys import in_months
 from starload.operators.observations import observations
 from starload.plans.table_loads import hold_back
 from starload.schema import CELL, FACTS, SERIES
@@ -41,7 +42,7 @@ def restate_months(warehouse: Warehouse, rows: DataFrame) -> None:
         facts = observations(redelivered).select(*FILE_ORDER, *CELL, "amount")
         offered = scratch.pin(resolve_keys(facts, warehouse.dimensions))
         newest = offered.groupBy("date_sales").agg(F.max(F.struct(*FILE_ORDER))["file_name"].alias("file_name"))
-        restated = offered.join(newest, "file_name", "left_semi")
+        restated = in_months(offered, newest)
         storable = restated.where(F.col("reason").isNull())
         months, refilled, *_ = run_together(
             warehouse.spark,
@@ -68,7 +69,7 @@ def backfill_late_rows(warehouse: Warehouse, source: DataFrame) -> None:
         resolved = scratch.pin(resolve_keys(facts, warehouse.dimensions))
         stored = usable_facts(table.read_months(table.months_of(resolved)))
         filled = stored.select(*SERIES, F.col("sales_month").alias("date_sales")).distinct()
-        late = resolved.where(F.col("reason").isNull()).join(filled, filled.columns, "left_anti").distinct()
+        late = resolved.where(F.col("reason").isNull()).distinct().join(filled, filled.columns, "left_anti")
         run_together(warehouse.spark, lambda: table.append(late), lambda: hold_back(warehouse, resolved))
 
 

@@ -6,24 +6,19 @@ columns, which the loader takes as the delivery ``YYYY-MM.csv``. Rows are not cl
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import total
-from starload.functions.months import file_period, is_month, month_number, month_to_date, next_month
+from starload.functions.months import MONTH_PATTERN, file_period, is_month, month_number, month_to_date, next_month
 from starload.functions.text import amount
 from starload.operators.cleaning import is_complete, missing_as_null
 from starload.operators.keys import with_match
 from starload.schema import FEED_HEADERS
-from starload.sources.csv_files import (
-    CSV_OPTIONS,
-    read_feed,
-    text_schema,
-    with_field_names,
-    with_header_names,
-)
+from starload.sources.csv_files import CSV_OPTIONS, feed_writer, read_feed, text_schema, with_field_names
 from starload.sources.filesystem import FileSystem, literal_path
 from starload.sources.landing import CSV_SUFFIX
 from starload.sources.scratch import Scratch, checkpoint, local_table
@@ -40,17 +35,11 @@ def export_months(rows: DataFrame, folder: str, below: Sequence[str] = ()) -> No
     """Export every month of the rows, replacing earlier exports of those months and no others.
 
     Rows whose ``ref_date`` is no month are left out. ``below`` names columns to split by first.
+    There is no shuffle: each task writes its own parts of the months it reads, however large one is.
     """
-    layout = [*below, "file_name"]
-    named = rows.where(is_month(F.col("ref_date"))).withColumn("file_name", F.concat("ref_date", F.lit(CSV_SUFFIX)))
-    (
-        with_header_names(named)
-        .hint("rebalance", *layout)
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS, partitionOverwriteMode="dynamic")
-        .partitionBy(*layout)
-        .csv(folder)
-    )
+    dated = rows.where(is_month(F.col("ref_date")))
+    named = dated.withColumn("file_name", F.concat("ref_date", F.lit(CSV_SUFFIX)))
+    feed_writer(named, *below, "file_name").mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
 
 
 def read_exports(
@@ -192,5 +181,7 @@ def extract_months(
     exported. ``max_months=None`` catches up. A month without rows stalls the extract, so that it
     waits for the publisher, unless ``skip_gaps`` is set.
     """
+    if not re.fullmatch(MONTH_PATTERN, start_month):
+        raise ValueError(f"the start month must be written YYYY-MM, not {start_month!r}")
     cursor = local_table(spark, [(_OWN_FOLDER, start_month, NOT_STARTED)], _CURSOR)
     return Extract(folder, cursor).run(read_feed(spark, source), max_months, skip_gaps)

@@ -6,7 +6,6 @@ that it changes, and returns what the job wrote there. The snapshot itself is on
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from starload.plans.summary import SalesSummary
 from starload.plans.uploads import UploadStage
 from starload.reports.totals import flat_sales
 from starload.schema import FACTS, FILE_LOG, INDUSTRIES, PROVINCES, VARIANTS, TableSpec
-from starload.sources.database import Database
+from starload.sources.database import Database, embedded_database
 from starload.sources.scratch import new_folder
 from starload.sources.snapshot import Snapshot
 from starload.sources.warehouse import Warehouse
@@ -90,10 +89,10 @@ def csv_upload_load(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_database_publish(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """Publish the warehouse over JDBC: per table, the rows that arrived and those left out.
 
-    Without ``url`` the database is an embedded Derby in memory. Only this process can see it, so
+    Without ``url`` the database is an embedded Derby. Only this process can see it, so
     on a cluster pass the address of a database that the executors can reach.
     """
-    database = Database(spark, url or f"jdbc:derby:memory:starload{uuid.uuid4().hex};create=true")
+    database = Database(spark, url) if url else embedded_database(spark)
     tables = Snapshot(spark, folder).warehouse_tables()
     publish.publish(tables, database)
     return publish.publication_report(tables, database)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starload.functions.measures import total
 from starload.functions.text import sector
 from starload.operators.facts import named_facts
+from starload.operators.keys import in_months
 from starload.operators.observations import facts_of
 from starload.sources.scratch import Scratch
 from starload.sources.tables import MonthlySummary, Table
@@ -50,8 +51,7 @@ class SalesSummary:
             self.contributions.append_absent(subtotals, ["file_name", *_GROUP])
             touched = subtotals.select("sales_month").distinct()
             self.table.overwrite_months(
-                self.contributions.read()
-                .join(touched, "sales_month", "left_semi")
+                in_months(self.contributions.read(), touched)
                 .groupBy(_GROUP)
                 .agg(
                     F.sum("n_facts").alias("n_facts"),

@@ -69,9 +69,10 @@ def load_facts(warehouse: Warehouse, rows: DataFrame) -> None:
     facts = observations(rows).select("file_name", *CELL, "amount")
     with Scratch(warehouse.spark) as scratch:
         resolved = scratch.pin(resolve_keys(facts, warehouse.dimensions))
+        files = resolved.select("file_name").distinct()
         run_together(
             warehouse.spark,
-            lambda: warehouse.append_facts(resolved.where(F.col("reason").isNull())),
+            lambda: warehouse.append_facts(resolved.where(F.col("reason").isNull()), scratch.pin(files)),
             lambda: hold_back(warehouse, resolved),
         )
 

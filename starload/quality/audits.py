@@ -11,7 +11,7 @@ from starload.functions.measures import first_match, total
 from starload.functions.months import file_period, month_text, month_to_date
 from starload.operators.facts import named_facts, usable_facts
 from starload.operators.files import pending_files
-from starload.operators.keys import exceeds_limits, names_as
+from starload.operators.keys import exceeds_limits, in_months, names_as
 from starload.operators.observations import observations
 from starload.schema import CELL, INDUSTRIES, PROVINCES, VARIANTS, Star, TableSpec
 from starload.sources.scratch import checkpoint
@@ -87,11 +87,8 @@ def _overlap(source: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame
     """
     stored_months = stored.select("sales_month").distinct().select(month_text(F.col("sales_month")).alias("ref_date"))
     source_months = source.select("ref_date").distinct().select(month_to_date(F.col("ref_date")).alias("sales_month"))
-    published = observations(source.join(stored_months, "ref_date", "left_semi"))
-    return (
-        published.select(*CELL, F.col("amount").alias("value")),
-        stored.join(source_months, "sales_month", "left_semi"),
-    )
+    published = observations(in_months(source, stored_months)).select(*CELL, F.col("amount").alias("value"))
+    return published, in_months(stored, source_months.distinct())
 
 
 def mislabelled_variants(source: DataFrame, facts: DataFrame, variants: DataFrame) -> DataFrame:

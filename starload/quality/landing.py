@@ -7,21 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.measures import any_of, total
+from starload.functions.measures import total
 from starload.functions.months import file_period
 from starload.functions.text import industry_label, province_key
 from starload.operators import members
 from starload.operators.cleaning import clean_rows, complete_rows, is_complete
 from starload.operators.files import FILE_ORDER, logged_periods, pending_files
-from starload.operators.keys import ids_as, with_match
-from starload.operators.observations import (
-    facts_of,
-    is_observation,
-    observations,
-    parse_fields,
-    parsed_rows,
-    typing_fault,
-)
+from starload.operators.keys import with_match
+from starload.operators.observations import facts_of, is_observation, parse_fields, parsed_rows, typing_fault
 from starload.operators.ordering import OrderedRows, number_rows
 from starload.schema import CELL, FEED_FIELDS, INDUSTRIES, VARIANTS, Star
 
@@ -115,16 +108,8 @@ def primary_key_violations(rows: DataFrame, places: DataFrame, star: Star) -> Da
 
 def foreign_key_violations(rows: DataFrame, places: DataFrame, star: Star) -> DataFrame:
     """The keys of each file's facts that a dimension lacks, and whether the file can supply them."""
-    keys = {
-        members.PROVINCE: ids_as(star.provinces, "id_province"),
-        members.INDUSTRY: ids_as(star.industries, "id_naics"),
-        members.VARIANT: members.variant_ids(star.variants).select("variant"),
-    }
-    facts = observations(rows).select("file_name", *CELL, "amount")
-    for name, stored in keys.items():
-        facts = with_match(facts, stored, f"has_{name}")
-    lacks = {name: ~F.col(f"has_{name}") for name in keys}
-    absent = F.array(*(F.when(lacks[name], members.member(name, F.col(keys[name].columns[0]))) for name in keys))
+    keys = {members.PROVINCE: "id_province", members.INDUSTRY: "id_naics", members.VARIANT: "variant"}
+    mentions = F.array(*(members.member(dimension, F.col(key)) for dimension, key in keys.items()))
     located = (
         complete_rows(rows)
         .select("file_name", "dguid", F.col("geo").alias("name"))
@@ -140,14 +125,12 @@ def foreign_key_violations(rows: DataFrame, places: DataFrame, star: Star) -> Da
         .when(dimension == members.VARIANT, length <= VARIANTS.limits["name"])
         .otherwise(F.col("located"))
     )
-    # Most facts have all their keys, and are dropped before repeats are looked for.
     return (
-        facts.where(any_of(lacks.values()))
-        .distinct()
-        .select("file_name", "amount", F.inline(absent))
-        .where(dimension.isNotNull())
+        facts_of(rows, "file_name")
+        .select("file_name", "amount", F.inline(mentions))
         .groupBy("file_name", *members.MEMBER)
         .agg(F.count("*").alias("n_facts"), F.sum("amount").alias("total_value"))
+        .transform(members.unseen, members.dimensions_of(star))
         .transform(with_match, located, "located")
         .withColumn("suppliable", suppliable)
         .drop("located")

@@ -28,16 +28,15 @@ def page_measures(star: Star) -> DataFrame:
     compares only those months of a province's sector that have figures in both years, so that an
     unfinished year or a month that was never loaded does not read as a slump.
     """
-    facts = (
-        star.facts.join(ids_as(star.provinces, "id_province"), "id_province", "left_semi")
-        .join(ids_as(star.industries, "id_naics"), "id_naics", "left_semi")
-    )
+    codes = ids_as(star.industries, "id_naics")
+    located = star.facts.join(ids_as(star.provinces, "id_province"), "id_province", "left_semi")
+    known = points(located).join(codes, "id_naics")
     value, year_ago, overall = F.col("value"), F.col("year_ago"), F.col("total_value")
     line = Window.partitionBy("id_seasonal", "id_province", "sector").orderBy(month_number(F.col("sales_month")))
     tile = first_match({name: F.grouping(axis) == 0 for name, axis in _TILES.items()})
     items = Window.partitionBy(*_YEAR, "tile")
     return (
-        sibling_totals(facts)
+        sibling_totals(known, codes)
         .where(F.col("parent").isNull())
         .groupBy("id_seasonal", *_TILES.values())
         .agg(F.sum("points_value").alias("value"))
@@ -50,7 +49,7 @@ def page_measures(star: Star) -> DataFrame:
         )
         .join(names_as(star.variants, "id_seasonal", "variant"), "id_seasonal")
         .join(names_as(star.provinces, "id_province", "province", "latitude", "longitude"), "id_province", "left")
-        .join(_leading_industries(facts, star.industries), [*_YEAR, "sector"], "left")
+        .join(_leading_industries(known, star.industries), [*_YEAR, "sector"], "left")
         .select(
             F.when(F.col("tile") == "ranking", "sectors").otherwise("main").alias("page"),
             "tile",
@@ -71,11 +70,10 @@ def page_measures(star: Star) -> DataFrame:
     )
 
 
-def _leading_industries(facts: DataFrame, industries: DataFrame) -> DataFrame:
+def _leading_industries(known: DataFrame, industries: DataFrame) -> DataFrame:
     """Per year, variant and sector, the name of the code with the most sales; the smaller code on ties."""
     return (
-        points(facts)
-        .groupBy(F.year("sales_month").alias("sales_year"), "id_seasonal", "id_naics")
+        known.groupBy(F.year("sales_month").alias("sales_year"), "id_seasonal", "id_naics")
         .agg((-F.sum("value")).alias("deficit"))
         .groupBy(*_YEAR, sector(F.col("id_naics")).alias("sector"))
         .agg(F.min(F.struct("deficit", "id_naics"))["id_naics"].alias("id_naics"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.measures import total
+from starload.operators.facts import points
 from starload.operators.hierarchy import PEERS, sibling_totals, with_ancestors
 from starload.operators.keys import ids_as
 
@@ -44,7 +45,7 @@ def net_totals(facts: DataFrame) -> DataFrame:
     """
     on_top = F.col("parent").isNull()
     return (
-        sibling_totals(facts)
+        sibling_totals(points(facts), facts)
         .groupBy(PEERS)
         .agg(
             total("n_points").alias("n_points"),
@@ -63,7 +64,7 @@ def additivity(facts: DataFrame) -> DataFrame:
     excess = F.col("children_value") - F.col("parent_value")
     verdict = F.when(F.abs(excess) <= F.col("n_children"), "ok").when(excess < 0, "short").otherwise("over")
     return (
-        sibling_totals(facts)
+        sibling_totals(points(facts), facts)
         .where((F.size("ancestors") > 0) & F.col("parent").isNotNull())
         .groupBy(*PEERS, "parent.id_naics", F.col("parent.value").alias("parent_value"))
         .agg(F.sum("n_points").alias("n_children"), F.sum("points_value").alias("children_value"))

@@ -13,9 +13,10 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
-    # Joins carry no broadcast hints: Spark picks by size at run time and splits hot partitions.
+    # Tables that grow carry no broadcast hints: Spark picks by size at run time and splits hot partitions.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets a small write into many months use all cores; large shuffles are not affected.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A load runs the same few dozen plans for every batch, more than the default cache holds.
@@ -33,6 +34,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if the executors are threads of this very process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that small writes do not queue behind each other.
 

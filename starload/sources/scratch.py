@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starload.session import is_local
 from starload.sources.filesystem import FileSystem, literal_path
 
 
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="starload-")
     if context.getCheckpointDir() is None:
@@ -48,16 +49,19 @@ def pin(rows: DataFrame, path: str | None = None) -> DataFrame:
     Prefer this to :func:`checkpoint` for large results with several readers: each then scans only
     its own columns, and joins are planned from the true size.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "rows")
+    return _through_parquet(rows, path or new_folder(rows.sparkSession, "rows"), rows.sparkSession)
+
+
+def _through_parquet(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return reader.read.schema(rows.schema).parquet(literal_path(path))
 
 
 class Scratch:
     """A new folder for the intermediate tables of one job, removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._path = new_folder(spark, "scratch")
         self._files = FileSystem(spark, self._path)
 
@@ -68,8 +72,12 @@ class Scratch:
         self._files.remove_own(self._path)
 
     def pin(self, rows: DataFrame) -> DataFrame:
-        """Like :func:`pin`; the result can be read until the block ends."""
-        return pin(rows, f"{self._path}/{uuid.uuid4().hex}")
+        """Like :func:`pin`; the result can be read until the block ends.
+
+        It belongs to this folder's session. That matters for a stream's batch, whose own session
+        has adaptive execution, and with it the splitting of hot partitions, turned off.
+        """
+        return _through_parquet(rows, f"{self._path}/{uuid.uuid4().hex}", self._spark)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

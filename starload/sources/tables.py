@@ -5,6 +5,7 @@ Every change can be repeated after a stop. A table has one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Collection, Sequence
 
@@ -20,6 +21,9 @@ MONTH_COLUMN = "month"
 # The folder name that Spark gives to the partition of null.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _SUMMARY_TASKS = 32
+# Hadoop gathers a job's files in _temporary/<attempt id>, which is always 0 unless it is set. An append
+# would then also publish whatever a killed job had left there, and double those rows.
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
 class Table:
@@ -45,7 +49,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, matching columns by name. Repeats stay."""
-        self._conform(rows).write.mode("append").parquet(self.path)
+        self._writer(rows).mode("append").option(_ATTEMPT_ID, secrets.randbits(31)).parquet(self.path)
 
     def append_absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Add the rows whose ``key``, by default every column, is not stored.
@@ -64,6 +68,9 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._conform(rows).write
+
     def _empty(self) -> DataFrame:
         return local_table(self.spark, [], self.ddl)
 
@@ -104,9 +111,6 @@ class MonthlyTable(Table):
         """The rows of some months; the other months' folders are not even listed."""
         return self._scan(self._stored_folders(months))
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
-
     def overwrite_months(self, rows: DataFrame) -> None:
         """Replace the months in which the rows fall. The rows must not come from this table."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -99,15 +99,14 @@ class Warehouse:
             members = number_rows(members.drop("id"), order, "id", next_id(table.read()))
         table.append(members.withColumn("id", F.col("id").cast(table.schema["id"].dataType)))
 
-    def append_facts(self, facts: DataFrame, files: DataFrame | None = None) -> None:
+    def append_facts(self, facts: DataFrame, files: DataFrame) -> None:
         """Append each file's distinct facts, less any that the same file has already put there.
 
-        The facts are read more than once, so pass a stored result. Giving their ``files`` saves a pass.
+        The facts are read more than once, so pass a stored result. ``files`` lists their file names.
         """
         facts = facts.select(self.facts.schema.names)
         if not (months := self.facts.months_of(facts)):
             return
-        files = facts.select("file_name").distinct() if files is None else files
         written = self.facts.read_months(months).join(files, "file_name", "left_semi")
         new = facts.distinct()
         self.facts.append(new if written.isEmpty() else absent_rows(new, written, new.columns))

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.operators.cleaning import is_complete
-from starload.plans.load import Loader
+from starload.plans.load import Loader, ReadRows
 from starload.schema import FEED_FIELDS, FEED_HEADERS
 from starload.sources.csv_files import Header
-from starload.sources.landing import Delivery, LandingFolder
-from starload.sources.scratch import Scratch
+from starload.sources.landing import LandingFolder
 from starload.streaming.running import append_to, start
 
 FEED_HEADER: Header = tuple(FEED_HEADERS.values())
@@ -30,17 +27,7 @@ def stream_into_warehouse(
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        with Scratch(batch.sparkSession) as scratch:
-            rows = scratch.pin(batch)
-
-            def read(headers: Mapping[Delivery, Header]) -> DataFrame:
-                declared = [delivery.name for delivery, found in headers.items() if found == header]
-                usable = rows.where(F.col("file_name").isin(declared))
-                streamed = {row.file_name for row in usable.select("file_name").distinct().collect()}
-                others = {delivery: found for delivery, found in headers.items() if delivery.name not in streamed}
-                return loader.landing.read(others).unionByName(usable)
-
-            loader.run(read=read)
+        loader.run(streamed=ReadRows(header, batch))
 
     # The loader retires files, so a batch that is replayed may find some of its files gone.
     arrivals = loader.landing.stream(header, ignoreMissingFiles=True).select("file_name", *FEED_FIELDS)

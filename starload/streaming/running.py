@@ -42,7 +42,7 @@ def upsert_into(
     """
 
     def write(changed: DataFrame, _batch_id: int) -> None:
-        with Scratch(changed.sparkSession) as scratch:
+        with Scratch(table.spark) as scratch:
             table.upsert(scratch.pin(changed), key)
 
     with overridden(aggregates.sparkSession, _STATE_SETTINGS):

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(work / "catalog"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={work}",
         # No result may depend on the session's zone, so the tests do not run in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -1,5 +1,6 @@
 """CSV files, monthly tables and the shared scratch folder."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starload.session import overridden
 from starload.sources.csv_files import read_csv, read_feed, read_lookup
 from starload.sources.scratch import Scratch, local_table, shared_root
 from starload.sources.tables import MonthlyTable
@@ -63,6 +65,21 @@ def test_rewrite_that_loses_its_partition_is_finished_once(spark, table, monkeyp
     assert sorted(row.value for row in table.read().collect()) == [3, 4, 5, 10, 20]
 
 
+def test_append_does_not_publish_what_a_killed_job_left_behind(spark, table):
+    finished_task = Path(table.path, "_temporary/0/task_202001010000000000_0001_m_000000")
+    shutil.copytree(Path(table.path, "month=2020-02-01"), finished_task / "month=2020-03-01")
+    table.append(local_table(spark, [(JANUARY, 5, 5)], table.ddl))
+    assert sorted(row.value for row in table.read().collect()) == [1, 2, 3, 4, 5]
+
+
+def test_a_hot_month_is_written_by_several_tasks(spark, table):
+    day = F.expr("if(id % 3 = 0, DATE '2021-01-01', make_date(2022, id % 12 + 1, 1))")
+    rows = spark.range(0, 90_000, numPartitions=6).select(day, F.hash("id"), F.lit(0)).toDF(*table.schema.names)
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.append(rows)
+    assert len(parquet_files(table.path)["month=2021-01-01"]) > 2
+
+
 def test_new_tables_have_their_types_for_any_reader(spark, site):
     site.warehouse.prepare()
     for spec, stored in site.warehouse.tables.items():
