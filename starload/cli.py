@@ -10,7 +10,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.filesystem import FileSystem
 from starload.models import queries as model_queries
+from starload.plans import corrections, table_loads
 from starload.plans import queries as plan_queries
 from starload.plans.adopt import adopt_database
 from starload.plans.chain import refresh_dashboard
@@ -23,7 +25,7 @@ from starload.reports import queries as report_queries
 from starload.session import build_session
 from starload.sources.csv_files import read_feed, read_header, read_lookup
 from starload.sources.database import Database
-from starload.sources.filesystem import FileSystem
+from starload.sources.landing import LandingFolder
 from starload.sources.warehouse import Warehouse
 from starload.streaming import queries as stream_queries
 from starload.streaming.landing import FEED_HEADER, stream_into_warehouse
@@ -34,6 +36,7 @@ FILES_REJECTED = 3
 _ARGUMENTS = {
     "source": {"help": "the publisher's CSV file, or a folder of CSV parts"},
     "landing": {"help": "the folder in which monthly deliveries wait"},
+    "files": {"help": "a folder of deliveries, which are only read"},
     "lookup": {"help": "a CSV file with the columns name, latitude and longitude"},
     "warehouse": {"help": "the warehouse folder"},
     "url": {"help": "the database's JDBC address"},
@@ -102,6 +105,27 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     return _tell(result.load)
 
 
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load what is sound in files that were rejected as a whole, and hold back the rest."""
+    rows = LandingFolder(spark, args.files).rows()
+    table_loads.salvage(Warehouse(spark, args.warehouse), rows, args.lookup)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace loaded months by their newest redelivery."""
+    corrections.restate_months(Warehouse(spark, args.warehouse), LandingFolder(spark, args.files).rows())
+
+
+def _add_late(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add source figures that were published after their month was loaded."""
+    corrections.backfill_late_rows(Warehouse(spark, args.warehouse), _source(spark, args))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove facts that were loaded twice."""
+    _deliver(corrections.repair_duplicates(Warehouse(spark, args.warehouse).facts).where("repaired"), args.output)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a relational database up to date with the warehouse."""
     tables, database = Warehouse(spark, args.warehouse).read_tables(), _database(spark, args)
@@ -126,6 +150,10 @@ _COMMANDS = {
     "watch": (_watch, "landing lookup warehouse --checkpoint --every --like"),
     "initial-load": (_initial_load, "source lookup warehouse --splittable"),
     "refresh": (_refresh, "source landing lookup warehouse --start --splittable --output"),
+    "salvage": (_salvage, "files lookup warehouse"),
+    "restate": (_restate, "files warehouse"),
+    "add-late": (_add_late, "source warehouse --splittable"),
+    "repair": (_repair, "warehouse --output"),
     "publish": (_publish, "warehouse url --properties"),
     "adopt": (_adopt, "url warehouse --properties"),
     "query": (_query, "name folder --output"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -74,9 +75,21 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove_own(self, path: str) -> None:
-        """Remove a temporary path. Only for paths that the caller made itself in this run."""
-        self._fs.delete(self._path(path), True)
+
+class OwnFolder(FileSystem):
+    """A folder made under a new name inside ``parent``. It is the only thing that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self.make_folder(self.path)
+
+    def remove(self) -> None:
+        """Remove the folder. Marker files go first, so that none is left to vouch for half-removed data."""
+        for status in self._fs.listStatus(self._path(self.path)):
+            if status.isFile():
+                self._fs.delete(status.getPath(), False)
+        self._fs.delete(self._path(self.path), True)
 
 
 class _ByteStream(io.RawIOBase):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import industry_code, industry_label, sector
 from starload.operators.cleaning import complete_rows
-from starload.operators.observations import with_computed
+from starload.operators.columns import with_computed
 
 
 def _words(text: str) -> Column:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.measures import sum_of
+from starload.operators.columns import with_computed
 from starload.operators.facts import points, variant_facts
-from starload.operators.observations import with_computed
 from starload.schema import UNADJUSTED
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 
 _SERIES = ["id_province", "id_naics"]
 _SHAPES_PER_TASK = 200_000

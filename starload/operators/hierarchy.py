@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import sector
-from starload.sources.scratch import pin
+from starload.scratch import pin
 
 # Points overlap one another only if they agree in these columns.
 PEERS = ["sales_month", "id_province", "id_seasonal"]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.measures import all_present, any_of, first_match
 from starload.functions.text import industry_code, industry_label, province_key
+from starload.operators.columns import with_computed
 from starload.operators.keys import exceeds_limits
-from starload.operators.observations import with_computed
 from starload.schema import INDUSTRIES, PROVINCES, VARIANTS, Star
 
 PROVINCE, INDUSTRY, VARIANT = "province", "naics", "variant"

@@ -15,19 +15,10 @@ from starload.functions.measures import all_present, first_match
 from starload.functions.months import month_to_date
 from starload.functions.text import amount, industry_code, industry_label, province_key
 from starload.operators.cleaning import complete_rows
+from starload.operators.columns import with_computed
 from starload.schema import CELL, INDUSTRIES, PROVINCES, VARIANTS
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated once per row, whatever is done with them afterwards.
-
-    Spark copies a projected expression into each filter on it, which would run every pattern two
-    or three times. It does not look through a generator, so the columns come from a one-row one.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
 @cache
 def _parsers() -> dict[str, Column]:
     return {

@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 
 _BLOCK = "order_block"
 

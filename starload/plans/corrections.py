@@ -17,8 +17,8 @@ from starload.operators.keys import in_months
 from starload.operators.observations import observations
 from starload.plans.table_loads import hold_back
 from starload.schema import CELL, FACTS, SERIES
+from starload.scratch import Scratch, checkpoint
 from starload.session import run_together
-from starload.sources.scratch import Scratch, checkpoint
 from starload.sources.tables import MonthlyTable
 from starload.sources.warehouse import Warehouse
 

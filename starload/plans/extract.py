@@ -12,16 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.filesystem import FileSystem, literal_path
 from starload.functions.measures import total
 from starload.functions.months import MONTH_PATTERN, file_period, is_month, month_number, month_to_date, next_month
 from starload.functions.text import amount
 from starload.operators.cleaning import is_complete, missing_as_null
 from starload.operators.keys import with_match
 from starload.schema import FEED_HEADERS
+from starload.scratch import Scratch, checkpoint, local_table
 from starload.sources.csv_files import CSV_OPTIONS, feed_writer, read_feed, text_schema, with_field_names
-from starload.sources.filesystem import FileSystem, literal_path
 from starload.sources.landing import CSV_SUFFIX
-from starload.sources.scratch import Scratch, checkpoint, local_table
 from starload.sources.tables import Table
 
 # The cursor of an extract that has not exported anything yet.

@@ -22,9 +22,9 @@ from starload.operators.members import located_places
 from starload.operators.observations import overlong_texts, parsed_rows, typing_fault
 from starload.plans.table_loads import log_files
 from starload.schema import CELL, FEED_FIELDS, INDUSTRIES, PROVINCES, VARIANTS, TableSpec
+from starload.scratch import Scratch
 from starload.session import run_together
 from starload.sources.landing import CSV_SUFFIX
-from starload.sources.scratch import Scratch
 from starload.sources.warehouse import Warehouse
 
 

@@ -20,8 +20,8 @@ from starload.plans.summary import SalesSummary
 from starload.plans.uploads import UploadStage
 from starload.reports.totals import flat_sales
 from starload.schema import FACTS, FILE_LOG, INDUSTRIES, PROVINCES, VARIANTS, TableSpec
+from starload.scratch import new_folder
 from starload.sources.database import Database, embedded_database
-from starload.sources.scratch import new_folder
 from starload.sources.snapshot import Snapshot
 from starload.sources.warehouse import Warehouse
 

@@ -12,7 +12,7 @@ from starload.operators.facts import named_facts
 from starload.operators.files import FILE_ORDER
 from starload.operators.observations import observations
 from starload.schema import CELL
-from starload.sources.scratch import Scratch
+from starload.scratch import Scratch
 from starload.sources.tables import MonthlyTable
 
 _KEY = ["date_sales", "id_province", "variant", "id_naics"]

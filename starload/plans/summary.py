@@ -15,7 +15,7 @@ from starload.functions.text import sector
 from starload.operators.facts import named_facts
 from starload.operators.keys import in_months
 from starload.operators.observations import facts_of
-from starload.sources.scratch import Scratch
+from starload.scratch import Scratch
 from starload.sources.tables import MonthlySummary, Table
 
 _GROUP = ["sales_month", "id_province", "variant", "sector"]

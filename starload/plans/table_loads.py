@@ -20,9 +20,9 @@ from starload.operators.files import FILE_ORDER
 from starload.operators.observations import observations
 from starload.operators.ordering import number_rows
 from starload.schema import CELL, FILE_LOG
+from starload.scratch import Scratch
 from starload.session import run_together
 from starload.sources.csv_files import read_lookup
-from starload.sources.scratch import Scratch
 from starload.sources.warehouse import Warehouse
 
 
@@ -77,6 +77,16 @@ def load_facts(warehouse: Warehouse, rows: DataFrame) -> None:
         )
 
 
+def salvage(warehouse: Warehouse, rows: DataFrame, lookup: str | DataFrame) -> None:
+    """Load every sound member of the rows, and then every fact whose keys are known. Nothing is logged."""
+    with Scratch(warehouse.spark) as scratch:
+        rows = scratch.pin(rows)
+        load_provinces(warehouse, rows, lookup)
+        load_industries(warehouse, rows)
+        load_variants(warehouse, rows)
+        load_facts(warehouse, rows)
+
+
 def log_files(
     warehouse: Warehouse,
     files: DataFrame,

@@ -10,8 +10,8 @@ from starload.functions.months import file_period
 from starload.operators.cleaning import is_complete
 from starload.operators.observations import is_observation, overlong_texts, parse_fields, typing_fault
 from starload.schema import CELL
+from starload.scratch import Scratch
 from starload.sources.csv_uploads import upload_records
-from starload.sources.scratch import Scratch
 from starload.sources.tables import Table
 
 _FACTS = "path string, sales_month date, id_province bigint, variant string, id_naics string, amount double"
@@ -47,10 +47,12 @@ class UploadStage:
         """Stage the uploads that have no outcome yet. One bad row keeps its whole file out."""
         with Scratch(self.spark) as scratch:
             records = scratch.pin(_typed_records(uploads.join(self.outcomes.read(), "path", "left_anti")))
-            invalid = records.where(F.col("fault").isNotNull()).select("path").distinct()
-            facts = records.where(F.col("complete") & is_observation()).join(invalid, "path", "left_anti")
-            self.facts.append_absent(facts.select("path", *CELL, "amount").distinct())
-            self.outcomes.append_absent(_outcomes(records), ["path"])
+            outcomes = scratch.pin(_outcomes(records))
+            loaded = outcomes.where(F.col("outcome") == "loaded").select("path")
+            facts = records.where(F.col("complete") & is_observation()).select("path", *CELL, "amount").distinct()
+            if not outcomes.isEmpty():
+                self.facts.append_absent(facts.join(loaded, "path"), among=loaded)
+                self.outcomes.append(outcomes)
 
     def report(self) -> DataFrame:
         """One row per upload: its outcome, and the count and sum of its staged facts."""

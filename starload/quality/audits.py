@@ -14,7 +14,7 @@ from starload.operators.files import pending_files
 from starload.operators.keys import exceeds_limits, in_months, names_as
 from starload.operators.observations import observations
 from starload.schema import CELL, INDUSTRIES, PROVINCES, VARIANTS, Star, TableSpec
-from starload.sources.scratch import checkpoint
+from starload.scratch import checkpoint
 
 
 def integrity(star: Star) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.functions.months import month_to_date
 from starload.functions.text import industry_code, industry_label, province_key
 from starload.operators.cleaning import complete_rows
-from starload.operators.observations import with_computed
+from starload.operators.columns import with_computed
 
 
 def _dated_rows(source: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators import cleaning
 from starload.quality import audits, landing, names, source
+from starload.scratch import new_folder, pin
 from starload.sources import csv_uploads
-from starload.sources.scratch import new_folder, pin
 from starload.sources.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)

@@ -14,7 +14,7 @@ from starload.operators.fuzzy import nearest_names
 from starload.operators.members import located_places, place_positions
 from starload.operators.observations import observations, overlong_texts, parsed_rows, reported_cells
 from starload.schema import CELL
-from starload.sources.scratch import local_table
+from starload.scratch import local_table
 
 
 def type_violations(source: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.reports import dashboard, industries, seasonal, series, sketches, totals
-from starload.sources.scratch import new_folder, pin
+from starload.scratch import new_folder, pin
 from starload.sources.snapshot import Snapshot
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.measures import median_of, ratio
 from starload.functions.months import month_number
+from starload.operators.columns import with_computed
 from starload.operators.facts import points
-from starload.operators.observations import with_computed
 from starload.schema import SERIES
 
 # The modified z-score of Iglewicz and Hoaglin (1993): its scale factor and customary limit.

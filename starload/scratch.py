@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starload.filesystem import OwnFolder, literal_path
 from starload.session import is_local
-from starload.sources.filesystem import FileSystem, literal_path
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -62,14 +62,13 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._path = new_folder(spark, "scratch")
-        self._files = FileSystem(spark, self._path)
+        self._folder = OwnFolder(spark, shared_root(spark), "starload-scratch-")
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        self._files.remove_own(self._path)
+        self._folder.remove()
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Like :func:`pin`; the result can be read until the block ends.
@@ -77,7 +76,7 @@ class Scratch:
         It belongs to this folder's session. That matters for a stream's batch, whose own session
         has adaptive execution, and with it the splitting of hot partitions, turned off.
         """
-        return _through_parquet(rows, f"{self._path}/{uuid.uuid4().hex}", self._spark)
+        return _through_parquet(rows, f"{self._folder.path}/{uuid.uuid4().hex}", self._spark)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.measures import all_matches
 from starload.operators.cleaning import missing_as_null
-from starload.operators.observations import with_computed
+from starload.operators.columns import with_computed
 from starload.schema import FEED_FIELDS, FEED_HEADERS
 
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.filesystem import FileSystem, literal_path
 from starload.operators.files import pending_rows
 from starload.schema import FACTS, FEED_FIELDS, FILE_LOG, INDUSTRIES, PROVINCES, TABLES, VARIANTS, Star, TableSpec
-from starload.sources.filesystem import FileSystem, literal_path
 from starload.sources.tables import MONTH_COLUMN
 
 

@@ -6,16 +6,15 @@ Every change can be repeated after a stop. A table has one writer at a time.
 from __future__ import annotations
 
 import secrets
-import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starload.filesystem import FileSystem, OwnFolder, literal_path
 from starload.operators.keys import absent_rows
-from starload.sources.filesystem import FileSystem, literal_path
-from starload.sources.scratch import Scratch, local_table, pin
+from starload.scratch import Scratch, local_table, pin
 
 MONTH_COLUMN = "month"
 # The folder name that Spark gives to the partition of null.
@@ -51,15 +50,17 @@ class Table:
         """Add the rows, matching columns by name. Repeats stay."""
         self._writer(rows).mode("append").option(_ATTEMPT_ID, secrets.randbits(31)).parquet(self.path)
 
-    def append_absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
+    def append_absent(self, rows: DataFrame, key: Sequence[str] | None = None, among: DataFrame | None = None) -> None:
         """Add the rows whose ``key``, by default every column, is not stored.
 
         Stored rows never change, and a table that exists is not written to if no row is new.
+        ``among`` narrows the stored rows to compare with, so that a large table is not shuffled.
         """
         if not self.exists():
             self.append(rows)
             return
-        absent = absent_rows(self._conform(rows), self.read(), key or self.schema.names)
+        stored = self.read() if among is None else self.read().join(among, among.columns, "left_semi")
+        absent = absent_rows(self._conform(rows), stored, key or self.schema.names)
         with Scratch(self.spark) as scratch:
             absent = scratch.pin(absent)
             if not absent.isEmpty():
@@ -125,12 +126,11 @@ class MonthlyTable(Table):
         Spark drops a partition before it moves the new one in, so a stop in between would lose the
         only copy. The new rows are therefore saved first, and :meth:`prepare` finishes from them.
         """
-        rewrite = f"{self._rewrites}/{uuid.uuid4().hex}"
-        saved = pin(self._conform(rows), f"{rewrite}/rows")
-        self._files.touch(f"{rewrite}/ready")
+        rewrite = OwnFolder(self.spark, self._rewrites)
+        saved = pin(self._conform(rows), f"{rewrite.path}/rows")
+        self._files.touch(f"{rewrite.path}/ready")
         self.overwrite_months(saved)
-        self._files.remove_own(f"{rewrite}/ready")
-        self._files.remove_own(rewrite)
+        rewrite.remove()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, replacing stored ones with the same ``key``, which includes the date.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.sources.scratch import new_folder
+from starload.scratch import new_folder
 from starload.sources.snapshot import Snapshot
 from starload.streaming import figures
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starload.scratch import Scratch
 from starload.session import overridden
-from starload.sources.scratch import Scratch
 from starload.sources.tables import MonthlyTable
 
 # No figure is ever too late, so state only grows. RocksDB keeps it on disk instead of on the heap,

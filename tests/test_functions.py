@@ -8,7 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from starload.functions import months, text
-from starload.sources.scratch import local_table
+from starload.scratch import local_table
 from tests.support import by_hand
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.models import forecast, imputation, sectors, shapes
-from starload.sources.scratch import local_table
+from starload.scratch import local_table
 from starload.sources.snapshot import Snapshot
 from tests.support.compare import assert_same_rows
 

@@ -8,9 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starload.scratch import Scratch, local_table, shared_root
 from starload.session import overridden
 from starload.sources.csv_files import read_csv, read_feed, read_lookup
-from starload.sources.scratch import Scratch, local_table, shared_root
 from starload.sources.tables import MonthlyTable
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import HEADER, Stop, parquet_files, stop_at
