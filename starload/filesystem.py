@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Enough for a usual header. A reply that outgrows the JVM gateway's buffer is delayed by some 40 ms.
+_CHUNK_BYTES = 1024
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -61,6 +64,7 @@ class FileSystem:
         return None
 
     def open(self, path: str) -> io.BufferedReader:
+        """The file as bytes, for reading its first lines; whole files are for Spark's tasks to read."""
         return io.BufferedReader(_ByteStream(self._fs.open(self._path(path))))
 
     def make_folder(self, path: str) -> None:
@@ -102,7 +106,7 @@ class _ByteStream(io.RawIOBase):
         return True
 
     def readinto(self, buffer) -> int:
-        chunk = self._stream.readNBytes(len(buffer))
+        chunk = self._stream.readNBytes(min(len(buffer), _CHUNK_BYTES))
         buffer[: len(chunk)] = chunk
         return len(chunk)
 

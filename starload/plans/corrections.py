@@ -70,7 +70,7 @@ def backfill_late_rows(warehouse: Warehouse, source: DataFrame) -> None:
         stored = usable_facts(table.read_months(table.months_of(resolved)))
         filled = stored.select(*SERIES, F.col("sales_month").alias("date_sales")).distinct()
         late = resolved.where(F.col("reason").isNull()).distinct().join(filled, filled.columns, "left_anti")
-        run_together(warehouse.spark, lambda: table.append(late), lambda: hold_back(warehouse, resolved))
+        run_together(warehouse.spark, lambda: table.append_whole(late), lambda: hold_back(warehouse, resolved))
 
 
 def repair_duplicates(table: MonthlyTable) -> DataFrame:

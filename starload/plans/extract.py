@@ -35,7 +35,7 @@ def export_months(rows: DataFrame, folder: str, below: Sequence[str] = ()) -> No
     """Export every month of the rows, replacing earlier exports of those months and no others.
 
     Rows whose ``ref_date`` is no month are left out. ``below`` names columns to split by first.
-    There is no shuffle: each task writes its own parts of the months it reads, however large one is.
+    Each task that reads the source writes its own parts, so a large month burdens no single task.
     """
     dated = rows.where(is_month(F.col("ref_date")))
     named = dated.withColumn("file_name", F.concat("ref_date", F.lit(CSV_SUFFIX)))

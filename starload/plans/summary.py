@@ -16,7 +16,8 @@ from starload.operators.facts import named_facts
 from starload.operators.keys import in_months
 from starload.operators.observations import facts_of
 from starload.scratch import Scratch
-from starload.sources.tables import MonthlySummary, Table
+from starload.sources.layout import across_cores
+from starload.sources.tables import MonthlyTable, Table
 
 _GROUP = ["sales_month", "id_province", "variant", "sector"]
 _TOTALS = "sales_month date, id_province bigint, variant string, sector string, n_facts bigint, total_value double"
@@ -27,7 +28,8 @@ class SalesSummary:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = MonthlySummary(spark, f"{path}/summary", f"{_TOTALS}, n_new_facts bigint", "sales_month")
+        columns = f"{_TOTALS}, n_new_facts bigint"
+        self.table = MonthlyTable(spark, f"{path}/summary", columns, "sales_month", across_cores)
         self.contributions = Table(spark, f"{path}/contributions", f"{_TOTALS}, file_name string")
         self.folded_files = Table(spark, f"{path}/folded_files", "file_name string")
 

@@ -1,0 +1,26 @@
+"""How rows are dealt out to the tasks of a write that is partitioned by month or by file."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# More tasks than this would outnumber the months, whatever the size of the cluster.
+_MAX_TASKS = 32
+
+
+def across_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give each value of the columns to one task. For few rows, where opening files is all the work."""
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS), *columns)
+
+
+def as_scanned(rows: DataFrame, *columns: str) -> DataFrame:
+    """Leave a scan's rows in the tasks that read them, which needs no shuffle and knows no hot key.
+
+    Only a scan that is a single task is dealt out, so that it does not write every file in turn.
+    """
+    return across_cores(rows, *columns) if rows.rdd.getNumPartitions() == 1 else rows
+
+
+def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """Gather each value of the columns into few files, yet split a large one over many tasks."""
+    return rows.hint("rebalance", *columns)

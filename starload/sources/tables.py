@@ -6,7 +6,7 @@ Every change can be repeated after a stop. A table has one writer at a time.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 from starload.filesystem import FileSystem, OwnFolder, literal_path
 from starload.operators.keys import absent_rows
 from starload.scratch import Scratch, local_table, pin
+from starload.sources.layout import rebalanced
 
 MONTH_COLUMN = "month"
 # The folder name that Spark gives to the partition of null.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
-_SUMMARY_TASKS = 32
 # Hadoop gathers a job's files in _temporary/<attempt id>, which is always 0 unless it is set. An append
 # would then also publish whatever a killed job had left there, and double those rows.
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
@@ -86,22 +86,26 @@ class MonthlyTable(Table):
     """A table partitioned by the month of a date column, so that a job touches only its own months.
 
     Months are passed as the ``YYYY-MM-01`` text of their first day; ``None`` is the undated rows.
+    ``layout`` is one of the functions in :mod:`starload.sources.layout`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, date_column: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, date_column: str, layout: Callable = rebalanced):
         super().__init__(spark, path, ddl)
         self.date_column = date_column
-        self._rewrites = f"{path}/_rewrites"
+        self._layout = layout
+        self._changes = f"{path}/_changes"
 
     def prepare(self) -> None:
-        """Create the table if it is absent, and finish a rewrite that an earlier run broke off."""
+        """Create the table if it is absent, and finish a saved change that an earlier run broke off."""
         if not self.exists():
             self._empty().write.parquet(self._folder(None))
-        for rewrite in self._files.entries(self._rewrites):
-            markers = {entry.name for entry in self._files.entries(rewrite.path)}
-            if "ready" in markers and "finished" not in markers:
-                self.overwrite_months(self._scan([f"{rewrite.path}/rows"]))
-                self._files.touch(f"{rewrite.path}/finished")
+        finishers = {"rewrite": self.overwrite_months, "append": self._append_rest}
+        for change in self._files.entries(self._changes):
+            markers = {entry.name for entry in self._files.entries(change.path)}
+            if "finished" not in markers:
+                for kind in markers & finishers.keys():
+                    finishers[kind](self._scan([f"{change.path}/rows"]))
+                    self._files.touch(f"{change.path}/finished")
 
     def months_of(self, rows: DataFrame) -> set[str | None]:
         """The months in which the rows fall. The calendar bounds how many there can be."""
@@ -126,11 +130,14 @@ class MonthlyTable(Table):
         Spark drops a partition before it moves the new one in, so a stop in between would lose the
         only copy. The new rows are therefore saved first, and :meth:`prepare` finishes from them.
         """
-        rewrite = OwnFolder(self.spark, self._rewrites)
-        saved = pin(self._conform(rows), f"{rewrite.path}/rows")
-        self._files.touch(f"{rewrite.path}/ready")
-        self.overwrite_months(saved)
-        rewrite.remove()
+        self._apply_saved(rows, "rewrite", self.overwrite_months)
+
+    def append_whole(self, rows: DataFrame) -> None:
+        """Append distinct rows that a rerun could not work out again once some of them are stored.
+
+        They are saved first, and after a stop :meth:`prepare` adds those that did not arrive.
+        """
+        self._apply_saved(rows, "append", self.append)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, replacing stored ones with the same ``key``, which includes the date.
@@ -143,6 +150,16 @@ class MonthlyTable(Table):
         else:
             self.overwrite_months(rows)
 
+    def _apply_saved(self, rows: DataFrame, kind: str, apply: Callable[[DataFrame], None]) -> None:
+        change = OwnFolder(self.spark, self._changes)
+        saved = pin(self._conform(rows), f"{change.path}/rows")
+        self._files.touch(f"{change.path}/{kind}")
+        apply(saved)
+        change.remove()
+
+    def _append_rest(self, rows: DataFrame) -> None:
+        self.append(absent_rows(rows, self.read_months(self.months_of(rows)), rows.columns))
+
     def _stored_folders(self, months: Collection[str | None]) -> list[str]:
         return sorted(filter(self._files.exists, map(self._folder, months)))
 
@@ -154,18 +171,4 @@ class MonthlyTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = self._conform(rows).withColumn(MONTH_COLUMN, self._month())
-        return self._spread(dated).write.partitionBy(MONTH_COLUMN)
-
-    def _spread(self, dated: DataFrame) -> DataFrame:
-        # Rebalancing gathers a month into few files, yet splits a large month over many tasks.
-        return dated.hint("rebalance", MONTH_COLUMN)
-
-
-class MonthlySummary(MonthlyTable):
-    """A monthly table of aggregates whose number per month does not grow with the facts.
-
-    Opening files is then all the work, so the months are dealt out to the cores, one file each.
-    """
-
-    def _spread(self, dated: DataFrame) -> DataFrame:
-        return dated.repartition(min(self.spark.sparkContext.defaultParallelism, _SUMMARY_TASKS), MONTH_COLUMN)
+        return self._layout(dated, MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)

@@ -19,6 +19,7 @@ from starload.operators.keys import absent_rows, next_id
 from starload.operators.ordering import number_rows
 from starload.schema import FACTS, FEED_FIELDS, FILE_LOG, INDUSTRIES, PROVINCES, VARIANTS, Star, TableSpec
 from starload.session import run_together
+from starload.sources.layout import as_scanned
 from starload.sources.tables import MonthlyTable, Table
 
 _REJECTED = "file_name string, reason string"
@@ -81,15 +82,15 @@ class Warehouse:
         """Fill tables that do not exist yet with rows kept elsewhere, exactly as they are."""
         if taken := [spec.name for spec in tables if self.tables[spec].exists()]:
             raise FileExistsError(f"{self.path} already has {taken}")
-        untraced = {name: F.lit(None).cast("string") for name in ("added_from", "file_name")}
-        copies = (
-            partial(
-                self.tables[spec].append,
-                rows.withColumns({name: null for name, null in untraced.items() if name not in rows.columns}),
-            )
-            for spec, rows in tables.items()
-        )
-        run_together(self.spark, *copies)
+        # Facts come more or less in the order of their months, so gathering them would gain nothing.
+        facts = MonthlyTable(self.spark, self.facts.path, self.facts.ddl, self.facts.date_column, as_scanned)
+
+        def copy(spec: TableSpec, rows: DataFrame) -> None:
+            table = facts if spec is FACTS else self.tables[spec]
+            untraced = set(table.schema.names) - {*spec.columns, *rows.columns}
+            table.append(rows.withColumns(dict.fromkeys(untraced, F.lit(None).cast("string"))))
+
+        run_together(self.spark, *(partial(copy, spec, rows) for spec, rows in tables.items()))
         return self
 
     def append_members(self, spec: TableSpec, members: DataFrame, order: list[str]) -> None:

@@ -14,7 +14,8 @@ from starload.operators.files import FILE_ORDER, csv_files, logged_periods
 from starload.operators.keys import with_match
 from starload.operators.observations import observations
 from starload.schema import CELL
-from starload.sources.tables import MonthlySummary, MonthlyTable
+from starload.sources.layout import across_cores
+from starload.sources.tables import MonthlyTable
 from starload.streaming.running import append_to, upsert_into
 
 _TOTALS_KEY = ["sales_month", "id_province", "variant"]
@@ -27,7 +28,7 @@ _LATEST = (
 
 def totals_table(spark: SparkSession, path: str) -> MonthlyTable:
     """The table that :func:`stream_totals` keeps."""
-    return MonthlySummary(spark, path, _TOTALS, "sales_month")
+    return MonthlyTable(spark, path, _TOTALS, "sales_month", across_cores)
 
 
 def latest_values_table(spark: SparkSession, path: str) -> MonthlyTable:

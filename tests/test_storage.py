@@ -65,6 +65,16 @@ def test_rewrite_that_loses_its_partition_is_finished_once(spark, table, monkeyp
     assert sorted(row.value for row in table.read().collect()) == [3, 4, 5, 10, 20]
 
 
+def test_append_that_arrives_in_part_is_completed(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, table, "append", after=True)
+        table.append_whole(local_table(spark, [(JANUARY, 5, 5), (date(2021, 1, 1), 6, 6)], table.ddl))
+    table.clear_month("2021-01-01")
+
+    table.prepare()
+    assert sorted(row.value for row in table.read().collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_append_does_not_publish_what_a_killed_job_left_behind(spark, table):
     finished_task = Path(table.path, "_temporary/0/task_202001010000000000_0001_m_000000")
     shutil.copytree(Path(table.path, "month=2020-02-01"), finished_task / "month=2020-03-01")
