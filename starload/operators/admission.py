@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.members import DIMENSIONS, MEMBER, PROVINCE, dimensions_of, member_offers, unseen
+from starload.operators.members import MEMBER, PROVINCE, dimensions_of, member_offers, unseen
 from starload.operators.observations import typing_fault
 from starload.schema import Star
 
@@ -49,8 +49,10 @@ def file_claims(parsed: DataFrame, places: DataFrame, star: Star) -> DataFrame:
             F.coalesce("fault", F.lit("unknown key")).alias("fault"),
         )
     )
-    offers = member_offers(parsed, list(DIMENSIONS), places).select(*demands.columns, "name", "latitude", "longitude")
-    return unseen(offers.unionByName(demands, allowMissingColumns=True), dimensions_of(star))
+    offers = member_offers(parsed, dimensions_of(star), places)
+    return offers.select(*demands.columns, "name", "latitude", "longitude").unionByName(
+        unseen(demands, {PROVINCE: star.provinces}), allowMissingColumns=True
+    )
 
 
 def settle(claims: DataFrame) -> Verdict:

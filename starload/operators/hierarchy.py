@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.measures import all_present
 from starload.functions.text import sector
 from starload.scratch import pin
 
@@ -47,7 +48,10 @@ def sibling_totals(peers: DataFrame, codes: DataFrame) -> DataFrame:
     the lookup means that a code with a great many members meets one row, not all of them.
     """
     # Stored, so that Spark knows its true size and can spare the points a shuffle while it is small.
-    lineage = pin(with_ancestors(codes.select("id_naics").distinct()))
+    lineage = pin(with_ancestors(codes.where(all_present(["id_naics"])).select("id_naics").distinct()))
+    # Spark would infer this filter for the parents only, and then not see that both sides can share a scan.
+    peers = peers.where(all_present(PEERS))
+    parents = peers.join(lineage.select(F.explode("ancestors").alias("id_naics")).distinct(), "id_naics")
     siblings = (
         peers.join(lineage, "id_naics")
         .groupBy(*PEERS, sector(F.col("id_naics")).alias("sector"), "ancestors")
@@ -57,7 +61,7 @@ def sibling_totals(peers: DataFrame, codes: DataFrame) -> DataFrame:
     candidate = F.when(F.col("value").isNotNull(), F.struct("id_naics", "value"))
     return (
         siblings.withColumn("id_naics", F.explode_outer("ancestors"))
-        .join(peers, [*PEERS, "id_naics"], "left")
+        .join(parents, [*PEERS, "id_naics"], "left")
         .groupBy(siblings.columns)
         .agg(F.max(candidate).alias("parent"))
     )

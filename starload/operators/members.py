@@ -7,7 +7,7 @@ single pass over the rows serves them all.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +24,7 @@ DIMENSIONS = {PROVINCE: PROVINCES, INDUSTRY: INDUSTRIES, VARIANT: VARIANTS}
 MEMBER = ["dimension", "member_id"]
 
 _COORDINATES = ["latitude", "longitude"]
-# For each dimension, the feed field that holds a member's key and the one that holds its name.
-_FIELDS = {PROVINCE: ("dguid", "geo"), INDUSTRY: (None, "naics"), VARIANT: (None, "seasonal_adjustment")}
+_NAME_FIELDS = {PROVINCE: "geo", INDUSTRY: "naics", VARIANT: "seasonal_adjustment"}
 
 
 def place_positions(places: DataFrame) -> DataFrame:
@@ -44,60 +43,74 @@ def located_places(places: DataFrame) -> DataFrame:
     return place_positions(places).where(usable).drop("problem")
 
 
-def member_offers(
-    complete: DataFrame,
-    dimensions: Sequence[str],
-    places: DataFrame | None = None,
-    file: Sequence[str] = ("file_name",),
-) -> DataFrame:
-    """The offers of complete rows, per ``file`` (its name, and any columns to carry along).
-
-    An offer has the smallest ``name`` given, ``last_name``, ``n_names``, coordinates, ``n_rows``,
-    ``first_line``, and a ``fault`` that is null if the member can be inserted as offered. Text
-    without a key offers nothing, and neither does a province that ``places`` cannot locate.
+def mentions(complete: DataFrame, dimensions: Iterable[str], by: Sequence[str], *measures: Column) -> DataFrame:
+    """The distinct texts per ``by`` and dimension, with ``member_id``, ``n_rows`` and the measures.
 
-    Rows are first reduced to their distinct texts, so the patterns run once per text, and a hot
-    key is combined before the shuffle.
+    Reducing the rows first runs the patterns once per text, and combines a hot key before the shuffle.
     """
-    dimension, text, no_text = F.col("dimension"), F.col("text"), F.lit(None).cast("string")
-    mentions = (
+    dimension, text = F.col("dimension"), F.col("text")
+    texts = (
         F.struct(
             F.lit(name).alias("dimension"),
-            (F.col(key_field) if key_field else no_text).alias("key_text"),
-            F.col(name_field).alias("text"),
+            (F.col("dguid") if name == PROVINCE else F.lit("")).alias("key_text"),
+            F.col(_NAME_FIELDS[name]).alias("text"),
         )
-        for name, (key_field, name_field) in _FIELDS.items()
-        if name in dimensions
+        for name in dimensions
     )
-    line = F.col("line_no") if "line_no" in complete.columns else F.lit(0)
-    is_province, is_industry = dimension == PROVINCE, dimension == INDUSTRY
-    key = F.when(is_province, province_key(F.col("key_text")).cast("string")).when(is_industry, industry_code(text))
-    label = F.when(is_industry, industry_label(text))
-    names = (
-        complete.select(*file, line.alias("line"), F.inline(F.array(*mentions)))
-        .groupBy(*file, "dimension", "key_text", "text")
-        .agg(F.count("*").alias("n_rows"), F.min("line").alias("first_line"))
-        .transform(with_computed, id=key.otherwise(text), name=label.otherwise(text))
-        .where(F.col("id").isNotNull())
+    key = (
+        F.when(dimension == PROVINCE, province_key(F.col("key_text")).cast("string"))
+        .when(dimension == INDUSTRY, industry_code(text))
+        .otherwise(text)
     )
-    if PROVINCE in dimensions:
+    return (
+        complete.select("*", F.inline(F.array(*texts)))
+        .groupBy(*by, "dimension", "key_text", "text")
+        .agg(F.count("*").alias("n_rows"), *measures)
+        .transform(with_computed, member_id=key)
+        .where(F.col("member_id").isNotNull())
+    )
+
+
+def mentioned_name() -> Column:
+    """The name that the text of one of the :func:`mentions` gives its member."""
+    return F.when(F.col("dimension") == INDUSTRY, industry_label(F.col("text"))).otherwise(F.col("text"))
+
+
+def member_offers(
+    complete: DataFrame,
+    stored: Mapping[str, DataFrame],
+    places: DataFrame | None = None,
+    file: Sequence[str] = ("file_name",),
+) -> DataFrame:
+    """The offers of complete rows for keys that the ``stored`` dimensions lack.
+
+    ``file`` is the file's name and any columns to carry along. An offer has the smallest ``name``
+    given, its coordinates, ``last_name``, ``n_names``, ``n_rows``, ``first_line``, and a ``fault``
+    that is null if the member can be inserted as offered. Text without a key offers nothing, and
+    neither does a province that ``places`` cannot locate.
+    """
+    dimension = F.col("dimension")
+    first_line = F.min("line_no" if "line_no" in complete.columns else F.lit(0)).alias("first_line")
+    names = unseen(mentions(complete, stored, file, first_line), stored).withColumn("name", mentioned_name())
+    if PROVINCE in stored:
         located = located_places(places).withColumn("dimension", F.lit(PROVINCE))
-        names = names.join(located, ["dimension", "name"], "left").where(~is_province | all_present(_COORDINATES))
+        names = names.join(located, ["dimension", "name"], "left")
+        names = names.where((dimension != PROVINCE) | all_present(_COORDINATES))
     else:
-        names = names.withColumns(dict.fromkeys(_COORDINATES, no_text))
+        names = names.withColumns(dict.fromkeys(_COORDINATES, F.lit(None).cast("string")))
     faults = {
         "conflicting names": F.col("name") != F.col("last_name"),
-        "over-long text": any_of((dimension == name) & exceeds_limits(DIMENSIONS[name]) for name in dimensions),
+        "over-long text": any_of((dimension == name) & exceeds_limits(DIMENSIONS[name]) for name in stored),
     }
     return (
-        names.groupBy(*file, "dimension", "id")
+        names.groupBy(*file, "dimension", F.col("member_id").alias("id"))
         .agg(
             F.min("name").alias("name"),
             *(F.min_by(coordinate, "name").alias(coordinate) for coordinate in _COORDINATES),
-            F.min("first_line").alias("first_line"),
             F.max("name").alias("last_name"),
             F.count_distinct("name").alias("n_names"),
             F.sum("n_rows").alias("n_rows"),
+            F.min("first_line").alias("first_line"),
         )
         .withColumn("fault", first_match(faults))
         .withColumnRenamed("id", "member_id")

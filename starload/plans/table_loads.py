@@ -46,10 +46,10 @@ def _load_dimension(warehouse: Warehouse, dimension: str, rows: DataFrame, place
     spec = members.DIMENSIONS[dimension]
     table = warehouse.tables[spec]
     table.prepare()
-    offers = members.member_offers(complete_rows(rows), [dimension], places, FILE_ORDER).drop("n_names")
+    offers = members.member_offers(complete_rows(rows), {dimension: table.read()}, places, FILE_ORDER)
     order = [*FILE_ORDER, "first_line"]
     with Scratch(warehouse.spark) as scratch:
-        offers = scratch.pin(members.unseen(offers, {dimension: table.read()}))
+        offers = scratch.pin(offers.drop("n_names"))
         faults = {row.fault for row in offers.select("fault").distinct().collect()}
         if None in faults:
             warehouse.append_members(spec, members.first_sound_offers(offers, order), [*order, "name"])

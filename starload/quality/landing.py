@@ -17,6 +17,7 @@ from starload.operators.keys import with_match
 from starload.operators.observations import facts_of, is_observation, parse_fields, parsed_rows, typing_fault
 from starload.operators.ordering import OrderedRows, number_rows
 from starload.schema import CELL, FEED_FIELDS, INDUSTRIES, VARIANTS, Star
+from starload.scratch import pin
 
 
 def stage_counts(listing: DataFrame, landed: DataFrame) -> DataFrame:
@@ -92,16 +93,15 @@ def typed_rows(landed: DataFrame) -> DataFrame:
 
 def new_members(rows: DataFrame, places: DataFrame, star: Star) -> DataFrame:
     """The members that each file offers and the dimensions lack, with a ``fault`` if they cannot go in."""
-    offers = members.member_offers(complete_rows(rows), list(members.DIMENSIONS), places)
-    return members.unseen(offers, members.dimensions_of(star)).select(
-        "file_name", *members.MEMBER, "name", "latitude", "longitude", "n_rows", "fault"
-    )
+    offers = members.member_offers(complete_rows(rows), members.dimensions_of(star), places)
+    return offers.select("file_name", *members.MEMBER, "name", "latitude", "longitude", "n_rows", "fault")
 
 
 def primary_key_violations(rows: DataFrame, places: DataFrame, star: Star) -> DataFrame:
     """The unstored keys to which one file gives several names, so that neither could be inserted."""
-    offers = members.member_offers(complete_rows(rows), [members.PROVINCE, members.INDUSTRY], places)
-    return members.unseen(offers.where(F.col("n_names") > 1), members.dimensions_of(star)).select(
+    stored = {members.PROVINCE: star.provinces, members.INDUSTRY: star.industries}
+    offers = members.member_offers(complete_rows(rows), stored, places)
+    return offers.where(F.col("n_names") > 1).select(
         "file_name", *members.MEMBER, "n_names", F.col("name").alias("first_name"), "last_name", "n_rows"
     )
 
@@ -144,7 +144,8 @@ def redeliveries(listing: DataFrame, landed: DataFrame) -> DataFrame:
     the rest follows by subtraction. Copies are files with equal counts and 128-bit fingerprints.
     """
     files = number_rows(listing, FILE_ORDER, "position").select("file_name", "position")
-    facts = facts_of(landed.join(files, "file_name"), "position")
+    # Stored because it is read twice, and the rows should be parsed once.
+    facts = pin(facts_of(landed.join(files, "file_name"), "position"))
     digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), *CELL, "amount")) for seed in (1, 2)}
     contents = facts.groupBy("position").agg(
         F.count("*").alias("n_facts"), *(digest.alias(name) for name, digest in digests.items())

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.months import month_to_date
-from starload.functions.text import industry_code, industry_label, province_key
+from starload.functions.text import industry_code, industry_label
 from starload.operators.cleaning import complete_rows
 from starload.operators.columns import with_computed
+from starload.operators.members import INDUSTRY, MEMBER, PROVINCE, member, mentioned_name, mentions
 
 
 def _dated_rows(source: DataFrame) -> DataFrame:
@@ -18,30 +21,23 @@ def _dated_rows(source: DataFrame) -> DataFrame:
 
 def name_drift(source: DataFrame, provinces: DataFrame, industries: DataFrame) -> DataFrame:
     """The names in the source that differ from their key's stored name, and when they were in use."""
-    rows = _dated_rows(source)
-
-    def drift(dimension: str, stored: DataFrame, fields: list[str], key: Column, name: Column) -> DataFrame:
-        texts = rows.groupBy(fields).agg(
-            F.count("*").alias("n_rows"),
-            F.min("sales_month").alias("first_month"),
-            F.max("sales_month").alias("last_month"),
-        )
-        return (
-            with_computed(texts, id=key, feed_name=name)
-            .join(stored.select("id", F.col("name").alias("stored_name")), "id")
-            .where(~F.col("feed_name").eqNullSafe(F.col("stored_name")))
-            .withColumns({"dimension": F.lit(dimension), "member_id": F.col("id").cast("string")})
-            .groupBy("dimension", "member_id", "feed_name", "stored_name")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.min("first_month").alias("first_month"),
-                F.max("last_month").alias("last_month"),
-            )
+    stored = {PROVINCE: provinces, INDUSTRY: industries}
+    stored_names = (
+        table.select(member(dimension, F.col("id")).alias("key"), "name").select("key.*", "name")
+        for dimension, table in stored.items()
+    )
+    span = [F.min("sales_month").alias("first_month"), F.max("sales_month").alias("last_month")]
+    return (
+        mentions(_dated_rows(source), stored, [], *span)
+        .transform(with_computed, feed_name=mentioned_name())
+        .join(reduce(DataFrame.union, stored_names).withColumnRenamed("name", "stored_name"), MEMBER)
+        .where(~F.col("feed_name").eqNullSafe(F.col("stored_name")))
+        .groupBy(*MEMBER, "feed_name", "stored_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.min("first_month").alias("first_month"),
+            F.max("last_month").alias("last_month"),
         )
-
-    naics = F.col("naics")
-    return drift("province", provinces, ["dguid", "geo"], province_key(F.col("dguid")), F.col("geo")).unionByName(
-        drift("naics", industries, ["naics"], industry_code(naics), industry_label(naics))
     )
 
 

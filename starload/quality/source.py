@@ -14,7 +14,7 @@ from starload.operators.fuzzy import nearest_names
 from starload.operators.members import located_places, place_positions
 from starload.operators.observations import observations, overlong_texts, parsed_rows, reported_cells
 from starload.schema import CELL
-from starload.scratch import local_table
+from starload.scratch import local_table, pin
 
 
 def type_violations(source: DataFrame) -> DataFrame:
@@ -112,7 +112,8 @@ def withheld_rates(source: DataFrame) -> DataFrame:
 def unmatched_places(source: DataFrame, places: DataFrame, max_distance: int = 3) -> DataFrame:
     """The place names that the lookup cannot locate, why not, and the nearest name that it can."""
     located = located_places(places).select("name")
-    unmatched = (
+    # Stored because it is read twice, and the source should not be.
+    unmatched = pin(
         complete_rows(source)
         .groupBy(F.col("geo").alias("name"))
         .agg(F.count("*").alias("n_rows"))

@@ -12,6 +12,7 @@ from starload.operators.facts import points
 from starload.operators.hierarchy import sibling_totals
 from starload.operators.keys import ids_as, names_as
 from starload.schema import Star
+from starload.scratch import pin
 
 _YEAR = ["sales_year", "id_seasonal"]
 # What each tile breaks the year down by. The headline tile is the year as a whole.
@@ -30,7 +31,7 @@ def page_measures(star: Star) -> DataFrame:
     """
     codes = ids_as(star.industries, "id_naics")
     located = star.facts.join(ids_as(star.provinces, "id_province"), "id_province", "left_semi")
-    known = points(located).join(codes, "id_naics")
+    known = pin(points(located).join(codes, "id_naics"))
     value, year_ago, overall = F.col("value"), F.col("year_ago"), F.col("total_value")
     line = Window.partitionBy("id_seasonal", "id_province", "sector").orderBy(month_number(F.col("sales_month")))
     tile = first_match({name: F.grouping(axis) == 0 for name, axis in _TILES.items()})
