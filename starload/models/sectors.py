@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starload.functions.text import industry_code, industry_label, sector
 from starload.operators.cleaning import complete_rows
 from starload.operators.columns import with_computed
+from starload.operators.skew import lookup
 
 
 def _words(text: str) -> Column:
@@ -56,9 +57,9 @@ def suggest_sectors(labels: DataFrame, industries: DataFrame) -> DataFrame:
     )
     winner = F.min(F.when(F.col("sector").isNotNull(), F.struct((-F.col("score")).alias("lag"), "sector")))["sector"]
     commonest = examples.groupBy("sector").agg(F.count("*").alias("score")).agg(winner).first()[0]
+    # A word such as "manufacturing" is in most labels.
     return (
-        labels.withColumn("word", _words("industry"))
-        .join(word_votes(examples), "word", "left")
+        lookup(labels.withColumn("word", _words("industry")), word_votes(examples), ["word"], ["industry"], "left")
         .groupBy(*labels.columns, "sector")
         .agg(F.sum("vote").alias("score"))
         .groupBy(labels.columns)

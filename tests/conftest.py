@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(work / "catalog"),
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m",
         # No result may depend on the session's zone, so the tests do not run in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -33,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory) -> dict[str, str]:
     """Snapshot folders by name: the sample tables, small tables full of odd rows, and empty tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", 4)
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables()),

@@ -31,6 +31,7 @@ def test_plan_stays_distributed_and_in_the_jvm(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
     bounded = {"seasonal_id_mislabel_audit", "source_warehouse_reconciliation", "seasonal_shape_clusters"}
+    bounded |= {"label_sector_suggestion"}  # its votes are counted before they are broadcast
     assert ("BroadcastExchange" in plan) == (name in bounded)
     assert ("note:string" in plan) == (name == "source_column_profile")
 
