@@ -1,21 +1,10 @@
-"""DataFrame helpers that the corpus operators share: row keys, seeded draws, and joins that stand hot keys."""
+"""DataFrame helpers that the corpus operators share: carrying columns along, row keys and seeded draws."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.scratch import pin
-
-# A table of fixed-width rows is broadcast up to this many of them: a few megabytes.
-BROADCAST_ROWS = 100_000
-
-# A key outside the commonest so many has at most that fraction of the rows, and needs no splitting.
-_HOT_KEYS = 50_000
-_ROWS_PER_SALT = 200
-
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns in one struct, ``row``, where no working column can clash with them."""
@@ -45,30 +34,3 @@ def numbered_copies(rows: DataFrame, count: str, name: str) -> DataFrame:
     step, last = 4096, F.col(count) - 1
     begun = rows.where(last >= 0).withColumn(name, F.explode(F.sequence(F.lit(0), last, F.lit(step))))
     return begun.withColumn(name, F.explode(F.sequence(F.col(name), F.least(F.col(name) + (step - 1), last))))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "inner", width: int = 1
-) -> DataFrame:
-    """Join each row to its key's one row in ``table``, however many rows share a key.
-
-    The table is computed once and counted. A small one is broadcast; ``width`` says how many times wider
-    than a few numbers its rows are. Otherwise the rows of each hot key are dealt over many tasks by a hash
-    of the ``spread`` columns, and only those keys' table rows are repeated. That reads the keys of ``rows``
-    a second time, so they should come from storage.
-    """
-    table = pin(table)
-    if table.count() * width <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), how)
-
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
-    hot = F.broadcast(sizes.where(F.col("salts") > 1).orderBy(F.desc("salts"), *keys).limit(_HOT_KEYS))
-    salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(4 * shuffle_partitions(rows)))
-    dealt = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(*spread), salts))
-    repeated = table.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")

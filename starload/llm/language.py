@@ -23,8 +23,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.frames import digest, lookup, packed, uniform, unpacked
-from starload.llm.tokens import LETTERS, folded, over_texts, rows_as_lists, slices, struct_of, utf8_bytes, valid_text
+from starload.llm.frames import digest, packed, uniform, unpacked
+from starload.llm.tokens import (
+    LETTERS,
+    changes,
+    folded,
+    over_texts,
+    rows_as_lists,
+    slices,
+    struct_of,
+    utf8_bytes,
+    valid_text,
+)
+from starload.operators.skew import lookup
 from starload.scratch import pin
 
 UNDETERMINED = "und"
@@ -88,7 +99,8 @@ def fit_text_model(
 ) -> TextModel:
     """Count trigrams in about ``rows_per_language`` texts, drawn by hash, of each of the commonest labels.
 
-    Tasks do the counting. Rows without a label are ignored; with none at all, every text is undetermined.
+    Tasks do the counting. Each trigram's count is cut by one text's share of it, so a mislabelled text cannot
+    teach the model its own language. Rows without a label are ignored; with none, every text is undetermined.
     """
     rows = labelled.select(language_code(F.col(label)).alias("code"), valid_text(F.col("text")).alias("text"))
     sizes = rows.where(F.col("code") != UNDETERMINED).groupBy("code").count()
@@ -96,8 +108,9 @@ def fit_text_model(
     number = _place_in(list(sizes), F.col("code"))
     share = F.get(F.array(*(F.lit(rows_per_language / size) for size in sizes.values())).cast("array<double>"), number)
     sample = rows.where(uniform(seed, "languages", "text") < share).select(number.alias("language"), "text")
-    partial_counts = sample.mapInArrow(_count_trigrams, "language bigint, trigram bigint, count bigint")
-    found = partial_counts.groupBy("language", "trigram").agg(F.sum("count").alias("count")).toArrow()
+    partial_counts = sample.mapInArrow(_count_trigrams, "language bigint, trigram bigint, count bigint, texts bigint")
+    discounted = F.sum("count") * (1 - 1 / F.sum("texts"))
+    found = partial_counts.groupBy("language", "trigram").agg(discounted.alias("count")).toArrow()
 
     counts = np.full((len(sizes) + 1, 1 << _TRIGRAM_BITS), 1e-9)
     counts[found["language"].to_numpy(), found["trigram"].to_numpy()] = found["count"].to_numpy()
@@ -106,15 +119,19 @@ def fit_text_model(
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = {}
+    """How often, and in how many texts, a task finds each trigram in each language."""
+    size, totals = 1 << _TRIGRAM_BITS, {}
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
             for texts in slices(batch["text"].filter(pc.equal(batch["language"], language))):
-                found = np.bincount(_trigrams(texts)[0], minlength=1 << _TRIGRAM_BITS)
-                counts[language] = counts.get(language, 0) + found
-    for language, found in counts.items():
-        seen = np.flatnonzero(found)
-        yield pa.record_batch({"language": np.full(len(seen), language), "trigram": seen, "count": found[seen]})
+                trigrams, first = _trigrams(texts)
+                by_text = np.sort(np.repeat(np.arange(len(texts)) * size, np.diff(first)) + trigrams)
+                found = [np.bincount(each, minlength=size) for each in (trigrams, by_text[changes(by_text)] % size)]
+                totals[language] = totals.get(language, 0) + np.array(found)
+    for language, (count, texts) in totals.items():
+        seen = np.flatnonzero(count)
+        languages = np.full(len(seen), language)
+        yield pa.record_batch({"language": languages, "trigram": seen, "count": count[seen], "texts": texts[seen]})
 
 
 def language_code(tag: Column) -> Column:

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.frames import digest, lookup, numbered_copies, packed, uniform, unpacked
+from starload.llm.frames import digest, numbered_copies, packed, uniform, unpacked
 from starload.llm.tokens import changes
+from starload.operators.skew import lookup
 from starload.scratch import local_table, pin
 
 

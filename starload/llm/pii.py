@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starload.llm import semi_crf
 from starload.llm.frames import uniform
 from starload.llm.pii_examples import KINDS, made_up_examples
-from starload.llm.pii_features import TRIGGER, Tokens, luhn_sum
+from starload.llm.pii_features import TRIGGER_HINT, Tokens, luhn_sum
 from starload.llm.semi_crf import Batch, Segments, SemiCrf
 from starload.llm.spans import span_lists, texts_matching
 from starload.llm.tokens import over_texts, valid_text
@@ -71,7 +71,7 @@ def personal_spans(text: Column, model: SemiCrf | None = None) -> Column:
 
     def scan(texts: pa.Array) -> pa.Array:
         found = [[]] * len(texts)
-        triggered = dict(texts_matching(texts, TRIGGER))
+        triggered = dict(texts_matching(texts, TRIGGER_HINT))
         for (place, text), labelled in zip(triggered.items(), label_texts(model, list(triggered.values()))):
             spans, taken = [], bytearray(len(text))
             for kind, start, end in _rule_spans(text):
@@ -99,7 +99,7 @@ def label_texts(model: SemiCrf, texts: Sequence[str]) -> list[list[tuple[str, in
 
 
 @cache
-def starter_model(n_examples: int = 12_000) -> SemiCrf:
+def starter_model(n_examples: int = 5_000) -> SemiCrf:
     """A model trained on made-up sentences. It takes a few seconds, once in a process, and is always the same."""
     return _fit(made_up_examples(n_examples))
 

@@ -24,10 +24,21 @@ _NAME_CUES = (
     "|Mme|Mlle|Madame|Monsieur|m'appelle|Herr|Frau|Name ist|Sr|Sra|Señor|Señora|[Mm]e llamo"
 )
 _MARKS = r"[0-9@]|[\[(]at[\])]"
-_NAME = rf"(?:{_NAME_CUES})[.:,]? [A-ZÀ-ÖØ-Þ]"
-
-# A match ends in the triggering token. Both Python and RE2 can read this.
-TRIGGER = rf"{_MARKS}|\b{_NAME}"
+_CUE, _CAPITAL = rf"(?:{_NAME_CUES})[.:,]? ", "[A-ZÀ-ÖØ-Þ]"
+
+# The first tells RE2 which texts may have a trigger. A match of the second ends where its trigger stands.
+TRIGGER_HINT = rf"{_MARKS}|{_CUE}{_CAPITAL}"
+_TRIGGER = re.compile(rf"(?={_MARKS})|\b{_CUE}(?={_CAPITAL})")
+
+# Words that stand for their class in a segment's shape.
+_WORD_CLASSES = {
+    "at": "at",
+    "dot": "dot",
+    "title": "Mr Mrs Ms Miss Dr Prof Mme Mlle Madame Monsieur Herr Frau Sr Sra Señor Señora",
+    "street": "Street St Avenue Ave Road Rd Lane Drive Boulevard rue Rue Straße Strasse Calle Avenida",
+    "month": "January February March April May June July August September October November December",
+}
+_CLASS_OF_WORD = {word: name for name, words in _WORD_CLASSES.items() for word in words.split()}
 
 _TOKEN = re.compile(r"[^\W_]+|\n|\S")
 _REACH_CHARS = 120
@@ -50,7 +61,7 @@ class Tokens:
         known = {"\n": 0}
         rows, triggers, origin = [(0, 0, 0, 0)] * 2, [], []
         for number, text in enumerate(texts):
-            ends = [match.end() for match in re.finditer(TRIGGER, text)]
+            ends = [match.end() + 1 for match in _TRIGGER.finditer(text)]
             for start, end in _stretches(ends):
                 matches = _TOKEN.finditer(text, start, end)
                 rows += [(number, *match.span(), known.setdefault(match[0], len(known))) for match in matches]
@@ -96,8 +107,8 @@ def _traits(token: str) -> tuple:
     if digits:
         outline, shape = "0", f"0{min(len(token), 20)}"
     elif token.isalpha():
-        outline = "Aa" if token.istitle() else "A" if token.isupper() else "a"
-        shape = token if token in ("at", "dot") else outline
+        case = ("AA" if len(token) > 1 else "A") if token.isupper() else "Aa" if token[0].isupper() else "a"
+        outline = shape = _CLASS_OF_WORD.get(token, case)
     elif token.isalnum():
         outline = "A0" if token.isupper() else "a0"
         shape = f"{outline}{min(len(token) // 5, 7)}{token[:2].isalpha() and token[2:4].isdigit()}"
@@ -108,7 +119,8 @@ def _traits(token: str) -> tuple:
     names = (zlib.crc32(name.encode()) for name in (token.lower() if token.isalpha() else shape, shape, outline))
     checks = (luhn_sum(digits[-20:]) % 10, luhn_sum(digits[-20:] + "0") % 10) if digits else (0, 0)
     large = len(digits) > 3 or int(digits or 0) > 255
-    return *names, len(digits), *checks, large, token.isalpha(), token.isalnum() or token in "+(", token.isalnum(), token == "\n"
+    opens, closes = token.isalnum() or token in "+(", token.isalnum()
+    return *names, len(digits), *checks, large, token.isalpha(), opens, closes, token == "\n"
 
 
 def _segments(traits: np.ndarray, glued: np.ndarray, is_trigger: np.ndarray) -> Iterator[tuple]:
@@ -124,7 +136,7 @@ def _segments(traits: np.ndarray, glued: np.ndarray, is_trigger: np.ndarray) ->
     # Whether a token's last digit is doubled depends on how many digits follow it in the segment.
     luhn = [running(np.where(digits[1:] % 2 == odd, traits["luhn_last"], traits["luhn_shifted"])) for odd in (0, 1)]
     nearby = np.concatenate([[0, 0, 0], word[traits["is_word"] | traits["is_break"] > 0]]).astype(np.uint64)
-    marks = {mark: running(shape == zlib.crc32(mark.encode())) for mark in (".", ":", "@", "at", "dot")}
+    marks = {mark: running(shape == zlib.crc32(mark.encode())) for mark in (".", ":", "@", *_WORD_CLASSES)}
 
     for length in range(1, MAX_TOKENS + 1):
         start = np.arange(2, len(traits) - length - 1)
@@ -150,16 +162,16 @@ def _segments(traits: np.ndarray, glued: np.ndarray, is_trigger: np.ndarray) ->
             (3, n_digits, n_words > 0, passes_luhn),
             (4, whole_outline, inside(large) > 0),
             (5, np.full(len(start), length), n_spaces),
-            (6, n_words, n_spaces, *(np.minimum(inside(sums), 3) for sums in marks.values())),
+            (6, n_words > 0, np.minimum(n_spaces, 5), *(inside(sums) > 0 for sums in marks.values())),
             (7, shape[start], glued[start], outline[start - 1] * glued[start]),
             (8, shape[last], glued[end], outline[end] * glued[end]),
             (9, glued[start], glued[start - 1], outline[start - 1], traits["closes"][start - 2]),
             (10, glued[end], glued[end + 1], outline[end], traits["closes"][end + 1]),
             (11, word[start]),
             (12, word[last]),
-            (13, word[np.minimum(start + 1, last)]),
+            (13, outline[start], is_trigger[start], outline[last], outline[end]),
             (14, word[end]),
-            (15, nearby[earlier + 2]),
+            (15, nearby[earlier + 2], is_trigger[start]),
             # The three words before the segment share one template, so a cue counts at any of those distances.
             *((16, nearby[earlier + back]) for back in range(3)),
         ]

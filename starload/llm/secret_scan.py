@@ -59,7 +59,8 @@ class AllowList:
         r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # a UUID
         r"[0-9/_+-]+",  # numbers and dates
         r"[A-Z/_-]+",  # words in capitals
-        r"([A-Z]?[a-z]{2,}(?![a-z])|[/_-]|(?<![A-Za-z0-9])([0-9]{1,4}|[A-Za-z])(?![A-Za-z0-9]))+",  # names and paths
+        # names and paths, made of words and short numbers
+        r"([A-Z]?[a-z]{2,}(?![a-z])|[/_-]|(?<![A-Za-z0-9])([A-Za-z]?[0-9]{1,4}|[A-Za-z])(?![A-Za-z0-9]))+",
     )
     part: tuple[str, ...] = (r"(?i)example|sample|dummy|placeholder|changeme|abcdefgh|01234567|12345678",)
     before: tuple[str, ...] = (

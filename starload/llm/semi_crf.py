@@ -82,7 +82,6 @@ class SemiCrf:
         scores, length = self.scores(batch.segments), end.max()
         entering, ended, total = _sweep(start, end, sequence, scores, self.touching)
         leaving, begun, _ = _sweep(length - end, length - start, sequence, scores, self.touching.T, length)
-        total = total[:, None]
         chances = np.exp(entering[start, sequence] + scores + leaving[length - end, sequence] - total[sequence])
         pairs = np.exp((ended - total)[..., :, None] + self.touching + begun[::-1][..., None, :])
         return chances, pairs.sum(axis=(0, 1))
@@ -96,18 +95,19 @@ def _sweep(start, end, sequence, scores, touching, length=None) -> tuple[np.ndar
     """
     length = end.max() if length is None else length
     ended = np.full((length + 1, sequence.max() + 1, len(touching)), -np.inf)
-    entering, outside = np.empty_like(ended), np.zeros(sequence.max() + 1)
+    entering, outside = np.empty_like(ended), np.zeros((sequence.max() + 1, 1))
     for position in range(length + 1):
-        after_segment = np.logaddexp.reduce(ended[position][:, :, None] + touching, axis=1)
-        entering[position] = np.logaddexp(outside[:, None], after_segment)
+        scale = np.maximum(outside, ended[position].max(axis=1, keepdims=True))
+        after_outside, after_segment = np.exp(outside - scale), np.exp(ended[position] - scale)
+        entering[position] = scale + np.log(after_outside + after_segment @ np.exp(touching))
+        outside = scale + np.log(after_outside + after_segment.sum(axis=1, keepdims=True))
         here = np.flatnonzero(start == position)
         targets = end[here], sequence[here]
         ended[targets] = np.logaddexp(ended[targets], entering[position, sequence[here]] + scores[here])
-        outside = np.logaddexp(outside, np.logaddexp.reduce(ended[position], axis=1))
     return entering, ended, outside
 
 
-def fit(batches: Sequence[Batch], n_types: int, epochs: int = 2, rate: float = 0.5) -> SemiCrf:
+def fit(batches: Sequence[Batch], n_types: int, epochs: int = 2, rate: float = 0.6) -> SemiCrf:
     """Maximise the conditional likelihood of the true labellings with AdaGrad, starting from zero weights."""
     model = SemiCrf(np.zeros((1 << FEATURE_BITS, n_types), np.float32), np.zeros((n_types, n_types)))
     weight_squares, touching_squares = np.full(model.weights.shape, 0.1), np.full(model.touching.shape, 0.1)
@@ -121,10 +121,10 @@ def fit(batches: Sequence[Batch], n_types: int, epochs: int = 2, rate: float = 0
                 touching_excess[before, batch.truth[one]] -= 1
 
         # Most candidates are soon right beyond doubt, and add nothing to the gradient.
-        wrong = np.abs(excess).max(axis=1) > 1e-5
+        wrong = np.abs(excess).max(axis=1) > 1e-3
         features, which = np.unique(batch.segments.features[wrong], return_inverse=True)
-        gradient = np.zeros((len(features), n_types))
-        np.add.at(gradient, which, excess[wrong][:, None, :])
+        by_use = np.repeat(excess[wrong].T, which.shape[1], axis=1)
+        gradient = np.column_stack([np.bincount(which.ravel(), uses, len(features)) for uses in by_use])
         weight_squares[features] += gradient**2
         model.weights[features] -= rate * gradient / np.sqrt(weight_squares[features])
         touching_squares += touching_excess**2

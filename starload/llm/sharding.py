@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
-from starload.llm.frames import digest, numbered_copies, packed, shuffle_partitions, uniform, unpacked
+from starload.llm.frames import digest, numbered_copies, packed, uniform, unpacked
+from starload.operators.skew import shuffle_partitions
 from starload.scratch import Scratch, pin
 
 # So many copies of one row are put out by one task.
