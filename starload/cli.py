@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +16,22 @@ from starload.plans import corrections, table_loads
 from starload.plans import queries as plan_queries
 from starload.plans.adopt import adopt_database
 from starload.plans.chain import refresh_dashboard
-from starload.plans.extract import export_months, extract_months
+from starload.plans.extract import NOT_STARTED, export_months, extract_months, rewind_cursor
 from starload.plans.initial_load import load_history
 from starload.plans.load import LoadReport, open_loader
-from starload.plans.publish import publication_report, publish
+from starload.plans.publish import publication_report, publish_warehouse
 from starload.quality import queries as quality_queries
 from starload.reports import queries as report_queries
+from starload.schema import SKIPPED
 from starload.session import build_session
 from starload.sources.csv_files import read_feed, read_header, read_lookup
 from starload.sources.database import Database
-from starload.sources.landing import LandingFolder
+from starload.sources.landing import FEED_HEADER, LandingFolder
 from starload.sources.warehouse import Warehouse
 from starload.streaming import queries as stream_queries
-from starload.streaming.landing import FEED_HEADER, stream_into_warehouse
+from starload.streaming.landing import stream_into_warehouse
 
-# The exit status of a run that went through but had to reject files.
+# The exit status of a run that went through but had to reject or pass over files.
 FILES_REJECTED = 3
 
 _ARGUMENTS = {
@@ -39,19 +40,21 @@ _ARGUMENTS = {
     "files": {"help": "a folder of deliveries, which are only read"},
     "lookup": {"help": "a CSV file with the columns name, latitude and longitude"},
     "warehouse": {"help": "the warehouse folder"},
+    "target": {"help": "the warehouse folder, or the JDBC address of a database that holds the star"},
     "url": {"help": "the database's JDBC address"},
     "name": {"help": "a query, as listed by the 'queries' command"},
     "folder": {"help": "a snapshot folder; for reports, a warehouse folder will do"},
     "--start": {"required": True, "metavar": "YYYY-MM", "help": "the first month, until one has been exported"},
     "--catch-up": {"action": "store_true", "help": "export all new months, not just the next"},
     "--skip-gaps": {"action": "store_true", "help": "go on past a month that the source lacks"},
-    "--splittable": {"action": "store_true", "help": "no field holds a line break, so read files in pieces"},
+    "--to": {"default": NOT_STARTED, "metavar": "YYYY-MM", "help": "the last month to count as exported; else none"},
     "--max-files": {"type": int, "metavar": "N", "help": "take only the N oldest deliveries"},
     "--by-name": {"action": "store_true", "help": "order by name, not age; use it for months exported together"},
     "--checkpoint": {"required": True, "metavar": "FOLDER", "help": "where the stream keeps its progress"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '10 seconds'; else stop when drained"},
     "--like": {"metavar": "CSV", "help": "a file with the usual header of the deliveries"},
     "--properties": {"metavar": "FILE", "help": "key=value lines for the connection, such as user and password"},
+    "--verify": {"action": "store_true", "help": "read all tables back, and count what arrived and what did not"},
     "--output": {"metavar": "FOLDER", "help": "write the result there as Parquet instead of showing its head"},
 }
 
@@ -71,10 +74,15 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the source's next month into the landing folder."""
     max_months = None if args.catch_up else 1
-    months = extract_months(spark, _source(spark, args), args.start, args.landing, max_months, args.skip_gaps)
+    months = extract_months(spark, args.source, args.start, args.landing, max_months, args.skip_gaps)
     print("exported:", ", ".join(months) or "nothing")
 
 
+def _rewind(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set the extract's cursor back, so that corrected months are exported again."""
+    rewind_cursor(spark, args.landing, args.to)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export all months of the source into the landing folder."""
     export_months(_source(spark, args), args.landing)
@@ -82,14 +90,15 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the pending deliveries into the warehouse."""
-    loader = open_loader(spark, args.landing, args.lookup, args.warehouse, by_name=args.by_name)
-    return _tell(loader.run(args.max_files))
+    loader = open_loader(spark, args.landing, args.lookup, _target(spark, args), by_name=args.by_name)
+    report = loader.run(args.max_files)
+    return _tell(report) or (FILES_REJECTED if report.skipped else 0)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load deliveries as they arrive."""
     header = read_header(FileSystem(spark, args.like), args.like) if args.like else FEED_HEADER
-    loader = open_loader(spark, args.landing, args.lookup, args.warehouse)
+    loader = open_loader(spark, args.landing, args.lookup, _target(spark, args))
     stream_into_warehouse(loader, args.checkpoint, header, args.every).awaitTermination()
 
 
@@ -100,42 +109,56 @@ def _initial_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Extract all new months, load them, and report sales per month and province."""
-    result = refresh_dashboard(spark, _source(spark, args), args.start, args.landing, args.lookup, args.warehouse)
+    result = refresh_dashboard(spark, args.source, args.start, args.landing, args.lookup, _target(spark, args))
     _deliver(result.sales, args.output)
     return _tell(result.load)
 
 
-def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load what is sound in files that were rejected as a whole, and hold back the rest."""
-    rows = LandingFolder(spark, args.files).rows()
-    table_loads.salvage(Warehouse(spark, args.warehouse), rows, args.lookup)
+    rows, unreadable = LandingFolder(spark, args.files).rows()
+    table_loads.salvage(_warehouse(spark, args), rows, args.lookup)
+    return _tell_unloaded("passed over", unreadable)
+
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the held-back facts whose keys the dimensions have gained."""
+    print("released:", table_loads.release_held_back(_warehouse(spark, args)))
 
-def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace loaded months by their newest redelivery."""
-    corrections.restate_months(Warehouse(spark, args.warehouse), LandingFolder(spark, args.files).rows())
+    rows, unreadable = LandingFolder(spark, args.files).rows()
+    corrections.restate_months(_warehouse(spark, args), rows)
+    return _tell_unloaded("passed over", unreadable)
 
 
 def _add_late(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add source figures that were published after their month was loaded."""
-    corrections.backfill_late_rows(Warehouse(spark, args.warehouse), _source(spark, args))
+    corrections.backfill_late_rows(_warehouse(spark, args), _source(spark, args))
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove facts that were loaded twice."""
-    _deliver(corrections.repair_duplicates(Warehouse(spark, args.warehouse).facts).where("repaired"), args.output)
+    _deliver(corrections.repair_duplicates(_warehouse(spark, args).facts).where("repaired"), args.output)
+
+
+def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the months whose facts carry the wrong variant id, judging by the source."""
+    _deliver(corrections.repair_variant_ids(_warehouse(spark, args), _source(spark, args)), args.output)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a relational database up to date with the warehouse."""
-    tables, database = Warehouse(spark, args.warehouse).read_tables(), _database(spark, args)
-    publish(tables, database)
-    publication_report(tables, database).show()
+    warehouse, database = Warehouse(spark, args.warehouse), _database(spark, args.url, args)
+    print("published months:", ", ".join(publish_warehouse(warehouse, database)) or "none")
+    if args.verify:
+        publication_report(warehouse.read_tables(), database).show()
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from the tables of a relational database."""
-    adopt_database(_database(spark, args), Warehouse(spark, args.warehouse))
+    adopt_database(_database(spark, args.url, args), Warehouse(spark, args.warehouse))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,29 +167,40 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
-    "extract": (_extract, "source landing --start --catch-up --skip-gaps --splittable"),
-    "backfill": (_backfill, "source landing --splittable"),
-    "load": (_load, "landing lookup warehouse --max-files --by-name"),
-    "watch": (_watch, "landing lookup warehouse --checkpoint --every --like"),
-    "initial-load": (_initial_load, "source lookup warehouse --splittable"),
-    "refresh": (_refresh, "source landing lookup warehouse --start --splittable --output"),
+    "extract": (_extract, "source landing --start --catch-up --skip-gaps"),
+    "rewind": (_rewind, "landing --to"),
+    "backfill": (_backfill, "source landing"),
+    "load": (_load, "landing lookup target --max-files --by-name --properties"),
+    "watch": (_watch, "landing lookup target --checkpoint --every --like --properties"),
+    "initial-load": (_initial_load, "source lookup warehouse"),
+    "refresh": (_refresh, "source landing lookup target --start --output --properties"),
     "salvage": (_salvage, "files lookup warehouse"),
+    "release": (_release, "warehouse"),
     "restate": (_restate, "files warehouse"),
-    "add-late": (_add_late, "source warehouse --splittable"),
+    "add-late": (_add_late, "source warehouse"),
     "repair": (_repair, "warehouse --output"),
-    "publish": (_publish, "warehouse url --properties"),
+    "relabel": (_relabel, "source warehouse --output"),
+    "publish": (_publish, "warehouse url --properties --verify"),
     "adopt": (_adopt, "url warehouse --properties"),
     "query": (_query, "name folder --output"),
 }
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_feed(spark, args.source, multiline=not args.splittable)
+    return read_feed(spark, args.source)
 
 
-def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse).existing()
+
+
+def _target(spark: SparkSession, args: argparse.Namespace) -> str | Database:
+    return _database(spark, args.target, args) if args.target.startswith("jdbc:") else args.target
+
+
+def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Database:
     lines = Path(args.properties).read_text(encoding="utf-8").splitlines() if args.properties else []
-    return Database(spark, args.url, dict(line.split("=", 1) for line in lines if "=" in line))
+    return Database(spark, url, dict(line.split("=", 1) for line in lines if "=" in line))
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -177,10 +211,20 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _tell(report: LoadReport) -> int:
+    for file in report.files:
+        if file.outcome != SKIPPED:
+            counts = ", ".join(f"{name} {count}" for name, count in file._asdict().items() if isinstance(count, int))
+            print(f"{file.file_name}: {file.outcome}, {counts}")
     print("loaded:", ", ".join(report.loaded) or "nothing")
-    for name, reason in report.rejected.items():
-        print(f"rejected: {name} ({reason})")
-    return FILES_REJECTED if report.rejected else 0
+    status = _tell_unloaded("rejected", report.rejected)
+    _tell_unloaded("skipped", report.skipped)
+    return status
+
+
+def _tell_unloaded(outcome: str, reasons: Mapping[str, str]) -> int:
+    for name, reason in reasons.items():
+        print(f"{outcome}: {name} ({reason})")
+    return FILES_REJECTED if reasons else 0
 
 
 def _parser() -> argparse.ArgumentParser:

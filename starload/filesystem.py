@@ -18,7 +18,6 @@ class Entry:
 
     name: str
     path: str
-    modified_ms: int
 
 
 def is_hidden(name: str) -> bool:
@@ -30,6 +29,7 @@ class FileSystem:
     """The Hadoop file system that holds ``root``, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -40,28 +40,21 @@ class FileSystem:
         """The number of names between the top of the file system and the end of ``path``."""
         return self._fs.makeQualified(self._path(path)).depth()
 
-    def entries(self, path: str) -> list[Entry]:
-        """The items of a folder by name. A file lists itself, and an absent path nothing."""
+    def names(self, path: str) -> list[str]:
+        """The names in a folder, sorted. A file lists itself, and an absent path nothing."""
         if not self.exists(path):
             return []
-        found = []
-        for status in self._fs.listStatus(self._path(path)):
-            item = status.getPath().toString()
-            found.append(Entry(item.rpartition("/")[2], item, status.getModificationTime()))
-        return sorted(found, key=lambda entry: entry.name)
-
-    def first_file(self, path: str) -> str | None:
-        """The path itself if it is a file with content, else such a file below it that Spark would read."""
-        for status in self._fs.listStatus(self._path(path)):
-            found = status.getPath().toString()
-            if is_hidden(found.rpartition("/")[2]):
-                continue
-            if status.isDirectory():
-                if below := self.first_file(found):
-                    return below
-            elif status.getLen():
-                return found
-        return None
+        # Joined in the JVM, because asking for each name in turn costs milliseconds a file.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(path)))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(item.rpartition("/")[2] for item in joined.split("\0") if item)
+
+    def entries(self, path: str) -> list[Entry]:
+        """The items of a folder by name."""
+        return [Entry(name, f"{path}/{name}") for name in self.names(path)]
+
+    def modified_ms(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
     def open(self, path: str) -> io.BufferedReader:
         """The file as bytes, for reading its first lines; whole files are for Spark's tasks to read."""
@@ -76,7 +69,10 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never onto something that exists."""
-        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+        # The local file system's check sums trip over a colon in a name, so such a file is moved beneath them.
+        plainly = ":" in source.rpartition("/")[2] and self._fs.getScheme() == "file"
+        files = self._fs.getRawFileSystem() if plainly else self._fs
+        if self.exists(target) or not files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
 
@@ -88,6 +84,10 @@ class OwnFolder(FileSystem):
         self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self.make_folder(self.path)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when this application ends."""
+        self._fs.deleteOnExit(self._path(self.path))
+
     def remove(self) -> None:
         """Remove the folder. Marker files go first, so that none is left to vouch for half-removed data."""
         for status in self._fs.listStatus(self._path(self.path)):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,11 +10,11 @@ from pyspark.sql import functions as F
 from starload.functions.measures import sum_of
 from starload.operators.columns import with_computed
 from starload.operators.facts import points, variant_facts
+from starload.operators.skew import shuffle_partitions
 from starload.schema import UNADJUSTED
 from starload.scratch import checkpoint
 
 _SERIES = ["id_province", "id_naics"]
-_SHAPES_PER_TASK = 200_000
 _SEED = 1
 
 
@@ -42,12 +40,16 @@ def seasonal_shapes(facts: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
-def cluster_shapes(shapes: DataFrame, max_clusters: int = 4) -> DataFrame:
-    """Give each shape a k-means ``cluster_id`` and its ``distance`` from that cluster's mean shape."""
+def cluster_shapes(shapes: DataFrame, max_clusters: int = 4, partitions: int | None = None) -> DataFrame:
+    """Give each shape a k-means ``cluster_id`` and its ``distance`` from that cluster's mean shape.
+
+    The fit runs in so many ``partitions``, by default as many as a shuffle has. With the same number,
+    the same shapes give the same clusters.
+    """
     shapes = checkpoint(shapes).withColumn("features", array_to_vector("shape"))
-    if n_shapes := shapes.count():
-        # The start is drawn partition by partition, so the layout must depend on the data alone.
-        laid_out = shapes.repartition(math.ceil(n_shapes / _SHAPES_PER_TASK), *_SERIES).sortWithinPartitions(_SERIES)
+    if not shapes.isEmpty():
+        # The start is drawn partition by partition, so the layout must not depend on how the rows arrived.
+        laid_out = shapes.repartition(partitions or shuffle_partitions(shapes), *_SERIES).sortWithinPartitions(_SERIES)
         model = KMeans(k=max_clusters, seed=_SEED, predictionCol="cluster_id").fit(laid_out)
         assigned = model.transform(shapes)
     else:

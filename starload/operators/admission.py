@@ -13,22 +13,29 @@ Settling the claims gives the same verdicts and members as loading the files in
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.members import MEMBER, PROVINCE, dimensions_of, member_offers, unseen
 from starload.operators.observations import typing_fault
 from starload.schema import Star
 
+# Of several grounds for rejecting a file, the first in this list is reported.
+GROUNDS = UNREADABLE, BAD_TYPE, KEY_CONFLICT, TOO_LONG, UNKNOWN_PROVINCE = (
+    "unreadable", "bad_type", "key_conflict", "too_long", "unknown_province",
+)
+_GROUND_OF_FAULT = {"conflicting names": KEY_CONFLICT, "over-long text": TOO_LONG, "unknown key": UNKNOWN_PROVINCE}
 
-class Verdict(NamedTuple):
-    """The files to reject, with a reason, and the dimensions to which the other files add members."""
 
-    rejected: dict[str, str]
-    growing: set[str]
+class Rejection(NamedTuple):
+    """One of the ``GROUNDS``, and the particulars."""
+
+    outcome: str
+    reason: str
 
 
 def file_claims(parsed: DataFrame, places: DataFrame, star: Star) -> DataFrame:
@@ -55,31 +62,38 @@ def file_claims(parsed: DataFrame, places: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def settle(claims: DataFrame) -> Verdict:
-    """Judge the files of a batch by their claims, which carry the file's ``position`` in it.
+def settle(claims: DataFrame, known: Mapping[str, Rejection]) -> dict[str, Rejection]:
+    """All rejections of a batch, from those ``known`` already and the claims, which carry their file's ``position``.
 
-    Every file is first taken as accepted. Rejecting one withdraws the members that it supplied, so
-    the claims are looked at again only while some remaining file leans on a rejected one. The size
-    of the batch bounds both the claims on one key and what is collected.
+    One pass reduces the faulty claims to what each file leans on: a set of earlier files, any of which would
+    supply the key. Keys with the same set fall together. A file's fate then follows from those before it.
     """
     sound = F.col("fault").isNull()
-    first = F.min(F.when(sound, F.struct("position", "file_name"))).over(Window.partitionBy(MEMBER))
-    supplier = F.when(~sound & (first["position"] <= F.col("position")), first["file_name"])
-    reason = F.concat_ws(": ", F.concat_ws(" ", *MEMBER), "fault")
-    findings = [
-        F.min(F.when(~sound & F.col("supplier").isNull(), reason)).alias("reason"),
-        F.collect_set("supplier").alias("suppliers"),
-        F.collect_set(F.when(sound, F.col("dimension"))).alias("supplies"),
-    ]
-
-    rejected: dict[str, str] = {}
-    while True:
-        standing = without_files(claims, rejected).withColumn("supplier", supplier)
-        files = standing.groupBy("file_name").agg(*findings).collect()
-        rejected.update({file.file_name: file.reason for file in files if file.reason})
-        accepted = [file for file in files if not file.reason]
-        if all(rejected.keys().isdisjoint(file.suppliers) for file in accepted):
-            return Verdict(rejected, {dimension for file in accepted for dimension in file.supplies})
+    by_key = claims.groupBy(MEMBER).agg(
+        F.sort_array(F.collect_set(F.when(sound, F.struct("position", "file_name")))).alias("offers"),
+        F.collect_set(F.when(~sound, F.struct("position", "file_name", "fault"))).alias("demands"),
+    )
+    in_time = F.filter("offers", lambda offer: offer["position"] <= F.col("position"))["file_name"]
+    needs = (
+        by_key.select(*MEMBER, "offers", F.inline("demands"))
+        .withColumn("suppliers", in_time)
+        .where(~F.array_contains("suppliers", F.col("file_name")))
+        .groupBy("position", "file_name", "fault", "suppliers")
+        .agg(F.min(F.concat_ws(" ", *MEMBER)))
+    )
+    rejected = dict(known)
+    for _, name, fault, suppliers, member in sorted(needs.collect()):
+        if all(supplier in rejected for supplier in suppliers):
+            found = Rejection(_GROUND_OF_FAULT.get(fault, BAD_TYPE), f"{member}: {fault}")
+            rejected[name] = min(rejected.get(name, found), found, key=lambda one: (GROUNDS.index(one.outcome), one))
+    return rejected
+
+
+def supplied_members(accepted_claims: DataFrame) -> Counter:
+    """By file and dimension, the number of members that the file is the first to supply."""
+    sound = accepted_claims.where(F.col("fault").isNull())
+    first = sound.groupBy(MEMBER).agg(F.min_by("file_name", "position").alias("file_name"))
+    return Counter({row[:2]: row[2] for row in first.groupBy("file_name", "dimension").count().collect()})
 
 
 def without_files(rows: DataFrame, names: Collection[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starload.plans.extract import extract_months
 from starload.plans.load import LoadReport, open_loader
 from starload.reports.totals import monthly_province_sales
+from starload.sources.database import Database
 
 
 class ChainResult(NamedTuple):
@@ -25,11 +26,13 @@ def refresh_dashboard(
     start_month: str,
     landing: str,
     lookup: str | DataFrame,
-    warehouse: str,
+    warehouse: str | Database,
 ) -> ChainResult:
     """Extract all new months, load them, and total unadjusted sales per month and province.
 
-    The extract's cursor alone decides which months are new; the load log is not consulted.
+    The extract's cursor decides which months are new, whatever other jobs have logged. After
+    :func:`~starload.plans.extract.rewind_cursor`, months that were rejected are judged afresh, and those
+    that were loaded are skipped.
     """
     months = extract_months(spark, source, start_month, landing, max_months=None)
     loader = open_loader(spark, landing, lookup, warehouse, by_name=True, ignore_log=True)

@@ -1,4 +1,4 @@
-"""Putting loaded months right: restating them, adding late figures, and removing double loads.
+"""Putting loaded months right: restating them, adding late figures, and undoing faults of earlier loads.
 
 Each job reads and writes only the partitions of the months that it changes.
 """
@@ -14,10 +14,13 @@ from starload.functions.text import is_finite
 from starload.operators.facts import resolve_keys, usable_facts
 from starload.operators.files import FILE_ORDER, logged_periods
 from starload.operators.keys import in_months
+from starload.operators.members import variant_ids
 from starload.operators.observations import observations
+from starload.operators.skew import lookup
 from starload.plans.table_loads import hold_back
+from starload.quality.audits import mislabelled_variants
 from starload.schema import CELL, FACTS, SERIES
-from starload.scratch import Scratch, checkpoint
+from starload.scratch import Scratch, checkpoint, pin
 from starload.session import run_together
 from starload.sources.tables import MonthlyTable
 from starload.sources.warehouse import Warehouse
@@ -73,6 +76,27 @@ def backfill_late_rows(warehouse: Warehouse, source: DataFrame) -> None:
         run_together(warehouse.spark, lambda: table.append_whole(late), lambda: hold_back(warehouse, resolved))
 
 
+def repair_variant_ids(warehouse: Warehouse, source: DataFrame) -> DataFrame:
+    """Give each month's facts of one variant id the id of the variant whose published figures they match best.
+
+    Returns the groups that were relabelled: ``sales_month``, ``old_id``, ``new_id`` and ``n_rows``. All are
+    judged on the table as it was, so two ids can swap. A rerun after a stop first finishes the saved change,
+    and then finds nothing to swap back.
+    """
+    table, variants = warehouse.facts, warehouse.variants.read()
+    table.prepare()
+    group = ["sales_month", "id_seasonal"]
+    wrong = mislabelled_variants(source, table.read(), variants).where("mislabelled")
+    changes = pin(wrong.join(variant_ids(variants).toDF("best_variant", "new_id"), "best_variant").select(*group, "new_id"))
+    months = table.months_of(changes.withColumnRenamed("sales_month", "date_sales"))
+    rows = table.read_months(months).withColumn("sales_month", F.trunc("date_sales", "month"))
+    report = pin(rows.groupBy(group).count().join(changes, group).select(*group, "new_id", "count"))
+    if months:
+        relabelled = lookup(rows, changes, group, ["id_province", "id_naics", "value"], "left")
+        table.rewrite_months(relabelled.withColumn("id_seasonal", F.coalesce("new_id", "id_seasonal")))
+    return report.toDF("sales_month", "old_id", "new_id", "n_rows")
+
+
 def repair_duplicates(table: MonthlyTable) -> DataFrame:
     """Keep one of each set of equal facts; return counts and totals per month, before and after."""
     table.prepare()

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.filesystem import FileSystem, literal_path
@@ -17,29 +17,34 @@ from starload.functions.measures import total
 from starload.functions.months import MONTH_PATTERN, file_period, is_month, month_number, month_to_date, next_month
 from starload.functions.text import amount
 from starload.operators.cleaning import is_complete, missing_as_null
-from starload.operators.keys import with_match
+from starload.operators.keys import next_id, with_match
 from starload.schema import FEED_HEADERS
 from starload.scratch import Scratch, checkpoint, local_table
-from starload.sources.csv_files import CSV_OPTIONS, feed_writer, read_feed, text_schema, with_field_names
+from starload.sources.csv_files import CSV_OPTIONS, feed_writer, text_schema, with_field_names
 from starload.sources.landing import CSV_SUFFIX
+from starload.sources.releases import monthly_source
 from starload.sources.tables import Table
 
 # The cursor of an extract that has not exported anything yet.
 NOT_STARTED = "0000-00"
 
 _CURSOR = "dest_folder string, start_month string, last_month string"
+_SAVE = "dest_folder string, last_month string, id bigint"
 _OWN_FOLDER = "."
 
 
-def export_months(rows: DataFrame, folder: str, below: Sequence[str] = ()) -> None:
-    """Export every month of the rows, replacing earlier exports of those months and no others.
+def export_months(rows: DataFrame, folder: str, below: Sequence[str] = ()) -> list[str]:
+    """Export every month of the rows, replacing earlier exports of those months and no others; return them.
 
     Rows whose ``ref_date`` is no month are left out. ``below`` names columns to split by first.
-    Each task that reads the source writes its own parts, so a large month burdens no single task.
+    The rows are read once, and a large month is written by many tasks.
     """
     dated = rows.where(is_month(F.col("ref_date")))
-    named = dated.withColumn("file_name", F.concat("ref_date", F.lit(CSV_SUFFIX)))
-    feed_writer(named, *below, "file_name").mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
+    named = dated.withColumn("file_name", F.concat("ref_date", F.lit(CSV_SUFFIX))).hint("rebalance", *below, "file_name")
+    written = Observation()
+    writer = feed_writer(named.observe(written, F.collect_set("ref_date").alias("months")), *below, "file_name")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
+    return sorted(written.get["months"])
 
 
 def read_exports(
@@ -124,13 +129,14 @@ class Extract:
         self.folder = str(folder).rstrip("/")
         self._starts = starts
         self._below = ["dest_folder"] if fan_out else []
-        # Cursors only move forward, so a save is an append and the greatest month is the current one.
-        self._saves = Table(self.spark, f"{self.folder}/_cursors/saved", "dest_folder string, last_month string")
+        # A save is an append, which a stop cannot leave half done; the highest number is the current one.
+        self._saves = Table(self.spark, f"{self.folder}/_cursors/saved", _SAVE)
 
     def cursors(self) -> DataFrame:
         """Where each cursor stands now."""
         history = self._starts.unionByName(self._saves.read(), allowMissingColumns=True)
-        return history.groupBy("dest_folder").agg(*(F.max(name).alias(name) for name in ("start_month", "last_month")))
+        latest = F.max(F.struct("id", "last_month"))["last_month"]
+        return history.groupBy("dest_folder").agg(F.max("start_month").alias("start_month"), latest.alias("last_month"))
 
     def run(self, source: DataFrame, max_months: int | None = None, skip_gaps: bool = False) -> list[str]:
         """Export the due months, then move the cursors; return the months.
@@ -138,20 +144,26 @@ class Extract:
         A stop between the two steps only makes the next run replace the same exports.
         """
         FileSystem(self.spark, self.folder).make_folder(self.folder)
+        if max_months == 1 and not skip_gaps:
+            # The cursors alone name the month, and the export tells whether the source has it.
+            due = self.cursors().select("dest_folder", target_month().alias("ref_date")).dropna()
+        else:
+            due = due_months(source, self.cursors(), max_months, skip_gaps)
         with Scratch(self.spark) as scratch:
-            due = scratch.pin(due_months(source, self.cursors(), max_months, skip_gaps))
-            months = sorted(row.ref_date for row in due.select("ref_date").distinct().collect())
-            if months:
-                # The literal months let the scan skip the others before any join.
-                rows = source.where(F.col("ref_date").isin(months))
-                if self._below:
-                    rows = rows.join(due, "ref_date").select(*source.columns, *self._below)
-                export_months(rows, self.folder, self._below)
-                self.save_cursors(due.groupBy("dest_folder").agg(F.max("ref_date").alias("last_month")))
+            due = scratch.pin(due)
+            if not (wanted := [row.ref_date for row in due.select("ref_date").distinct().collect()]):
+                return []
+            # The literal months let the scan skip the others before any join.
+            rows = source.where(F.col("ref_date").isin(wanted))
+            if self._below:
+                rows = rows.join(due, "ref_date").select(*source.columns, *self._below)
+            if months := export_months(rows, self.folder, self._below):
+                exported = due.where(F.col("ref_date").isin(months))
+                self.save_cursors(exported.groupBy("dest_folder").agg(F.max("ref_date").alias("last_month")))
         return months
 
     def save_cursors(self, cursors: DataFrame) -> None:
-        self._saves.append(cursors)
+        self._saves.append(cursors.withColumn("id", F.lit(next_id(self._saves.read().dropna()))))
 
     def exported(self, columns: Sequence[str]) -> DataFrame:
         """The exported rows, read back as the given source columns."""
@@ -181,7 +193,27 @@ def extract_months(
     exported. ``max_months=None`` catches up. A month without rows stalls the extract, so that it
     waits for the publisher, unless ``skip_gaps`` is set.
     """
-    if not re.fullmatch(MONTH_PATTERN, start_month):
-        raise ValueError(f"the start month must be written YYYY-MM, not {start_month!r}")
-    cursor = local_table(spark, [(_OWN_FOLDER, start_month, NOT_STARTED)], _CURSOR)
-    return Extract(folder, cursor).run(read_feed(spark, source), max_months, skip_gaps)
+    _require_month(start_month)
+    return _single_extract(spark, folder, start_month).run(monthly_source(spark, source), max_months, skip_gaps)
+
+
+def rewind_cursor(spark: SparkSession, folder: str, last_month: str = NOT_STARTED) -> None:
+    """Set the cursor of :func:`extract_months` back, as if ``last_month`` were the last one exported.
+
+    The next run exports the later months again, say after the publisher has corrected them.
+    """
+    if last_month != NOT_STARTED:
+        _require_month(last_month)
+    job = _single_extract(spark, folder, None)
+    if last_month > (current := job.cursors().first().last_month):
+        raise ValueError(f"the cursor of {folder} stands at {current}, and cannot be set back to {last_month}")
+    job.save_cursors(local_table(spark, [(_OWN_FOLDER, None, last_month)], _CURSOR))
+
+
+def _single_extract(spark: SparkSession, folder: str, start_month: str | None) -> Extract:
+    return Extract(folder, local_table(spark, [(_OWN_FOLDER, start_month, NOT_STARTED)], _CURSOR))
+
+
+def _require_month(text: str) -> None:
+    if not re.fullmatch(MONTH_PATTERN, text):
+        raise ValueError(f"a month must be written YYYY-MM, not {text!r}")

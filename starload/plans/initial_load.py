@@ -76,9 +76,15 @@ def _delivery_name() -> Column:
 def load_history(
     source: DataFrame, places: DataFrame, warehouse: Warehouse, loaded_at: datetime | None = None
 ) -> None:
-    """Load all of the source, logging each month as the delivery ``YYYY-MM.csv``."""
+    """Load all of the source, logging each month as the delivery ``YYYY-MM.csv``.
+
+    A warehouse with facts under any other name, or none, is refused: they would be loaded a second time.
+    """
     spark = warehouse.spark
     warehouse.prepare()
+    stored = warehouse.facts.read().withColumnRenamed("date_sales", "sales_month")
+    if not stored.where(F.col("file_name").isNull() | ~F.col("file_name").eqNullSafe(_delivery_name())).isEmpty():
+        raise FileExistsError(f"{warehouse.path} already holds facts that no initial load wrote")
     with Scratch(spark) as scratch:
         judged = scratch.pin(judge_rows(source, places))
         accepted = judged.where(F.col("refused.reason").isNull())

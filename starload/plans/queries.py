@@ -130,6 +130,18 @@ def fact_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.facts.read().select(FACTS.columns)
 
 
+def held_back_fact_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the pending facts, then their members, and release what was held back: the state of each such fact."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = trial_warehouse(snapshot, FACTS, PROVINCES, INDUSTRIES, VARIANTS)
+    table_loads.load_facts(warehouse, snapshot.pending)
+    table_loads.load_members(warehouse, snapshot.pending, snapshot.places)
+    # The second release shows that a repeated one adds nothing.
+    for _ in range(2):
+        table_loads.release_held_back(warehouse)
+    return table_loads.held_back_status(warehouse)
+
+
 def file_log_load(spark: SparkSession, folder: str, loaded_at: datetime | None = TRIAL_TIME) -> DataFrame:
     """Log the pending files, oldest first: the log afterwards."""
     snapshot = Snapshot(spark, folder)
@@ -159,6 +171,14 @@ def duplicate_fact_repair(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.repair_duplicates(trial_warehouse(Snapshot(spark, folder), FACTS).facts)
 
 
+def seasonal_id_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Relabel the months whose facts carry the wrong variant id: the fact table afterwards."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = trial_warehouse(snapshot, FACTS, VARIANTS)
+    corrections.repair_variant_ids(warehouse, snapshot.source)
+    return warehouse.facts.read().select(FACTS.columns)
+
+
 def fact_revision_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the pending files into one current value per cell: that table afterwards."""
     snapshot, current = Snapshot(spark, folder), CurrentValues(spark, new_folder(spark, "current"))

@@ -16,9 +16,10 @@ from starload.scratch import Scratch
 from starload.sources.tables import MonthlyTable
 
 _KEY = ["date_sales", "id_province", "variant", "id_naics"]
+_ORIGIN = [*FILE_ORDER, "line_no"]
 _COLUMNS = (
     "date_sales date, id_province bigint, variant string, id_naics string, value double, "
-    "previous_value double, file_name string"
+    "previous_value double, file_name string, modified_at timestamp_ntz, line_no bigint"
 )
 
 
@@ -33,29 +34,25 @@ class CurrentValues:
         cells = named_facts(facts, variants).groupBy(CELL).agg(F.max("value").alias("value"))
         self.table.overwrite_months(
             cells.withColumnRenamed("sales_month", "date_sales").withColumns(
-                {"previous_value": F.col("value"), "file_name": F.lit(None).cast("string")}
+                {"previous_value": F.col("value"), **dict.fromkeys(_ORIGIN, F.lit(None))}
             )
         )
 
     def merge(self, rows: DataFrame) -> None:
-        """Upsert landed rows: the last line of the newest file wins, and nothing is deleted."""
+        """Upsert landed rows: the last line of the newest file wins, in whatever order files are merged.
+
+        Nothing is deleted.
+        """
         self.table.prepare()
-        last = F.max(F.struct(*FILE_ORDER, "line_no", "amount"))
-        winners = (
-            observations(rows)
-            .withColumnRenamed("sales_month", "date_sales")
-            .groupBy(_KEY)
-            .agg(last["amount"].alias("new_value"), last["file_name"].alias("new_file"))
-        )
+        version = F.struct(*_ORIGIN, "value")
+        figures = observations(rows).withColumns({"date_sales": F.col("sales_month"), "value": F.col("amount")})
         with Scratch(self.table.spark) as scratch:
-            winners = scratch.pin(winners)
-            if months := self.table.months_of(winners):
-                merged = self.table.read_months(months).join(winners, _KEY, "full")
-                self.table.rewrite_months(
-                    merged.withColumns(
-                        {"value": F.coalesce("new_value", "value"), "file_name": F.coalesce("new_file", "file_name")}
-                    )
-                )
+            offers = scratch.pin(figures.groupBy(_KEY).agg(F.max(version).alias("offer")))
+            if months := self.table.months_of(offers):
+                # A starting value has no origin, and null comes before any.
+                merged = self.table.read_months(months).join(offers, _KEY, "full")
+                winners = merged.withColumn("winner", F.greatest(version, "offer"))
+                self.table.rewrite_months(winners.select(*_KEY, "previous_value", "winner.*"))
 
     def read(self) -> DataFrame:
         """The table, with ``merge_action`` saying how each cell compares with its starting value."""
@@ -64,4 +61,4 @@ class CurrentValues:
             .when(F.col("previous_value") != F.col("value"), "updated")
             .otherwise("unchanged")
         )
-        return self.table.read().withColumn("merge_action", action)
+        return self.table.read().drop("modified_at", "line_no").withColumn("merge_action", action)

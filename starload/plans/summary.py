@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from starload.functions.measures import total
 from starload.functions.text import sector
 from starload.operators.facts import named_facts
-from starload.operators.keys import in_months
+from starload.operators.keys import absent_rows
 from starload.operators.observations import facts_of
 from starload.scratch import Scratch
-from starload.sources.layout import across_cores
 from starload.sources.tables import MonthlyTable, Table
 
 _GROUP = ["sales_month", "id_province", "variant", "sector"]
@@ -29,8 +28,8 @@ class SalesSummary:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         columns = f"{_TOTALS}, n_new_facts bigint"
-        self.table = MonthlyTable(spark, f"{path}/summary", columns, "sales_month", across_cores)
-        self.contributions = Table(spark, f"{path}/contributions", f"{_TOTALS}, file_name string")
+        self.table = MonthlyTable(spark, f"{path}/summary", columns, "sales_month")
+        self.contributions = MonthlyTable(spark, f"{path}/contributions", f"{_TOTALS}, file_name string", "sales_month")
         self.folded_files = Table(spark, f"{path}/folded_files", "file_name string")
 
     def start_from(self, facts: DataFrame, variants: DataFrame) -> None:
@@ -50,10 +49,11 @@ class SalesSummary:
         )
         with Scratch(self.spark) as scratch:
             subtotals = scratch.pin(subtotals)
-            self.contributions.append_absent(subtotals, ["file_name", *_GROUP])
-            touched = subtotals.select("sales_month").distinct()
+            months = self.contributions.months_of(subtotals)
+            earlier = self.contributions.read_months(months)
+            self.contributions.append(absent_rows(subtotals, earlier, ["file_name", *_GROUP]))
             self.table.overwrite_months(
-                in_months(self.contributions.read(), touched)
+                self.contributions.read_months(months)
                 .groupBy(_GROUP)
                 .agg(
                     F.sum("n_facts").alias("n_facts"),

@@ -13,13 +13,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.measures import first_match
 from starload.operators import members
 from starload.operators.cleaning import complete_rows
 from starload.operators.facts import resolve_keys
 from starload.operators.files import FILE_ORDER
+from starload.operators.keys import absent_rows, with_match
 from starload.operators.observations import observations
 from starload.operators.ordering import number_rows
-from starload.schema import CELL, FILE_LOG
+from starload.schema import CELL, FACTS, FILE_LOG
 from starload.scratch import Scratch
 from starload.session import run_together
 from starload.sources.csv_files import read_lookup
@@ -41,6 +43,16 @@ def load_variants(warehouse: Warehouse, rows: DataFrame) -> None:
     _load_dimension(warehouse, members.VARIANT, rows)
 
 
+def load_members(warehouse: Warehouse, rows: DataFrame, lookup: str | DataFrame) -> None:
+    """Load the three dimensions side by side."""
+    run_together(
+        warehouse.spark,
+        lambda: load_provinces(warehouse, rows, lookup),
+        lambda: load_industries(warehouse, rows),
+        lambda: load_variants(warehouse, rows),
+    )
+
+
 def _load_dimension(warehouse: Warehouse, dimension: str, rows: DataFrame, places: DataFrame | None = None) -> None:
     """Take each unseen key from the first file with a sound offer, and record the faulty offers."""
     spec = members.DIMENSIONS[dimension]
@@ -77,13 +89,43 @@ def load_facts(warehouse: Warehouse, rows: DataFrame) -> None:
         )
 
 
+def release_held_back(warehouse: Warehouse) -> int:
+    """Append the held-back facts whose three keys the dimensions now hold, and mark them; return their number.
+
+    The others stay held for a later release. After a stop between the two steps, a rerun finds the facts
+    stored under their file's name, and only marks them.
+    """
+    warehouse.facts.prepare()
+    fact = warehouse.released_facts.schema.names
+    held = absent_rows(warehouse.held_back_facts.read().select(fact).distinct(), warehouse.released_facts.read(), fact)
+    with Scratch(warehouse.spark) as scratch:
+        ready = scratch.pin(resolve_keys(held, warehouse.dimensions).where(F.col("reason").isNull()))
+        if count := ready.count():
+            warehouse.append_facts(ready, scratch.pin(ready.select("file_name").distinct()))
+            warehouse.released_facts.append(ready)
+    return count
+
+
+def held_back_status(warehouse: Warehouse) -> DataFrame:
+    """Every fact ever held back: whether it is ``released``, the first dimension still ``lacking``, its stored rows."""
+    fact = warehouse.released_facts.schema.names
+    traced = ["file_name", *FACTS.columns]
+    held = resolve_keys(warehouse.held_back_facts.read().select(fact).distinct(), warehouse.dimensions)
+    in_their_months = warehouse.facts.read_months(warehouse.facts.months_of(warehouse.held_back_facts.read()))
+    reasons = {members.PROVINCE: "province", members.INDUSTRY: "industry", members.VARIANT: "variant"}
+    lacking = first_match({dimension: F.col("reason").contains(word) for dimension, word in reasons.items()})
+    return (
+        with_match(held, warehouse.released_facts.read().distinct(), "released")
+        .join(in_their_months.groupBy(traced).count(), traced, "left")
+        .select(*fact, "released", lacking.alias("lacking"), F.coalesce("count", F.lit(0)).alias("n_stored"))
+    )
+
+
 def salvage(warehouse: Warehouse, rows: DataFrame, lookup: str | DataFrame) -> None:
     """Load every sound member of the rows, and then every fact whose keys are known. Nothing is logged."""
     with Scratch(warehouse.spark) as scratch:
         rows = scratch.pin(rows)
-        load_provinces(warehouse, rows, lookup)
-        load_industries(warehouse, rows)
-        load_variants(warehouse, rows)
+        load_members(warehouse, rows, lookup)
         load_facts(warehouse, rows)
 
 

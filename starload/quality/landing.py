@@ -17,7 +17,7 @@ from starload.operators.keys import with_match
 from starload.operators.observations import facts_of, is_observation, parse_fields, parsed_rows, typing_fault
 from starload.operators.ordering import OrderedRows, number_rows
 from starload.schema import CELL, FEED_FIELDS, INDUSTRIES, VARIANTS, Star
-from starload.scratch import pin
+from starload.scratch import Scratch, pin
 
 
 def stage_counts(listing: DataFrame, landed: DataFrame) -> DataFrame:
@@ -144,8 +144,12 @@ def redeliveries(listing: DataFrame, landed: DataFrame) -> DataFrame:
     the rest follows by subtraction. Copies are files with equal counts and 128-bit fingerprints.
     """
     files = number_rows(listing, FILE_ORDER, "position").select("file_name", "position")
-    # Stored because it is read twice, and the rows should be parsed once.
-    facts = pin(facts_of(landed.join(files, "file_name"), "position"))
+    # The facts are read twice but should be parsed once. Only the small result outlives the call.
+    with Scratch(listing.sparkSession) as scratch:
+        return pin(_compared_files(files, scratch.pin(facts_of(landed.join(files, "file_name"), "position"))))
+
+
+def _compared_files(files: DataFrame, facts: DataFrame) -> DataFrame:
     digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), *CELL, "amount")) for seed in (1, 2)}
     contents = facts.groupBy("position").agg(
         F.count("*").alias("n_facts"), *(digest.alias(name) for name, digest in digests.items())

@@ -9,10 +9,10 @@ from starload.functions.measures import first_match, ratio
 from starload.functions.months import month_number
 from starload.functions.text import amount, sector
 from starload.operators.facts import points
-from starload.operators.hierarchy import sibling_totals
+from starload.operators.hierarchy import detailed_codes, sibling_totals
 from starload.operators.keys import ids_as, names_as
 from starload.schema import Star
-from starload.scratch import pin
+from starload.scratch import Scratch, pin
 
 _YEAR = ["sales_year", "id_seasonal"]
 # What each tile breaks the year down by. The headline tile is the year as a whole.
@@ -23,15 +23,20 @@ def page_measures(star: Star) -> DataFrame:
     """One row per year, variant and item of a tile.
 
     The ``main`` page has the ``headline``, the monthly ``trend`` and the province ``map``; the
-    ``sectors`` page has the ``ranking``, with each sector's best-selling industry as its caption.
+    ``sectors`` page has the ``ranking``, with each sector's best-selling detailed industry as its caption.
 
     Totals count neither repeated loads nor nested codes twice. ``growth`` is like for like: it
     compares only those months of a province's sector that have figures in both years, so that an
     unfinished year or a month that was never loaded does not read as a slump.
     """
-    codes = ids_as(star.industries, "id_naics")
     located = star.facts.join(ids_as(star.provinces, "id_province"), "id_province", "left_semi")
-    known = pin(points(located).join(codes, "id_naics"))
+    # The points are read several times. Only the small result outlives the call.
+    with Scratch(star.facts.sparkSession) as scratch:
+        return pin(_tiles(scratch.pin(points(located).join(ids_as(star.industries, "id_naics"), "id_naics")), star))
+
+
+def _tiles(known: DataFrame, star: Star) -> DataFrame:
+    codes = ids_as(star.industries, "id_naics")
     value, year_ago, overall = F.col("value"), F.col("year_ago"), F.col("total_value")
     line = Window.partitionBy("id_seasonal", "id_province", "sector").orderBy(month_number(F.col("sales_month")))
     tile = first_match({name: F.grouping(axis) == 0 for name, axis in _TILES.items()})
@@ -72,10 +77,14 @@ def page_measures(star: Star) -> DataFrame:
 
 
 def _leading_industries(known: DataFrame, industries: DataFrame) -> DataFrame:
-    """Per year, variant and sector, the name of the code with the most sales; the smaller code on ties."""
+    """Per year, variant and sector, the name of the detailed code with the most sales; the smaller on ties.
+
+    An aggregate code would beat each of its own members, and is no industry to name.
+    """
     return (
         known.groupBy(F.year("sales_month").alias("sales_year"), "id_seasonal", "id_naics")
         .agg((-F.sum("value")).alias("deficit"))
+        .join(detailed_codes(ids_as(industries, "id_naics")), "id_naics", "left_semi")
         .groupBy(*_YEAR, sector(F.col("id_naics")).alias("sector"))
         .agg(F.min(F.struct("deficit", "id_naics"))["id_naics"].alias("id_naics"))
         .join(names_as(industries, "id_naics", "leading_industry"), "id_naics")

@@ -27,7 +27,8 @@ tiles AS (
 ),
 leaders AS (
     SELECT sales_year, id_seasonal, sector, first(industry ORDER BY total DESC, id_naics) AS leading_industry
-    FROM (SELECT sales_year, id_seasonal, sector, id_naics, industry, sum(value) AS total FROM known GROUP BY ALL)
+    FROM (SELECT sales_year, id_seasonal, sector, id_naics, industry, sum(value) AS total FROM known GROUP BY ALL) k
+    WHERE NOT EXISTS (FROM industries i WHERE k.id_naics NOT IN ('', i.id_naics) AND starts_with(i.id_naics, k.id_naics))
     GROUP BY ALL
 )
 SELECT if(tile = 'ranking', 'sectors', 'main') AS page, tile, sales_year, id_seasonal, variant,

@@ -96,6 +96,39 @@ FILE_LOG = TableSpec(
 )
 TABLES = (PROVINCES, INDUSTRIES, VARIANTS, FACTS, FILE_LOG)
 
+# The outcomes of a delivery that are no rejection.
+LOADED, NO_FACTS, SKIPPED = "loaded", "no_facts", "skipped"
+
+
+class FileReport(NamedTuple):
+    """What a load made of one delivery. ``reason`` explains a rejection, or warns of a file that was loaded."""
+
+    file_name: str
+    outcome: str
+    reason: str | None
+    rows_read: int = 0
+    complete_rows: int = 0
+    distinct_rows: int = 0
+    facts_added: int = 0
+    provinces_added: int = 0
+    industries_added: int = 0
+    variants_added: int = 0
+
+    @property
+    def is_accepted(self) -> bool:
+        return self.outcome in (LOADED, NO_FACTS)
+
+    @property
+    def is_rejected(self) -> bool:
+        return not self.is_accepted and self.outcome != SKIPPED
+
+
+# A stored report also says which delivery of that name it is about, and how many log rows the name had then.
+FILE_LOADS = ", ".join(
+    f"{name} {'bigint' if place > 2 else 'string'}"
+    for place, name in enumerate([*FileReport._fields, "delivered_ms", "log_rows_before"])
+)
+
 
 class Star(NamedTuple):
     """The fact table and its three dimensions, wherever they are stored."""

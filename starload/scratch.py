@@ -47,9 +47,15 @@ def pin(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows as Parquet and read them back.
 
     Prefer this to :func:`checkpoint` for large results with several readers: each then scans only
-    its own columns, and joins are planned from the true size.
+    its own columns, and joins are planned from the true size. Without a ``path`` they go to a new
+    folder in the shared one, which is removed when the application ends.
     """
-    return _through_parquet(rows, path or new_folder(rows.sparkSession, "rows"), rows.sparkSession)
+    spark = rows.sparkSession
+    if path is None:
+        folder = OwnFolder(spark, shared_root(spark), "starload-rows-")
+        folder.remove_at_exit()
+        path = f"{folder.path}/rows"
+    return _through_parquet(rows, path, spark)
 
 
 def _through_parquet(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:

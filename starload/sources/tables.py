@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from starload.filesystem import FileSystem, OwnFolder, literal_path
 from starload.operators.keys import absent_rows
 from starload.scratch import Scratch, local_table, pin
-from starload.sources.layout import rebalanced
 
 MONTH_COLUMN = "month"
 # The folder name that Spark gives to the partition of null.
@@ -86,13 +85,12 @@ class MonthlyTable(Table):
     """A table partitioned by the month of a date column, so that a job touches only its own months.
 
     Months are passed as the ``YYYY-MM-01`` text of their first day; ``None`` is the undated rows.
-    ``layout`` is one of the functions in :mod:`starload.sources.layout`.
+    A write gathers each month into few files, yet splits a large one over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, date_column: str, layout: Callable = rebalanced):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, date_column: str):
         super().__init__(spark, path, ddl)
         self.date_column = date_column
-        self._layout = layout
         self._changes = f"{path}/_changes"
 
     def prepare(self) -> None:
@@ -101,7 +99,7 @@ class MonthlyTable(Table):
             self._empty().write.parquet(self._folder(None))
         finishers = {"rewrite": self.overwrite_months, "append": self._append_rest}
         for change in self._files.entries(self._changes):
-            markers = {entry.name for entry in self._files.entries(change.path)}
+            markers = set(self._files.names(change.path))
             if "finished" not in markers:
                 for kind in markers & finishers.keys():
                     finishers[kind](self._scan([f"{change.path}/rows"]))
@@ -171,4 +169,4 @@ class MonthlyTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = self._conform(rows).withColumn(MONTH_COLUMN, self._month())
-        return self._layout(dated, MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
+        return dated.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)

@@ -13,26 +13,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.admission import GROUNDS
 from starload.operators.facts import with_names
 from starload.operators.files import log_entries
 from starload.operators.keys import absent_rows, next_id
 from starload.operators.ordering import number_rows
-from starload.schema import FACTS, FEED_FIELDS, FILE_LOG, INDUSTRIES, PROVINCES, VARIANTS, Star, TableSpec
+from starload.schema import FACTS, FEED_FIELDS, FILE_LOADS, FILE_LOG, INDUSTRIES, PROVINCES, VARIANTS, Star, TableSpec
 from starload.session import run_together
-from starload.sources.layout import as_scanned
 from starload.sources.tables import MonthlyTable, Table
 
-_REJECTED = "file_name string, reason string"
-_HELD_BACK = (
-    "file_name string, date_sales date, id_province bigint, variant string, id_naics string, "
-    "value double, reason string"
-)
+_HELD_FACT = "file_name string, date_sales date, id_province bigint, variant string, id_naics string, value double"
 _REFUSED = "dimension string, file_name string, member_id string, name string, reason string"
 _QUARANTINE = ", ".join(f"{name} string" for name in [*FEED_FIELDS, "reason"]) + ", n_rows bigint"
 
 
+def with_member_ids(spec: TableSpec, members: DataFrame, order: list[str], stored: DataFrame) -> DataFrame:
+    """New members with ids of the stored type. Variants get the next free ones, in the given order."""
+    if spec is VARIANTS:
+        members = number_rows(members.drop("id"), order, "id", next_id(stored))
+    return members.withColumn("id", F.col("id").cast(stored.schema["id"].dataType))
+
+
+def numbered_log_entries(files: DataFrame, log: DataFrame, loaded_at: datetime | None) -> DataFrame:
+    """Log rows for files (``file_name``, ``position`` from 1), under ids that follow those in the log."""
+    return log_entries(files.withColumn("id", F.col("position").cast("bigint") + (next_id(log) - 1)), loaded_at)
+
+
 class Warehouse:
-    """The five warehouse tables, and four that say what was kept out of them and why."""
+    """The five warehouse tables, and others that say what each load did, and what it kept out and why."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -45,8 +53,9 @@ class Warehouse:
         )
         self.log = self._table(FILE_LOG.name, FILE_LOG.ddl)
 
-        self.rejected_files = self._table("rejected_files", _REJECTED)
-        self.held_back_facts = self._table("held_back_facts", _HELD_BACK)
+        self.file_loads = self._table("file_loads", FILE_LOADS)
+        self.held_back_facts = self._table("held_back_facts", f"{_HELD_FACT}, reason string")
+        self.released_facts = self._table("released_facts", _HELD_FACT)
         self.refused_members = self._table("refused_members", _REFUSED)
         self.quarantined_rows = self._table("quarantined_rows", _QUARANTINE)
 
@@ -74,6 +83,20 @@ class Warehouse:
         """The five tables as they are now, with the declared columns only."""
         return {spec: table.read().select(spec.columns) for spec, table in self.tables.items()}
 
+    def read_log(self) -> DataFrame:
+        return self.log.read()
+
+    def rejected_files(self) -> DataFrame:
+        """The name and the reason of every delivery that was rejected."""
+        return self.file_loads.read().where(F.col("outcome").isin(*GROUNDS)).select("file_name", "reason")
+
+    def existing(self) -> Warehouse:
+        """This warehouse with any broken-off change finished, for jobs that must not take a wrong path for an empty one."""
+        if absent := [spec.name for spec, table in self.tables.items() if not table.exists()]:
+            raise FileNotFoundError(f"{self.path} is no warehouse: it lacks {', '.join(absent)}")
+        self.facts.prepare()
+        return self
+
     def prepare(self) -> None:
         """Create whichever of the five tables are absent."""
         run_together(self.spark, *(table.prepare for table in self.tables.values()))
@@ -82,23 +105,28 @@ class Warehouse:
         """Fill tables that do not exist yet with rows kept elsewhere, exactly as they are."""
         if taken := [spec.name for spec in tables if self.tables[spec].exists()]:
             raise FileExistsError(f"{self.path} already has {taken}")
-        # Facts come more or less in the order of their months, so gathering them would gain nothing.
-        facts = MonthlyTable(self.spark, self.facts.path, self.facts.ddl, self.facts.date_column, as_scanned)
+        self.append_tables(tables)
+        return self
+
+    def append_tables(self, tables: Mapping[TableSpec, DataFrame]) -> None:
+        """Add rows that came from no file, to several tables at once."""
 
         def copy(spec: TableSpec, rows: DataFrame) -> None:
-            table = facts if spec is FACTS else self.tables[spec]
+            table = self.tables[spec]
             untraced = set(table.schema.names) - {*spec.columns, *rows.columns}
             table.append(rows.withColumns(dict.fromkeys(untraced, F.lit(None).cast("string"))))
 
         run_together(self.spark, *(partial(copy, spec, rows) for spec, rows in tables.items()))
-        return self
 
     def append_members(self, spec: TableSpec, members: DataFrame, order: list[str]) -> None:
         """Insert members known to be new. Variants get the next free ids, in the given order."""
         table = self.tables[spec]
-        if spec is VARIANTS:
-            members = number_rows(members.drop("id"), order, "id", next_id(table.read()))
-        table.append(members.withColumn("id", F.col("id").cast(table.schema["id"].dataType)))
+        table.append(with_member_ids(spec, members, order, table.read()))
+
+    def append_files(self, facts: DataFrame, files: DataFrame, loaded_at: datetime | None = None) -> None:
+        """Append the facts of some files, and then log those files."""
+        self.append_facts(facts, files)
+        self.append_log(files, loaded_at)
 
     def append_facts(self, facts: DataFrame, files: DataFrame) -> None:
         """Append each file's distinct facts, less any that the same file has already put there.
@@ -114,8 +142,7 @@ class Warehouse:
 
     def append_log(self, files: DataFrame, loaded_at: datetime | None = None) -> None:
         """Log files (``file_name``, ``position`` from 1) under ids that follow the stored ones."""
-        numbered = files.withColumn("id", F.col("position").cast("bigint") + (next_id(self.log.read()) - 1))
-        self.log.append(log_entries(numbered, loaded_at))
+        self.log.append(numbered_log_entries(files, self.log.read(), loaded_at))
 
     def loaded_facts(self) -> DataFrame:
         """The facts that loads have appended, by file, with the names that the dimensions hold."""

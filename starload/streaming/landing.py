@@ -1,19 +1,29 @@
-"""Watching the landing folder: loading deliveries into the star, or copying them to a raw table."""
+"""Watching the landing folder: loading deliveries into the star, or copying them to a raw table.
+
+Both streams read a bounded number of files at a time, in a declared ``header`` layout. Each file's own header
+is checked all the same, and a file in another layout is read again by its column names.
+"""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.filesystem import FileSystem, OwnFolder
 from starload.operators.cleaning import is_complete
-from starload.plans.load import Loader, ReadRows
-from starload.schema import FEED_FIELDS, FEED_HEADERS
-from starload.sources.csv_files import Header
-from starload.sources.landing import LandingFolder
-from starload.streaming.running import append_to, start
+from starload.plans.load import FILES_PER_BATCH, Loader
+from starload.scratch import Scratch, local_table
+from starload.sources.csv_files import Header, survey
+from starload.sources.landing import FEED_HEADER, REJECTED_FOLDER, LandingFolder
+from starload.sources.tables import Table
+from starload.streaming.running import start
+
+logger = logging.getLogger(__name__)
 
-FEED_HEADER: Header = tuple(FEED_HEADERS.values())
+_PARTS = "uri string, fault string"
 
 
 def stream_into_warehouse(
@@ -21,17 +31,16 @@ def stream_into_warehouse(
 ) -> StreamingQuery:
     """Load deliveries as they arrive, with the same outcome as the batch loader.
 
-    The stream reads them in the declared ``header`` layout. The loader still decides what is pending
-    and in which order, so a replayed batch adds nothing. A delivery whose rows the stream did not
-    get right, because its columns differ or it has none, is read again by its own header.
+    The loader still decides what is pending and in which order, so a replayed batch adds nothing. It also
+    reads whatever parts of the pending deliveries the batch does not hold, so each goes in whole.
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        loader.run(streamed=ReadRows(header, batch))
+        with Scratch(loader.spark) as scratch:
+            loader.run(streamed=loader.landing.take(batch, header, scratch))
 
-    # The loader retires files, so a batch that is replayed may find some of its files gone.
-    arrivals = loader.landing.stream(header, ignoreMissingFiles=True).select("file_name", *FEED_FIELDS)
     loader.warehouse.prepare()
+    arrivals = loader.landing.stream(header, loader.files_per_batch)
     return start(arrivals.writeStream.foreachBatch(load), checkpoint, every)
 
 
@@ -43,24 +52,48 @@ def stream_into_raw_table(
     run_no: int = 1,
     archive: str | None = None,
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append every delivery's rows, uncleaned and exactly once, with ``file_name`` and ``run_no``.
 
-    The checkpoint alone keeps a file from being taken again. With ``archive``, a folder outside the
-    landing folder, Spark also moves consumed files there once a later batch has begun.
+    Each batch becomes a folder ``batch=N`` of the table by one rename, so a table belongs to one checkpoint.
+    The checkpoint keeps a file from being taken again. With ``archive``, a folder outside the landing folder,
+    a file also moves there as soon as its batch is stored. A file that lacks one of the six fields or ends
+    inside a quoted field moves to ``_rejected``, and its batch's ``_parts`` table says why.
     """
-    retiring = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
-    rows = landing.stream(header, **retiring).withColumn("run_no", F.lit(run_no))
-    return append_to(rows, path, checkpoint, every)
+    spark, files = landing.spark, FileSystem(landing.spark, path)
+
+    def store(batch: DataFrame, target: str) -> None:
+        draft = OwnFolder(spark, path, "_draft-").path
+        with Scratch(spark) as scratch:
+            streamed = landing.take(batch, header, scratch)
+            faults = {part: part.fault(FEED_HEADER) for part in survey(spark, streamed.paths)}
+            rows = landing.read([part for part, fault in faults.items() if not fault], header, streamed)
+            rows.withColumn("run_no", F.lit(run_no)).write.parquet(draft, mode="append")
+        local_table(spark, [(part.uri, fault) for part, fault in faults.items()], _PARTS).write.parquet(f"{draft}/_parts/all")
+        files.move(draft, target)
+
+    def consume(batch: DataFrame, batch_id: int) -> None:
+        if not files.exists(target := f"{path}/batch={batch_id}"):
+            store(batch, target)
+        faults = dict(Table(spark, f"{target}/_parts/all", _PARTS).read().collect())
+        unreadable = [uri for uri, fault in faults.items() if fault]
+        for uri in unreadable:
+            logger.warning("rejected %s: %s", uri, faults[uri])
+        landing.archive(unreadable, f"{landing.path}/{REJECTED_FOLDER}")
+        if archive:
+            landing.archive(faults.keys() - unreadable, archive)
+
+    return start(landing.stream(header, files_per_batch).writeStream.foreachBatch(consume), checkpoint, every)
 
 
 def raw_table_summary(landing: LandingFolder, path: str, header: Header) -> DataFrame:
     """Per consumed file: the run that took it, its row counts and the range of its ``line_no`` column."""
-    schema = landing.stream(header).schema.add("run_no", "integer")
+    columns = landing.read([], header).schema.add("run_no", "integer")
     line = F.col("line_no").try_cast("bigint")
     return (
-        landing.spark.read.schema(schema)
-        .parquet(path)
+        Table(landing.spark, path, columns.toDDL())
+        .read()
         .groupBy("file_name", "run_no")
         .agg(
             F.count("*").alias("n_rows"),

@@ -74,14 +74,16 @@ def located(folder: str) -> dict[str, tuple[str, str]]:
 class OneByOneLoader:
     """A warehouse in dictionaries that starts from a snapshot and takes a file at a time."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, reject_long_names: bool = True):
         self.folder = folder
+        self.reject_long_names = reject_long_names
         self.places = located(folder)
         self.provinces = {row.id: row.name for row in read_rows(folder, "dim_province")}
         self.industries = {row.id: row.name for row in read_rows(folder, "dim_naics")}
         self.variants = {row.name for row in read_rows(folder, "dim_seasonal_adjustment")}
         self.facts: list[tuple] = []
         self.outcomes: dict[str, str] = {}
+        self.reports: list[tuple] = []
 
     def load_pending(self, max_files: int | None = None) -> OneByOneLoader:
         logged = {row.file_name for row in read_rows(self.folder, "dim_file_log")}
@@ -93,23 +95,27 @@ class OneByOneLoader:
             self.load(name, rows[name])
         return self
 
-    def load(self, name: str, rows: list[tuple]) -> None:
-        rows = complete(rows)
+    def load(self, name: str, all_rows: list[tuple]) -> None:
+        rows = complete(all_rows)
         provinces = {(province_key(row[2]), row[1]) for row in rows if row[1] in self.places}
         provinces = {(key, geo) for key, geo in provinces if key is not None and key not in self.provinces}
         industries = {(code(row[4]), label(row[4])) for row in rows}
         industries = {(key, text) for key, text in industries if key is not None and key not in self.industries}
         variants = {row[3] for row in rows} - self.variants
         figures = coded_figures(rows)
-        sound = (
-            all(None not in figure for figure in figures)
-            and len(dict(provinces)) == len(provinces)
-            and len(dict(industries)) == len(industries)
+        passed = {
+            "bad_type": all(None not in figure for figure in figures),
+            "key_conflict": len(dict(provinces)) == len(provinces) and len(dict(industries)) == len(industries),
+            "too_long": (len(name) <= 100 or not self.reject_long_names)
             and all(len(geo) <= 50 and max(map(len, self.places[geo])) <= 20 for _, geo in provinces)
             and all(len(key) <= 10 and len(text) <= 100 for key, text in industries)
-            and all(len(variant) <= 50 for variant in variants)
-            and {figure[1] for figure in figures} <= self.provinces.keys() | dict(provinces).keys()
-        )
+            and all(len(variant) <= 50 for variant in variants),
+            "unknown_province": {figure[1] for figure in figures} <= self.provinces.keys() | dict(provinces).keys(),
+        }
+        sound = all(passed.values())
+        outcome = next((check for check in passed if not passed[check]), "loaded" if figures else "no_facts")
+        added = (len(new) * sound for new in (figures, provinces, industries, variants))
+        self.reports.append((name, outcome, len(all_rows), len(rows), len(set(rows)), *added))
         self.outcomes[name] = "loaded" if sound else "rejected"
         if sound:
             self.provinces.update(provinces)

@@ -32,12 +32,13 @@ class Site:
     def deliver(self, name: str, *lines: str, header: str = HEADER, ending: str = "\n") -> Path:
         """Put a file into the landing folder, a minute after the one before."""
         path = self.landing / name
+        path.parent.mkdir(exist_ok=True)
         path.write_bytes("".join(line + ending for line in (header, *lines)).encode())
         os.utime(path, (next(self._clock),) * 2)
         return path
 
-    def loader(self) -> Loader:
-        return open_loader(self.spark, str(self.landing), str(self.lookup), self.warehouse.path)
+    def loader(self, **options) -> Loader:
+        return open_loader(self.spark, str(self.landing), str(self.lookup), self.warehouse.path, **options)
 
     def names_in(self, subfolder: str = "") -> list[str]:
         return sorted(path.name for path in (self.landing / subfolder).glob("[!_.]*"))

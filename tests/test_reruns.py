@@ -86,6 +86,36 @@ def test_held_back_facts_follow_once_their_members_are_loaded(stored, warehouse)
     assert_same_rows(warehouse.refused_members.read(), refused)
 
 
+def test_release_appends_each_held_back_fact_once_despite_a_stop(stored, warehouse, monkeypatch):
+    table_loads.load_facts(warehouse, stored.pending)
+    table_loads.load_industries(warehouse, stored.pending)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, warehouse, "append_facts", after=True)
+        table_loads.release_held_back(warehouse)
+    assert [table_loads.release_held_back(warehouse) for _ in range(2)] == [2, 0]
+    status = table_loads.held_back_status(warehouse).select("value", "released", "lacking", "n_stored")
+    assert_same_rows(status, [(4.0, True, None, 1), (5.0, True, None, 1), (20.0, False, "province", 0)])
+
+
+def test_swapped_variant_ids_are_not_swapped_back_after_a_stop(spark, tables, tmp_path, monkeypatch):
+    source = [row(1, "Food [311]", "1"), row(1, "Food [311]", "2", variant="T"), row(2, "Food [311]", "3")]
+    snapshot = tables(
+        source_observations=[(*fields[:5], None, None, fields[5], None, None) for fields in source],
+        dim_seasonal_adjustment=[(1, "U"), (2, "T")],
+        fact_sales=[(JAN, 35, 2, "311", 1.0), (JAN, None, 2, None, 9.0), (JAN, 35, 1, "311", 2.0), (FEB, 35, 1, "311", 3.0)],
+    )
+    whole, stopped = (Warehouse(spark, str(tmp_path / name)).import_tables(snapshot.warehouse_tables()) for name in "ab")
+    before = parquet_files(whole.facts.path)
+    assert_same_rows(corrections.repair_variant_ids(whole, snapshot.source), [(JAN, 2, 1, 2), (JAN, 1, 2, 1)])
+    assert rewritten(whole.facts, before) == ["2020-01"]
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, stopped.facts, "overwrite_months", after=True)
+        corrections.repair_variant_ids(stopped, snapshot.source)
+    corrections.repair_variant_ids(stopped, snapshot.source)
+    assert_same_rows(stopped.facts.read().select("id_seasonal", "value"), [(1, 1.0), (1, 9.0), (2, 2.0), (1, 3.0)])
+
+
 def test_restatement_replaces_months_even_by_nothing(stored, warehouse):
     before = parquet_files(warehouse.facts.path)
     for _ in range(2):
@@ -118,6 +148,7 @@ def test_merging_one_by_one_equals_merging_together(spark, stored, tmp_path):
         current.merge(stored.pending.where(condition))
     one_by_one = current.read().collect()
     current.merge(stored.pending)
+    current.merge(stored.pending.where("file_name = '2020-01_a.csv'"))
     assert_same_rows(current.read(), one_by_one)
     assert values(current) == [2, 3, 5, 12, 20]
     assert rewritten(current.table, before) == ["2020-01", "2020-02"]
@@ -127,6 +158,9 @@ def test_summary_counts_a_file_once_despite_a_stop(spark, stored, tmp_path, monk
     summary = SalesSummary(spark, str(tmp_path))
     summary.start_from(stored.facts, stored.variants)
     before = parquet_files(summary.table.path)
+    # No pending file has facts of March, so a fold must not even open its contributions.
+    for part in tmp_path.glob("contributions/month=2020-03-01/*.parquet"):
+        part.write_bytes(b"corrupted for the test")
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_at(patch, summary.table, "overwrite_months", after=True)
         summary.fold_in(stored.pending)
@@ -157,6 +191,12 @@ def test_uploads_are_staged_once_despite_a_stop(spark, stored, tmp_path, monkeyp
     )
 
 
+def test_history_load_refuses_a_warehouse_with_other_facts(stored, warehouse):
+    with pytest.raises(FileExistsError, match="already holds facts"):
+        load_history(stored.source, stored.places, warehouse)
+    assert values(warehouse.facts) == [1, 2, 3, 3]
+
+
 def test_history_load_quarantines_rows_and_can_be_repeated(spark, stored, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for _ in range(2):

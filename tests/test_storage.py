@@ -1,5 +1,7 @@
 """CSV files, monthly tables and the shared scratch folder."""
 
+import csv
+import random
 import shutil
 from datetime import date
 from pathlib import Path
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starload.scratch import Scratch, local_table, shared_root
 from starload.session import overridden
-from starload.sources.csv_files import read_csv, read_feed, read_lookup
+from starload.sources.csv_files import read_csv, read_feed, read_lookup, survey
 from starload.sources.tables import MonthlyTable
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import HEADER, Stop, parquet_files, stop_at
@@ -45,6 +47,19 @@ def test_absent_column_or_file_is_an_error(spark, site):
         read_csv(spark, str(site.root / "nothing.csv"))
 
 
+def test_survey_finds_open_quotes_as_a_csv_reader_does_however_files_are_split(spark, tmp_path):
+    dice, expected = random.Random(3), {}
+    for number in range(60):
+        text = "h\n" + "".join(dice.choices(['"', '""', ",", "a", "\n", "\r\n"], [2, 1, 3, 3, 3, 1], k=60))
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        *records, last = csv.reader(f"{text}\nend".splitlines(keepends=True))
+        breaks = any("\n" in field for record in [*records, last] for field in record)
+        expected[f"{number}.csv"] = (("h",), breaks, last != ["end"])
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "8"}):
+        found = {part.path.rpartition("/")[2]: part[1:] for part in survey(spark, [str(tmp_path)])}
+    assert found == expected and len(set(found.values())) == 3
+
+
 def test_upsert_rewrites_only_its_months(spark, table):
     before = parquet_files(table.path)
     table.upsert(local_table(spark, [(JANUARY, 2, 20), (JANUARY, 3, 30)], table.ddl), ["day", "key"])

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starload.operators.observations import facts_of
+from starload.sources import landing
 from starload.sources.landing import LandingFolder
 from starload.sources.snapshot import Snapshot
 from starload.sources.tables import MonthlyTable
@@ -52,23 +53,45 @@ def test_warehouse_stream_survives_a_replay_and_other_layouts(site, monkeypatch)
     assert (site.names_in(), site.names_in("_rejected")) == ([], ["bad.csv"])
 
 
-def test_raw_table_takes_each_file_once_and_can_archive_it(spark, site):
+def test_a_backlog_beyond_one_trigger_is_parsed_once_and_no_delivery_is_cut(site, monkeypatch):
+    for value in range(5):
+        site.deliver(f"{'aabbc'[value]}.csv/{value}.csv", f"2020-01,Avon,A35,U,Wood [321],{value}")
+    loader, scan_parts, parsed_again = site.loader(files_per_batch=3), landing.scan_parts, []
+    monkeypatch.setattr(landing, "scan_parts", lambda *args: parsed_again.extend(args[1]) or scan_parts(*args))
+
+    stream_into_warehouse(loader, str(site.root / "checkpoint")).awaitTermination()
+
+    assert [fact[-1] for fact in site.facts()] == [0, 1, 2, 3, 4]
+    assert [part.path.rpartition("/")[2] for part in parsed_again] == ["3.csv", "4.csv"]
+
+
+def test_raw_table_takes_each_file_once_and_can_archive_it(spark, site, monkeypatch):
     raw, archive = str(site.root / "raw"), site.root / "kept" / "archive"
 
     def run(run_no):
-        landing, checkpoint = LandingFolder(spark, str(site.landing)), str(site.root / "checkpoint")
-        stream_into_raw_table(landing, raw, checkpoint, run_no=run_no, archive=str(archive)).awaitTermination()
+        folder, checkpoint = LandingFolder(spark, str(site.landing)), str(site.root / "checkpoint")
+        options = {"run_no": run_no, "archive": str(archive), "files_per_batch": 5}
+        stream_into_raw_table(folder, raw, checkpoint, **options).awaitTermination()
 
     site.deliver("a b.csv", "2020-01,Avon,A35,U,Wood [321],NA", "2020-01,Avon,A35,U,Wood [321],NA")
     site.deliver("upper.CSV", "2020-01,Avon,A35,U,Wood [321],1")
     run(1)
-    site.deliver("b.csv", "2020-02,Avon,A35,U,Wood [321],2")
+    site.deliver("b.csv", "2,Wood [321],U,A35,Avon,2020-02", header=",".join(reversed(HEADER.split(","))))
+    site.deliver("open.csv", '2020-02,Avon,A35,U,"Wood [321],9')
+    site.deliver("no rows.csv")
+    site.deliver("_at 1:30.csv", "2020-02,Avon,A35,U,Wood [321],3")
+    for part in "456":
+        site.deliver(f"parts.csv/{part}.csv", f"2020-02,Avon,A35,U,Wood [321],{part}")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_at(patch, LandingFolder, "archive", after=True)
+        run(2)
     run(2)
+    assert (site.names_in(), site.names_in("_rejected")) == (["upper.CSV"], ["open.csv"])
     run(3)
     found = spark.read.parquet(raw).select("file_name", "run_no", "value")
-    assert_same_rows(found, [("a b.csv", 1, "NA"), ("a b.csv", 1, "NA"), ("b.csv", 2, "2")])
-    assert list(archive.rglob("a b.csv"))
-    assert "upper.CSV" in site.names_in()
+    expected = [("a b.csv", 1, "NA"), ("a b.csv", 1, "NA"), ("b.csv", 2, "2"), ("_at 1:30.csv", 2, "3")]
+    assert_same_rows(found, expected + [("parts.csv", 2, part) for part in "456"])
+    assert len([path for path in archive.rglob("*.csv") if path.is_file()]) == 7
 
 
 def test_totals_count_each_fact_once_across_batches_and_replays(spark, awkward, tmp_path, monkeypatch):
