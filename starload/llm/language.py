@@ -189,7 +189,8 @@ def identify_languages(
     codes = F.array(*map(F.lit, model.languages))
     language, confidence = codes[F.col("found.best")], F.col("found.chance")
     kept = (language != UNDETERMINED) & (confidence >= min_confidence)
-    return unpacked(fused, language=language, confidence=confidence, text_language=codes[F.col("found.by_text")], kept=kept)
+    by_text = codes[F.col("found.by_text")]
+    return unpacked(fused, language=language, confidence=confidence, text_language=by_text, kept=kept)
 
 
 def keep_languages(

@@ -11,17 +11,19 @@ import random
 import re
 import string
 
-from starload.llm.pii_features import luhn_sum
+from starload.llm.pii_features import MONTHS, luhn_sum
 
 # In a form, `#` is a digit, `^` a capital, `~` a hexadecimal digit, and `{name}` a value of `_Drawer`.
 # Per kind: the forms, and what may precede them. An empty lead means that no cue is needed.
 _ENTITIES = {
     "email": (
-        ["{user}@{host}", "{user}@{word}.{host}", "{user} [at] {word} [dot] {suffix}", "{user}(at){host}", "{user} @ {host}"],
+        ["{user}@{host}", "{user}@{word}.{host}", "{user} [at] {word} [dot] {suffix}", "{user}(at){host}",
+         "{user} @ {host}"],
         ["", "", "", "email: ", "write to ", "contact "],
     ),
     "ip": (
-        ["{byte}.{byte}.{byte}.{byte}", "{byte}.{byte}.{byte}.{byte}", "2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "2~~~:~~~::~~~~:~~~"],
+        ["{byte}.{byte}.{byte}.{byte}", "{byte}.{byte}.{byte}.{byte}", "2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~",
+         "2~~~:~~~::~~~~:~~~"],
         ["", "", "", "IP ", "from host "],
     ),
     "card": (["{card}"], ["", "", "card ", "Visa: "]),
@@ -32,20 +34,24 @@ _ENTITIES = {
     ),
     "ssn": (["###-##-####"], ["", "SSN ", "social security number: "]),
     "iban": (
-        ["^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##", "^^## #### #### #### #### #### ###", "^^####################"],
+        ["^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##", "^^## #### #### #### #### #### ###",
+         "^^####################"],
         ["", "IBAN ", "account: "],
     ),
     "birthdate": (
         ["{date}"],
-        ["born ", "born on ", "DOB: ", "date of birth: ", "né le ", "née le ", "geboren am ", "nacido el ", "nacida el "],
+        ["born ", "born on ", "DOB: ", "date of birth: ", "né le ", "née le ", "geboren am ", "nacido el ",
+         "nacida el "],
     ),
     "address": (
-        ["{house} {name} {street}", "{house} {name} {name} {street}", "{house} rue {name}", "Calle {name} {house}", "{name} Straße {house}"],
+        ["{house} {name} {street}", "{house} {name} {name} {street}", "{house} rue {name}", "Calle {name} {house}",
+         "{name} Straße {house}"],
         ["", "", "lives at ", "address: "],
     ),
     "person": (
         ["{name}", "{name} {name}", "{name} {name}", "{name} ^. {name}", "{name} {name}-{name}"],
-        ["Mr. ", "Mr ", "Mrs. ", "Ms. ", "Miss ", "Dr. ", "Prof. ", "Dear ", "my name is ", "Name: ", "signed, ", "contact ",
+        ["Mr. ", "Mr ", "Mrs. ", "Ms. ", "Miss ", "Dr. ", "Prof. ", "Dear ", "my name is ", "Name: ", "signed, ",
+         "contact ",
          "patient ", "Dear Mr. ", "Dear Ms. ", "contact Dr. ", "Mme ", "Mlle ", "Madame ", "Monsieur ", "je m'appelle ",
          "Herr ", "Frau ", "Frau Dr. ", "mein Name ist ", "Sr. ", "Sra. ", "Señor ", "Señora ", "me llamo "],
     ),
@@ -55,8 +61,10 @@ _LOOK_ALIKES = [
     "{date}", "{date}", "on {date}", "published {date}", "le {date}", "am {date}", "el {date}", "date: {date}",
     "19##", "19##-20##", "pp. ###-###", "##:##", "##:##:##", "$#,###.##", "##.#%", "#.#####", "# ### ###", "(20##)",
     "Version #.#", "version #.", "v#.##.#", "#.#.##", "^^ ^^-^^ #.#.", "#.#.####.###", "##.3##.###.#", "#.#.#.#.#",
-    "{not_card}", "{not_card}", "{not_card}", "{not_card}", "{not_card}", "order ########", "##########", "ISBN 978-#-###-#####-#",
-    "## ### # ## #### ## # ### ##", "#.## #.## #.## #.##", "# + ## = ##", "^^-####", "^^##", "{word}#", "@{word}", "## @ #.##",
+    "{not_card}", "{not_card}", "{not_card}", "{not_card}", "{not_card}", "order ########", "##########",
+    "ISBN 978-#-###-#####-#",
+    "## ### # ## #### ## # ### ##", "#.## #.## #.## #.##", "# + ## = ##", "^^-####", "^^##", "{word}#", "@{word}",
+    "## @ #.##",
     '{word} = "' + "~" * 40 + '"', '{word} = "{key}"', "{key}", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "~~~~~~~",
     "Dear Sir", "Dear Customer", "Dear Reader", "Contact Us", "contact Support", "Patient Information",
 ]
@@ -101,9 +109,11 @@ class _Drawer(random.Random):
 
     def filled(self, form: str) -> str:
         alphabets = {"#": string.digits, "^": string.ascii_uppercase, "~": "0123456789abcdef"}
-        return re.sub(
-            r"[#^~]|\{(\w+)\}", lambda slot: getattr(self, slot[1])() if slot[1] else self.choice(alphabets[slot[0]]), form
-        )
+
+        def drawn(slot: re.Match) -> str:
+            return getattr(self, slot[1])() if slot[1] else self.choice(alphabets[slot[0]])
+
+        return re.sub(r"[#^~]|\{(\w+)\}", drawn, form)
 
     def word(self) -> str:
         return "".join(self.choice("bcdfghklmnprstvz") + self.choice("aeiou") for _ in range(self.randint(1, 4)))
@@ -134,7 +144,7 @@ class _Drawer(random.Random):
 
     def date(self) -> str:
         year, month, day = self.randint(1930, 2025), self.randint(1, 12), self.randint(1, 28)
-        name = "January February March April May June July August September October November December".split()[month - 1]
+        name = MONTHS.split()[month - 1]
         numeric = [f"{year}-{month:02}-{day:02}", f"{month:02}/{day:02}/{year}", f"{day:02}.{month:02}.{year}"]
         return self.choice([*numeric, f"{day} {name} {year}", f"{name} {day}, {year}"])
 

@@ -30,13 +30,15 @@ _CUE, _CAPITAL = rf"(?:{_NAME_CUES})[.:,]? ", "[A-ZÀ-ÖØ-Þ]"
 TRIGGER_HINT = rf"{_MARKS}|{_CUE}{_CAPITAL}"
 _TRIGGER = re.compile(rf"(?={_MARKS})|\b{_CUE}(?={_CAPITAL})")
 
+MONTHS = "January February March April May June July August September October November December"
+
 # Words that stand for their class in a segment's shape.
 _WORD_CLASSES = {
     "at": "at",
     "dot": "dot",
     "title": "Mr Mrs Ms Miss Dr Prof Mme Mlle Madame Monsieur Herr Frau Sr Sra Señor Señora",
     "street": "Street St Avenue Ave Road Rd Lane Drive Boulevard rue Rue Straße Strasse Calle Avenida",
-    "month": "January February March April May June July August September October November December",
+    "month": MONTHS,
 }
 _CLASS_OF_WORD = {word: name for name, words in _WORD_CLASSES.items() for word in words.split()}
 

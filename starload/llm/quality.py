@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from starload.llm.boosting import Boosting, Forest
 from starload.llm.frames import packed, uniform, unpacked
-from starload.llm.tokens import Words, covered, over_texts, rows_as_lists, scrambled, struct_of, window_hashes, window_starts
+from starload.llm.tokens import (
+    Words,
+    covered,
+    over_texts,
+    rows_as_lists,
+    scrambled,
+    struct_of,
+    window_hashes,
+    window_starts,
+)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 8

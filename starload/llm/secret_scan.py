@@ -35,7 +35,7 @@ _KINDS = [*RULES, "entropy"]
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """The ``characters`` as in a pattern's brackets, the ``window``'s length, and the threshold in bits per character."""
+    """The ``characters`` as in a pattern's brackets, the ``window``'s length, and the threshold in bits."""
 
     name: str
     characters: str

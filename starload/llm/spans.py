@@ -35,7 +35,8 @@ def by_rule(spans: Column, kind: str | None = None) -> Column:
 
 def listed(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")
 
 
 def redacted(text: Column, spans: Column) -> Column:
