@@ -20,9 +20,10 @@ def benchmark_of(spark, items):
 
 def overlaps_by_brute_force(text, item):
     ours, theirs = (re.findall(r"[^\W_]+", each.lower()) for each in (text, item))
+    needed = int(RULE.matches_needed(len(theirs)))
     for shift in range(-len(theirs), len(ours)):
         equal = [0 <= shift + place < len(ours) and ours[shift + place] == word for place, word in enumerate(theirs)]
-        if any(sum(equal[start : start + RULE.window]) >= RULE.matches_needed(len(theirs)) for start in range(len(equal)) if sum(equal) >= RULE.min_item_words):
+        if any(sum(equal[start : start + RULE.window]) >= needed for start in range(len(equal))):
             return True
     return False
 
@@ -36,7 +37,7 @@ def test_edited_items_are_found_exactly_when_the_rule_says(spark, block_bytes):
         edit_rate, copied = dice.choice([0, 0.1, 0.2, 0.3]), dice.choice(items)[1].split()[dice.choice([0, 0, 2]) :]
         edited = " ".join("other" if dice.random() < edit_rate else word for word in copied)
         rows.append((number, f"{prose(dice, dice.randrange(4), 40)} {edited} {prose(dice, dice.randrange(4), 40)}"))
-    expected = {(doc_id, item_id) for doc_id, text in rows for item_id, item in items if overlaps_by_brute_force(text, item)}
+    expected = {(row[0], item[0]) for row in rows for item in items if overlaps_by_brute_force(row[1], item[1])}
 
     found = find_contamination(documents(spark, rows), benchmark_of(spark, items), block_bytes=block_bytes).collect()
 

@@ -93,4 +93,5 @@ def test_pages_give_host_tag_and_text(spark):
     found = local_table(spark, pages, "url string, html string").select(
         markup.url_host(url), markup.declared_language(html), F.trim(markup.visible_text(html))
     )
-    assert_same_rows(found, [("shop.example.fr", "fr-CA", "a  b"), ("example.org", "de", "1 < 2"), (None, None, ""), (None,) * 3])
+    expected = [("shop.example.fr", "fr-CA", "a  b"), ("example.org", "de", "1 < 2"), (None, None, ""), (None,) * 3]
+    assert_same_rows(found, expected)

@@ -36,10 +36,12 @@ def test_sample_equals_exact_counting_with_no_python_in_the_plan(spark, sample,
 
 def test_spread_counts_and_frequency_does_not(spark):
     rows = odd_rows() + [(number, f"house style\nstory {number}", None, "hot") for number in range(300)]
-    rows += [(500 + number, f" Accept cookies\r\n\nown {number}\nAccept cookies", None, site) for number, site in enumerate("abc")]
-    rows += [(600, "two sites\nline", None, site) for site in ("a", "b", None)] + [(None, "Accept cookies", None, None)] * 2
+    rows += [(500, f" Accept cookies\r\n\nown {site}\nAccept cookies", None, site) for site in "abc"]
+    rows += [(600, "two sites\nline", None, site) for site in ("a", "b", None)]
+    rows += [(None, "Accept cookies", None, None)] * 2
     cleaned = remove_boilerplate(with_clashing_columns(documents(spark, rows)), min_sites=3)
-    assert_same_rows(cleaned.select(*RESULT, "key", "`a.b`"), [(*row, "extra", "extra") for row in brute_force(rows, 3)])
+    expected = [(*row, "extra", "extra") for row in brute_force(rows, 3)]
+    assert_same_rows(cleaned.select(*RESULT, "key", "`a.b`"), expected)
 
 
 def test_lines_near_the_threshold_are_decided_exactly_although_the_sketch_is_coarse(spark, large_tables):

@@ -46,7 +46,7 @@ def labellings(spans, n_types, position=0):
 @pytest.mark.parametrize("seed", range(12))
 def test_dynamic_programs_equal_enumerating_all_labellings(seed):
     dice = np.random.default_rng(seed)
-    spans = [(start, end) for start in range(6) for end in range(start + 1, min(start + 3, 6) + 1) if dice.random() < 0.8]
+    spans = [(a, b) for a, b in itertools.combinations(range(7), 2) if b - a <= 3 and dice.random() < 0.8]
     segments = Segments(*np.array(spans).T, np.arange(len(spans))[:, None])
     model = SemiCrf(dice.normal(-1, 2, (len(spans), 2)), dice.normal(0, 1, (2, 2)))
 
@@ -109,9 +109,11 @@ def test_model_can_be_fitted_to_annotated_rows(spark):
 
 def test_rules_equal_plain_patterns_on_odd_rows_and_random_fragments(spark):
     dice = random.Random(1)
-    pieces = ["a", "b_", "@", "x.y", ".", "-", " ", "+", "(", "1", "007", "1.2.", "256", "4111 1111 1111 1111", "é", "٣", "\n"]
+    pieces = ["a", "b_", "@", "x.y", ".", "-", " ", "+", "(", "1", "007", "1.2.", "256"]
+    pieces += ["4111 1111 1111 1111", "é", "٣", "\n"]
     rows = odd_rows() + [(number, "".join(dice.choices(pieces, k=40))) for number in range(600)]
-    found = pii.scan_personal_data(with_clashing_columns(documents(spark, rows))).select("text", "personal_data").collect()
+    docs = with_clashing_columns(documents(spark, rows))
+    found = pii.scan_personal_data(docs).select("text", "personal_data").collect()
     assert len(found) == len(rows)
     assert {span.kind for _, spans in found for span in spans if span.by_rule} == set(pii.RULES)
     for text, spans in found:

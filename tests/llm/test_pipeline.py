@@ -30,7 +30,7 @@ def test_each_stage_takes_effect_on_all_that_the_one_before_kept(spark, tmp_path
     shards = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs, [(1, leak)]))
 
     assert all(result.dtypes == docs.dtypes for result in results)
-    identified, originals, uncontaminated, mixed = ([row[0] for row in each.select("doc_id").collect()] for each in results)
+    identified, originals, uncontaminated, mixed = ([row.doc_id for row in each.collect()] for each in results)
     assert {1000, 1001, 1002, 400}.isdisjoint(identified) and {401, 402, 403} <= set(identified)
     assert set(identified) - set(originals) == {401, 402} and originals.count(2000) == 1
     assert set(originals) - set(uncontaminated) == {403}

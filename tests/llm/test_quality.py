@@ -47,7 +47,8 @@ def test_odd_rows_are_counted_and_without_labels_only_the_rules_decide(spark):
 def test_trees_are_accurate_on_held_out_labels(spark, sample):
     docs, labels = read_table(spark, sample, "documents"), read_table(spark, sample, "labels")
     model = fit_quality_model(docs, labels.where("doc_id % 3 > 0"))
-    judged = judge_quality(docs, model).join(labels.where("doc_id % 3 = 0"), "doc_id").select("score", "quality").collect()
+    held_out = labels.where("doc_id % 3 = 0")
+    judged = judge_quality(docs, model).join(held_out, "doc_id").select("score", "quality").collect()
     for label in (0, 1):
         assert np.mean([(score >= 0.5) == label for score, quality in judged if quality == label]) > 0.9
 

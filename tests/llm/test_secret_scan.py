@@ -60,7 +60,9 @@ def test_rules_equal_plain_patterns_on_odd_rows_and_random_fragments(spark):
         assert [span[:3] for span in secrets if span.by_rule] == plain_spans(text)
 
 
-@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"])
+@pytest.mark.parametrize(
+    "alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"]
+)
 def test_random_keys_without_a_known_form_are_found(spark, alphabet):
     dice = random.Random(2)
     found = scanned(spark, [f"é use {''.join(dice.choices(alphabet, k=32))}." for _ in range(300)])

@@ -17,7 +17,7 @@ from tests.support.compare import assert_same_rows
 def plain_fingerprint(text):
     lowered = words(re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
     shingles = [lowered[start : start + 3] for start in range(max(len(lowered) - 2, bool(lowered)))]
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

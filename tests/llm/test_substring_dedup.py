@@ -26,7 +26,8 @@ def brute_force(rows, window):
             first_seen.setdefault(sequence, doc_id)
         stretches = [list(places) for gone, places in groupby(range(len(own)), removed.__getitem__) if gone]
         repeats = [(places[0], places[-1] + 1, origins[places[0]]) for places in stretches]
-        results.append((doc_id, [word for word, gone in zip(own, removed) if not gone], len(own), sum(removed), repeats))
+        kept = [word for word, gone in zip(own, removed) if not gone]
+        results.append((doc_id, kept, len(own), sum(removed), repeats))
     return results
 
 
