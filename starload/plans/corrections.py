@@ -87,7 +87,8 @@ def repair_variant_ids(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     table.prepare()
     group = ["sales_month", "id_seasonal"]
     wrong = mislabelled_variants(source, table.read(), variants).where("mislabelled")
-    changes = pin(wrong.join(variant_ids(variants).toDF("best_variant", "new_id"), "best_variant").select(*group, "new_id"))
+    stored_ids = variant_ids(variants).toDF("best_variant", "new_id")
+    changes = pin(wrong.join(stored_ids, "best_variant").select(*group, "new_id"))
     months = table.months_of(changes.withColumnRenamed("sales_month", "date_sales"))
     rows = table.read_months(months).withColumn("sales_month", F.trunc("date_sales", "month"))
     report = pin(rows.groupBy(group).count().join(changes, group).select(*group, "new_id", "count"))

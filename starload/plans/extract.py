@@ -40,9 +40,9 @@ def export_months(rows: DataFrame, folder: str, below: Sequence[str] = ()) -> li
     The rows are read once, and a large month is written by many tasks.
     """
     dated = rows.where(is_month(F.col("ref_date")))
-    named = dated.withColumn("file_name", F.concat("ref_date", F.lit(CSV_SUFFIX))).hint("rebalance", *below, "file_name")
-    written = Observation()
-    writer = feed_writer(named.observe(written, F.collect_set("ref_date").alias("months")), *below, "file_name")
+    named = dated.withColumn("file_name", F.concat("ref_date", F.lit(CSV_SUFFIX)))
+    gathered, written = named.hint("rebalance", *below, "file_name"), Observation()
+    writer = feed_writer(gathered.observe(written, F.collect_set("ref_date").alias("months")), *below, "file_name")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
     return sorted(written.get["months"])
 

@@ -91,7 +91,7 @@ class Warehouse:
         return self.file_loads.read().where(F.col("outcome").isin(*GROUNDS)).select("file_name", "reason")
 
     def existing(self) -> Warehouse:
-        """This warehouse with any broken-off change finished, for jobs that must not take a wrong path for an empty one."""
+        """This warehouse with any broken-off change finished. A wrong path raises, and is not taken for empty."""
         if absent := [spec.name for spec, table in self.tables.items() if not table.exists()]:
             raise FileNotFoundError(f"{self.path} is no warehouse: it lacks {', '.join(absent)}")
         self.facts.prepare()

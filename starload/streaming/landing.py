@@ -70,7 +70,8 @@ def stream_into_raw_table(
             faults = {part: part.fault(FEED_HEADER) for part in survey(spark, streamed.paths)}
             rows = landing.read([part for part, fault in faults.items() if not fault], header, streamed)
             rows.withColumn("run_no", F.lit(run_no)).write.parquet(draft, mode="append")
-        local_table(spark, [(part.uri, fault) for part, fault in faults.items()], _PARTS).write.parquet(f"{draft}/_parts/all")
+        listed = [(part.uri, fault) for part, fault in faults.items()]
+        local_table(spark, listed, _PARTS).write.parquet(f"{draft}/_parts/all")
         files.move(draft, target)
 
     def consume(batch: DataFrame, batch_id: int) -> None:

@@ -102,9 +102,12 @@ def test_swapped_variant_ids_are_not_swapped_back_after_a_stop(spark, tables, tm
     snapshot = tables(
         source_observations=[(*fields[:5], None, None, fields[5], None, None) for fields in source],
         dim_seasonal_adjustment=[(1, "U"), (2, "T")],
-        fact_sales=[(JAN, 35, 2, "311", 1.0), (JAN, None, 2, None, 9.0), (JAN, 35, 1, "311", 2.0), (FEB, 35, 1, "311", 3.0)],
+        fact_sales=[
+            (JAN, 35, 2, "311", 1.0), (JAN, None, 2, None, 9.0), (JAN, 35, 1, "311", 2.0), (FEB, 35, 1, "311", 3.0),
+        ],
     )
-    whole, stopped = (Warehouse(spark, str(tmp_path / name)).import_tables(snapshot.warehouse_tables()) for name in "ab")
+    star = snapshot.warehouse_tables()
+    whole, stopped = (Warehouse(spark, str(tmp_path / name)).import_tables(star) for name in "ab")
     before = parquet_files(whole.facts.path)
     assert_same_rows(corrections.repair_variant_ids(whole, snapshot.source), [(JAN, 2, 1, 2), (JAN, 1, 2, 1)])
     assert rewritten(whole.facts, before) == ["2020-01"]
