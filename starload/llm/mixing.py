@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.frames import digest, numbered_copies, packed, uniform, unpacked
 from starload.llm.tokens import changes
+from starload.operators.columns import with_computed
 from starload.operators.skew import lookup
 from starload.scratch import local_table, pin
 
@@ -50,7 +51,7 @@ def mix_sources(
     rows = packed(docs, source=digest(name), identity=digest(F.col("doc_id"), F.col("text")))
     rated = lookup(rows, rates.select(digest(F.col("source")).alias("source"), "rate"), ["source"], ["identity"])
 
-    drawn = rated.withColumn("n_copies", poisson_quantile(uniform(seed, "copies", "identity"), F.col("rate")))
+    drawn = with_computed(rated, n_copies=poisson_quantile(uniform(seed, "copies", "identity"), F.col("rate")))
     copies = numbered_copies(drawn, "n_copies", "copy")
     keyed = copies.withColumn("shuffle_key", F.xxhash64(F.lit(seed), "identity", "copy"))
     added = {column: F.col(column) for column in ("rate", "n_copies", "copy", "shuffle_key") if annotate}
