@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starload.operators.skew import lookup
 from starload.scratch import checkpoint
 
+_LINKS_PER_TASK = 2_000_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From links ``(node, root)`` with ``root < node``, the same columns with each component's smallest node as root.
@@ -15,31 +17,32 @@ def component_roots(links: DataFrame) -> DataFrame:
     Every linked node but that smallest gets one row. The rounds grow with the logarithm of a component's
     size, each is kept on shared storage, and no node's neighbours are ever gathered in one place.
     """
-    links = checkpoint(links.distinct())
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
+    links = checkpoint(links)
+    # Shuffles are sized for the texts. Links are far smaller, and no round makes more of them.
+    tasks = max(links.count() // _LINKS_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
+    links = checkpoint(links.coalesce(tasks).distinct().coalesce(tasks))
+    while _count_unsettled(links, tasks):
+        for step in (_large_star, _small_star):
+            lowest = links.groupBy("node").agg(F.min("root").alias("lowest")).coalesce(tasks)
+            links = checkpoint(step(links, lowest).coalesce(tasks))
     return links
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own lowest neighbour."""
-    onward = lookup(links, _lowest_neighbours(links).withColumnRenamed("node", "root"), ["root"], ["node"], "left")
-    return checkpoint(onward.select("node", F.coalesce("lowest", "root").alias("root")))
+    onward = lookup(links, lowest.withColumnRenamed("node", "root"), ["root"], ["node"], "left")
+    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Leave each node only its lowest link, and tie its other lower neighbours to that one's end."""
-    with_lowest = lookup(links, _lowest_neighbours(links), ["node"], ["root"])
     upper = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return checkpoint(with_lowest.select(upper.alias("node"), F.col("lowest").alias("root")).distinct())
+    with_lowest = lookup(links, lowest, ["node"], ["root"])
+    return with_lowest.select(upper.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """True if no node has two roots, and no root has one."""
+def _count_unsettled(links: DataFrame, tasks: int) -> int:
+    """The nodes that have two roots, or have one and are one."""
     ends = links.select("node", F.lit(1).alias("up")).union(links.select("root", F.lit(0)))
-    degrees = ends.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("degree"))
-    return degrees.where((F.col("up") == 1) & (F.col("degree") > 1)).count() == 0
+    degrees = ends.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("degree")).coalesce(tasks)
+    return degrees.where((F.col("up") == 1) & (F.col("degree") > 1)).count()
