@@ -21,7 +21,10 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
 def digest(*columns: Column) -> Column:
     """A 128-bit key for the values, never null. Unlike a plain hash, it tells which of them are null."""
     parts = [part for column in columns for part in (column.isNull(), column)]
-    return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
+    # This is the type that it has when read back from Parquet. Between two types a join would add a cast,
+    # and then no longer see that the rows are partitioned by the key already.
+    halves = F.struct(F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts))
+    return halves.cast("struct<high: bigint, low: bigint>")
 
 
 def uniform(seed: int, purpose: str, *columns: Column | str) -> Column:
