@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from starload.sources.snapshot import SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -24,10 +23,10 @@ def collect(frame: DataFrame) -> Result:
 
 
 def run_sql(statement: str, folder: str) -> Result:
-    """Run a statement in DuckDB over the tables of a snapshot."""
+    """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         relation = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
         return Result(list(zip(relation.columns, types)), relation.fetchall())
