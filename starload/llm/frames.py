@@ -4,6 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
+
+from starload.operators import skew
+
+# Up to so many equal rows travel as one.
+BUNDLE_ROWS = 4096
+
+# By default JSON has only milliseconds, which would make different rows look equal.
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -27,6 +36,17 @@ def digest(*columns: Column) -> Column:
     return halves.cast("struct<high: bigint, low: bigint>")
 
 
+def row_digest(schema: StructType) -> Column:
+    """The :func:`digest` of all that is in ``row``, for packed rows of this schema."""
+
+    def hashable(field: StructField) -> Column:
+        value = F.col("row")[field.name]
+        is_nested = isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))
+        return F.to_json(value, _WHOLE_TIMES) if is_nested else value
+
+    return digest(*map(hashable, schema))
+
+
 def uniform(seed: int, purpose: str, *columns: Column | str) -> Column:
     """A draw from [0, 1) that depends only on its arguments, so a task that is run again draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns), 11) / float(1 << 53)
@@ -37,3 +57,35 @@ def numbered_copies(rows: DataFrame, count: str, name: str) -> DataFrame:
     step, last = 4096, F.col(count) - 1
     begun = rows.where(last >= 0).withColumn(name, F.explode(F.sequence(F.lit(0), last, F.lit(step))))
     return begun.withColumn(name, F.explode(F.sequence(F.col(name), F.least(F.col(name) + (step - 1), last))))
+
+
+def bundled(docs: DataFrame, **working: Column) -> DataFrame:
+    """Like :func:`packed`, but equal rows come in bundles, so that a hash can spread any number of them.
+
+    ``key`` names a row's contents. Its ``bundle`` 0 is the first copy alone, and each later one stands for up to
+    ``BUNDLE_ROWS`` more: ``times`` says how many. No two results have the same key and bundle.
+
+    Only rows that share a ``doc_id`` can be equal, so unique ids cost a pass over that column and nothing else.
+    The rows of a few shared ids are shuffled alone. If those ids are too many to broadcast, all rows are.
+    """
+    rows = packed(docs, id_key=digest(F.col("doc_id")), **working).withColumn("key", row_digest(docs.schema))
+    carried = ["row", *working]
+    alone = [*carried, "key", F.lit(0).cast("bigint").alias("bundle"), F.lit(1).cast("bigint").alias("times")]
+    shared = rows.groupBy("id_key").count().where(F.col("count") > 1).select("id_key")
+    n_shared = shared.count()
+    if n_shared == 0:
+        return rows.select(*alone)
+    if n_shared > skew.BROADCAST_ROWS:
+        return _bundles(rows, carried)
+    unique, sharing = (rows.join(F.broadcast(shared), "id_key", how) for how in ("left_anti", "left_semi"))
+    return unique.select(*alone).unionByName(_bundles(sharing, carried))
+
+
+def _bundles(rows: DataFrame, carried: list[str]) -> DataFrame:
+    """Each task counts its equal rows before the shuffle, and a row's bundles are then dealt to all tasks."""
+    counted = rows.groupBy("key").agg(*(F.first(name).alias(name) for name in carried), F.count("*").alias("count"))
+    further, bundle = F.col("count") - 1, F.col("bundle")
+    numbered = numbered_copies(counted.withColumn("bundles", 1 + F.ceil(further / BUNDLE_ROWS)), "bundles", "bundle")
+    times = F.when(bundle == 0, 1).otherwise(F.least(further - (bundle - 1) * BUNDLE_ROWS, F.lit(BUNDLE_ROWS)))
+    bundles = numbered.select(*carried, "key", "bundle", times.alias("times"))
+    return bundles.repartition(skew.shuffle_partitions(rows), "key", "bundle")

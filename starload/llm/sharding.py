@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
-from starload.llm.frames import digest, numbered_copies, packed, uniform, unpacked
+from starload.llm.frames import digest, numbered_copies, packed, row_digest, uniform, unpacked
 from starload.operators.skew import shuffle_partitions
 from starload.scratch import Scratch, pin
 
@@ -31,7 +30,7 @@ def assign_shards(rows: DataFrame, n_shards: int, source: str = "source", seed:
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
-    keyed = packed(rows, source=digest(F.col(source))).withColumn("key", digest(*map(_hashable, rows.schema)))
+    keyed = packed(rows, source=digest(F.col(source))).withColumn("key", row_digest(rows.schema))
     with Scratch(rows.sparkSession) as scratch:
         places = pin(_places(keyed.groupBy("key", "source").count(), n_shards, seed, scratch))
 
@@ -49,11 +48,6 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _hashable(field: StructField) -> Column:
-    value = F.col("row")[field.name]
-    return F.to_json(value) if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)) else value
-
-
 def _places(counts: DataFrame, n_shards: int, seed: int, scratch: Scratch) -> DataFrame:
     """The ``shard`` and ``slot`` of every copy of every ``key``."""
     copies = numbered_copies(counts, "count", "copy").drop("count")
