@@ -23,12 +23,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.tokens import Words, changes, covered, lists_by_text, slices, valid_text, window_hashes, window_starts
+from starload.llm.frames import bundled, numbered_copies
+from starload.llm.tokens import (
+    Words,
+    changes,
+    covered,
+    lists_by_text,
+    slices,
+    utf8_bytes,
+    valid_text,
+    window_hashes,
+    window_starts,
+)
 
 _PACKETS = "recipient bigint, sender bigint, payload binary"
 _RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, "
-    "repeats array<struct<start: bigint, end: bigint, first_doc_id: bigint>>"
+    "repeats array<struct<start: bigint, end: bigint, first_doc_id: bigint>>, times bigint"
 )
 
 # A probe is 30 bits of its hash and two flags. A chance hit only costs an extension that finds nothing.
@@ -36,6 +47,7 @@ _PROBE = np.dtype("<u4")
 _IS_BLOCK, _SEEN_TWICE = np.uint32(1), np.uint32(2)
 _HASH_BITS = ~(_IS_BLOCK | _SEEN_TWICE)
 _EXTENSION = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("seen_twice", "?")])
+_REPEAT = np.dtype([("hash", "<u8"), ("first_doc_id", "<i8"), ("first_is_here", "?")])
 
 _UNNAMED = np.iinfo(np.int64).max
 
@@ -50,38 +62,50 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_bytes: int = 6 <<
     layout, ``n_words``, ``n_removed`` and ``repeats``. Those are the maximal removed runs, as word offsets
     with the end excluded, and the document in which their first window first occurs.
 
-    A null text stays null and has no words. Rows with the same id come in the order of their texts, so the
-    second of two equal rows is a repeat. Null ids come last.
+    A null text stays null and has no words. Null ids come last. Rows with the same id come in the order of the
+    upper 32 bits of ``xxhash64(doc_id, text)`` and then of their texts, and the second of two equal rows is a repeat.
 
-    A task holds about ``group_bytes`` of text and some twenty times that in arrays. Extensions are compared
-    by a 64-bit hash within a bucket that an independent hash chooses; as the buckets grow in number with
-    the corpus, a false repeat is expected about once in a few hundred terabytes.
+    A task holds about ``group_bytes`` of text and some twenty times that in arrays, however many rows share an
+    id, a text or both. Extensions are compared by a 64-bit hash within a bucket that an independent hash chooses;
+    as the buckets grow in number with the corpus, a false repeat is expected about once in a few hundred terabytes.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     parts = max(math.ceil(size / group_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    search = _Search(min_words, parts)
+    search, ranked = _Search(min_words, parts), _ranked(docs)
 
     def groups():
         # All three uses have the same plan, so Spark runs their shuffle once.
-        doc_id = F.col("doc_id").cast("bigint")
-        text = F.when(F.col("text").isNotNull(), valid_text(F.col("text")))
-        group = F.pmod(F.xxhash64(F.coalesce(doc_id, F.lit(_UNNAMED))), F.lit(parts))
-        return docs.select(group.alias("group"), doc_id.alias("doc_id"), text.alias("text")).groupBy("group")
+        group = F.shiftright(F.col("rank") * parts, 32).alias("group")
+        return ranked.select(group, *(F.col(name).alias(name) for name in ranked.columns)).groupBy("group")
 
     probes = groups().applyInArrow(lambda group: search.probe(group), _PACKETS)
     anchors = probes.groupBy("recipient").applyInArrow(_find_anchors, _PACKETS).groupBy("recipient")
     extensions = groups().cogroup(anchors).applyInArrow(lambda group, found: search.extend(group, found), _PACKETS)
     repeats = extensions.groupBy("recipient").applyInArrow(_find_earliest, _PACKETS).groupBy("recipient")
-    return groups().cogroup(repeats).applyInArrow(lambda group, found: search.cut(group, found), _RESULT)
+    cut = groups().cogroup(repeats).applyInArrow(lambda group, found: search.cut(group, found), _RESULT)
+    return numbered_copies(cut, "times", "copy").drop("times", "copy")
+
+
+def _ranked(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, the ``times`` that the row stands for, and an evenly spread ``rank`` among rows of its id.
+
+    Groups are ranges of ranks, so of two rows with one id, that in the lower group is the earlier.
+    A row's further copies rank above all first ones.
+    """
+    text = F.when(F.col("text").isNotNull(), valid_text(F.col("text")))
+    rows = bundled(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")))
+    first = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.text"), 32)
+    further = F.shiftrightunsigned(F.xxhash64("key", "bundle"), 32) + (1 << 32)
+    return rows.select("row.*", "times", F.when(F.col("bundle") == 0, first).otherwise(further).alias("rank"))
 
 
 class _Group:
     """A group's documents from the earliest to the latest, with the hash and the document of every word."""
 
     def __init__(self, docs: pa.Table):
-        self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.docs = docs.sort_by([(name, "ascending") for name in ("doc_id", "rank", "text")])
         self.ids = self.docs["doc_id"].fill_null(_UNNAMED).to_numpy()
         self.parts = [Words(part) for part in slices(self.docs["text"].combine_chunks().fill_null(""))]
         self.hashes = np.concatenate([words.hashes() for words in self.parts])
@@ -147,12 +171,12 @@ class _Search:
     def cut(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Remove every occurrence of the repeated windows but the corpus's first."""
         group = _Group(docs)
-        repeated, _ = _unpack(answers, _EXTENSION)
+        repeated, _ = _unpack(answers, _REPEAT)
         starts = window_starts(group.doc, self.window)
         found, which = _matches(self._windows(group)[starts], repeated["hash"])
-        starts, origins = starts[found], repeated["doc_id"][which]
-        first_here = np.unique(which, return_index=True)[1]
-        originals = first_here[origins[first_here] == group.ids[group.doc[starts[first_here]]]]
+        starts, origins = starts[found], repeated["first_doc_id"][which]
+        distinct, first = np.unique(which, return_index=True)
+        originals = first[repeated["first_is_here"][distinct]]
         starts, origins = np.delete(starts, originals), np.delete(origins, originals)
 
         removed = covered(starts, self.window, len(group.doc))
@@ -172,6 +196,7 @@ class _Search:
                 end=ends - group.first[doc],
                 first_doc_id=pa.array(origin, mask=origin == _UNNAMED),
             ),
+            "times": group.docs["times"],
         })
 
     def _probes(self, group: _Group) -> tuple[np.ndarray, np.ndarray]:
@@ -197,12 +222,13 @@ def _find_anchors(packets: pa.Table) -> pa.Table:
 def _find_earliest(packets: pa.Table) -> pa.Table:
     """Tell each group which of its extensions are repeats, and the first document that has them."""
     records, senders = _unpack(packets, _EXTENSION)
-    order = np.lexsort((records["doc_id"], records["hash"]))
+    order = np.lexsort((senders, records["doc_id"], records["hash"]))
     records, senders = records[order], senders[order]
     earliest = changes(records["hash"])
-    records["doc_id"] = records["doc_id"][earliest][np.cumsum(earliest) - 1]
+    first_doc_ids = records["doc_id"][earliest][np.cumsum(earliest) - 1]
+    answers = np.rec.fromarrays([records["hash"], first_doc_ids, earliest], dtype=_REPEAT)
     repeats = ~earliest | records["seen_twice"]
-    return _pack(records[repeats], senders[repeats], packets["recipient"][0].as_py())
+    return _pack(answers[repeats], senders[repeats], packets["recipient"][0].as_py())
 
 
 def _matches(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,14 +242,32 @@ def _pack(records: np.ndarray, recipients: np.ndarray, sender: int) -> pa.Table:
     """One row per recipient. Records are stored byte plane by byte plane, which the shuffle compresses well."""
     order = np.argsort(recipients, kind="stable")
     recipients = recipients[order].astype(np.int64)
-    planes = np.asarray(records[order]).view(np.uint8).reshape(-1, records.itemsize)
+    planes = np.asarray(records[order]).view(np.uint8).reshape(-1, records.itemsize).T
     firsts = np.flatnonzero(changes(recipients))
-    payloads = pa.array([part.T.tobytes() for part in np.split(planes, firsts)[1:]], pa.binary())
+    bounds, data = np.append(firsts, len(records)), np.empty(planes.size, np.uint8)
+    for plane, places in zip(planes, _plane_places(bounds, records.itemsize)):
+        data[places] = plane
+    offsets = (bounds * records.itemsize).astype(np.int32)
+    payloads = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     return pa.table({"recipient": recipients[firsts], "sender": np.full(len(firsts), sender), "payload": payloads})
 
 
 def _unpack(packets: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of some packets, and who sent each."""
-    parts = [np.frombuffer(load, np.uint8).reshape(dtype.itemsize, -1).T for load in packets["payload"].to_pylist()]
-    records = np.concatenate([np.empty(0, np.uint8), *(part.ravel() for part in parts)]).view(dtype)
-    return records, np.repeat(packets["sender"].to_numpy(), np.array([len(part) for part in parts], int))
+    data, offsets = utf8_bytes(packets["payload"].combine_chunks())
+    bounds, records = offsets // dtype.itemsize, np.empty(len(data), np.uint8)
+    for plane, places in enumerate(_plane_places(bounds, dtype.itemsize)):
+        records[plane :: dtype.itemsize] = data.take(places)
+    return records.view(dtype), np.repeat(packets["sender"].to_numpy(), np.diff(bounds))
+
+
+def _plane_places(bounds: np.ndarray, n_planes: int) -> Iterator[np.ndarray]:
+    """For each byte plane, where the records' bytes lie in a row of packets that begin at the given records.
+
+    A large corpus has so many buckets that most packets hold one record, so nothing is done packet by packet.
+    """
+    sizes = np.diff(bounds)
+    places, steps = np.arange(bounds[-1]) + np.repeat(bounds[:-1] * (n_planes - 1), sizes), np.repeat(sizes, sizes)
+    for _ in range(n_planes):
+        yield places
+        places = places + steps

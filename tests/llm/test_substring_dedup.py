@@ -6,17 +6,25 @@ import re
 from itertools import groupby
 
 import pytest
+import xxhash
 
+from starload.llm import frames, substring_dedup
 from starload.llm.queries import repeated_passages
 from starload.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashing_columns, words
 from tests.support.compare import assert_same_rows
 
 
+def place_in_corpus(row):
+    doc_id, content = row[0], (row[1] or "").encode()
+    seed = 42 if doc_id is None else xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+    return doc_id is None, doc_id or 0, xxhash.xxh64_intdigest(content, seed) >> 32, content
+
+
 def brute_force(rows, window):
     """(doc_id, kept words, n_words, n_removed, repeats) of each row."""
     first_seen, results = {}, []
-    for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode())):
+    for doc_id, text, *_ in sorted(rows, key=place_in_corpus):
         own, origins = words(text), {}
         removed = [False] * len(own)
         for start in range(len(own) - window + 1):
@@ -65,6 +73,22 @@ def test_hot_blocks_in_many_contexts_and_overlapping_repeats(spark, window, voca
     assert_same_rows(found_by(documents(spark, rows), window, group_bytes=500), brute_force(rows, window))
 
 
+def test_no_group_is_large_when_most_rows_share_an_id_or_are_equal(spark, monkeypatch):
+    dice = random.Random(3)
+    passages = [prose(dice, 25) for _ in range(40)]
+    rows = [(doc_id, f"{prose(dice, 9)} {dice.choice(passages)}") for doc_id in (None, 7) for _ in range(150)]
+    rows += [(7, f"{prose(dice, 30)} {passages[0]}")] * 200 + [(None, "too short to repeat")] * 100
+
+    class SmallGroup(substring_dedup._Group):
+        def __init__(self, docs):
+            assert len(docs) <= 30
+            super().__init__(docs)
+
+    monkeypatch.setattr(frames, "BUNDLE_ROWS", 4)
+    monkeypatch.setattr(substring_dedup, "_Group", SmallGroup)
+    assert_same_rows(found_by(documents(spark, rows), 20, group_bytes=3000), brute_force(rows, 20))
+
+
 def test_layout_and_null_texts_survive(spark):
     rows = [(1, "a b c"), (2, " x\t\ta b c\n\ny  z\n"), (3, None), (4, "a b c")]
     texts = remove_repeats(documents(spark, rows), 3).select("doc_id", "text")
