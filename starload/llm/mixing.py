@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.frames import digest, numbered_copies, packed, uniform, unpacked
+from starload.llm.frames import bundled, digest, numbered_copies, uniform, unpacked
 from starload.llm.tokens import changes
 from starload.operators.columns import with_computed
 from starload.operators.skew import lookup
@@ -43,17 +43,19 @@ def mix_sources(
     and so are the source's ``rate``, the document's ``n_copies`` and this ``copy``'s number from 0.
 
     Null is a source of its own. Null and empty texts have size 0 and are drawn at their source's rate; a
-    source of size 0 has rate 0. Rows with the same id, null or not, and the same text draw the same count.
+    source of size 0 has rate 0. A draw depends on the whole row, so ids may be null or repeated. Equal rows
+    count as so many documents: a bundle of them draws one ``n_copies`` at the sum of their means, which has the
+    distribution of the sum of their own draws.
     """
     size = F.octet_length("text") if size is None else size
     name = F.col(source).cast("string")
     rates = repetition_rates(docs.select(name.alias("source"), size.alias("size")), weights, exponent, budget)
-    rows = packed(docs, source=digest(name), identity=digest(F.col("doc_id"), F.col("text")))
-    rated = lookup(rows, rates.select(digest(F.col("source")).alias("source"), "rate"), ["source"], ["identity"])
+    rows, identity = bundled(docs, source=digest(name)), ["key", "bundle"]
+    rated = lookup(rows, rates.select(digest(F.col("source")).alias("source"), "rate"), ["source"], identity)
 
-    drawn = with_computed(rated, n_copies=poisson_quantile(uniform(seed, "copies", "identity"), F.col("rate")))
-    copies = numbered_copies(drawn, "n_copies", "copy")
-    keyed = copies.withColumn("shuffle_key", F.xxhash64(F.lit(seed), "identity", "copy"))
+    count = poisson_quantile(uniform(seed, "copies", *identity), F.col("rate") * F.col("times"))
+    copies = numbered_copies(with_computed(rated, n_copies=count), "n_copies", "copy")
+    keyed = copies.withColumn("shuffle_key", F.xxhash64(F.lit(seed), *identity, "copy"))
     added = {column: F.col(column) for column in ("rate", "n_copies", "copy", "shuffle_key") if annotate}
     return unpacked(keyed.repartition("shuffle_key").sortWithinPartitions("shuffle_key"), **added)
 

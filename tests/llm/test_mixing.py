@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starload.llm import frames
 from starload.llm.mixing import mix_sources, poisson_quantile
 from starload.llm.queries import source_mixture
 from starload.scratch import local_table
@@ -58,6 +59,14 @@ def test_result_depends_on_the_seed_but_not_on_partitioning_or_the_kind_of_join(
     assert mixed(5, seed=0) == first
 
 
+def test_a_source_of_equal_rows_meets_its_weight_and_is_shuffled_apart(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BUNDLE_ROWS", 100)
+    docs = documents(spark, ROWS[:6000] + [(None, "the same again", None, "echo")] * 3000)
+    mixed = mix_sources(docs, {"web": 1, "echo": 1}, budget=9000, size=F.lit(1)).collect()
+    assert Counter(row.source for row in mixed) == pytest.approx({"web": 4500, "echo": 4500}, rel=0.05)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
+
+
 def test_odd_rows_are_copied_whole(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mixed = mix_sources(docs, exponent=1, budget=12 * len(odd_rows()), size=F.lit(1), annotate=False)
