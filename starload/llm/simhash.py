@@ -76,7 +76,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row, with all its columns, of each of :func:`near_duplicate_groups`: one with the smallest id."""
     components = _components(_fingerprints(docs, shingle_words), max_distance)
     keepers = components.where(F.col("fingerprint") == F.col("root")).select("first.key")
-    return unpacked(packed(docs, key=_row_key()).join(keepers, "key", "left_semi").dropDuplicates(["key"]))
+    # Equal rows are combined first, within each task, so that no key is hot. The join reuses that shuffle.
+    return unpacked(packed(docs, key=_row_key()).dropDuplicates(["key"]).join(keepers, "key", "left_semi"))
 
 
 def _row_key() -> Column:
