@@ -12,7 +12,7 @@ from starload.scratch import pin
 # A table of fixed-width rows is broadcast up to this many of them: a few megabytes.
 BROADCAST_ROWS = 100_000
 
-# A key outside the commonest so many has at most that fraction of the rows, and needs no splitting.
+# A key with less than one in so many of the rows needs no splitting. No more keys than that can have more.
 _HOT_KEYS = 50_000
 _ROWS_PER_SALT = 200
 
@@ -36,9 +36,19 @@ def lookup(
     if table.count() * width <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
 
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
-    hot = F.broadcast(sizes.where(F.col("salts") > 1).orderBy(F.desc("salts"), *keys).limit(_HOT_KEYS))
+    hot = F.broadcast(hot_keys(rows, keys))
     salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(4 * shuffle_partitions(rows)))
     dealt = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(*spread), salts))
     repeated = table.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need splitting, at most ``_HOT_KEYS``, and the number of ``salts`` that each could fill.
+
+    They are picked by their share. Ranking them would bring every frequent key to one place.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
+    frequent = pin(sizes.where(F.col("salts") > 1))
+    total = frequent.agg(F.sum("salts")).first()[0] or 0
+    return frequent.where(F.col("salts") * _HOT_KEYS >= total)

@@ -16,3 +16,11 @@ def test_a_hot_key_is_split_over_tasks_without_changing_the_join(spark, monkeypa
         joined = skew.lookup(rows, table, ["key"], ["id"], "left").withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:3] for row in joined], rows.join(table, "key", "left"))
     assert len({row.task for row in joined if row.key == 7}) > 4
+
+
+def test_hot_keys_stay_few_however_many_are_frequent(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_HOT_KEYS", 10)
+    monkeypatch.setattr(skew, "_ROWS_PER_SALT", 3)
+    rows = spark.range(3000).select("id", F.expr("if(id < 900, -1, id % 100)").alias("key"))
+    assert_same_rows(skew.hot_keys(rows, ["key"]), [(-1, 300)])
+    assert skew.hot_keys(rows, ["id"]).isEmpty()
