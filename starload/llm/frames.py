@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
@@ -38,13 +40,18 @@ def digest(*columns: Column) -> Column:
 
 def row_digest(schema: StructType) -> Column:
     """The :func:`digest` of all that is in ``row``, for packed rows of this schema."""
+    return digest(*hashable_columns(schema))
+
+
+def hashable_columns(schema: StructType) -> list[Column]:
+    """The columns in ``row``, with nested ones as JSON, since Spark does not hash maps."""
 
     def hashable(field: StructField) -> Column:
         value = F.col("row")[field.name]
         is_nested = isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))
         return F.to_json(value, _WHOLE_TIMES) if is_nested else value
 
-    return digest(*map(hashable, schema))
+    return list(map(hashable, schema))
 
 
 def uniform(seed: int, purpose: str, *columns: Column | str) -> Column:
@@ -52,6 +59,16 @@ def uniform(seed: int, purpose: str, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns), 11) / float(1 << 53)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, drawn by hash; all of them if there are no more rows than that.
+
+    Only rows with a low draw are ranked, so the tasks together hand in little more than the sample.
+    """
+    draw = uniform(seed, "sample", *rows.columns)
+    share = (max_rows + 8 * math.sqrt(max_rows) + 16) / max(rows.count(), 1)
+    return rows.where(draw < share).distinct().orderBy(draw, *rows.columns).limit(max_rows)
+
+
 def numbered_copies(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Each row ``count`` times, numbered from 0 in column ``name``. Two steps keep the arrays short."""
     step, last = 4096, F.col(count) - 1

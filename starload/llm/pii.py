@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm import semi_crf
-from starload.llm.frames import uniform
+from starload.llm.frames import bounded_sample
 from starload.llm.pii_examples import KINDS, made_up_examples
 from starload.llm.pii_features import TRIGGER_HINT, Tokens, luhn_sum
 from starload.llm.semi_crf import Batch, Segments, SemiCrf
@@ -107,10 +107,11 @@ def starter_model(n_examples: int = 5_000) -> SemiCrf:
 def fit_span_model(annotated: DataFrame, max_rows: int = 20_000, epochs: int = 2, seed: int = 0) -> SemiCrf:
     """Train on at most ``max_rows`` sentences or paragraphs, drawn by hash, with ``text`` and its true ``spans``.
 
-    Spans of other kinds than ``KINDS``, or that are no candidate segment, count as unmarked text.
+    Spans of other kinds than ``KINDS``, or that are no candidate segment, count as unmarked text. Equal rows
+    count once.
     """
     rows = annotated.select(valid_text(F.col("text")).alias("text"), "spans")
-    drawn = rows.orderBy(uniform(seed, "examples", "text"), "text").limit(max_rows).collect()
+    drawn = bounded_sample(rows, max_rows, seed).collect()
     return _fit([(text, [(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in drawn], epochs)
 
 

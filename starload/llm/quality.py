@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.boosting import Boosting, Forest
-from starload.llm.frames import packed, uniform, unpacked
+from starload.llm.frames import bounded_sample, packed, unpacked
 from starload.llm.tokens import (
     Words,
     covered,
@@ -66,13 +66,13 @@ def fit_quality_model(
     """Fit the trees to at most ``max_rows`` documents, drawn by hash from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     Only their statistics are collected. Labels with a null are ignored; without any label, every score is 0.5.
+    A repeated label counts once, and of several documents with its id, the one with the fewest words is taken.
     """
     known = labels.select("doc_id", (F.col("quality").cast("double") > 0).alias("good")).na.drop()
-    drawn = known.orderBy(uniform(seed, "labels", "doc_id"), "doc_id", "good").limit(max_rows)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, max_rows, seed)), "doc_id")
     features = over_texts(F.col("text"), lambda texts: rows_as_lists(_features(_statistics(texts))), "array<double>")
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("good", features.alias("features"))
-    # Repeated ids may have multiplied the rows, so the bound is applied once more.
-    table = sample.orderBy(uniform(seed, "rows", "features"), "good").limit(max_rows).toArrow()
+    sample = labelled.withColumn("features", features).groupBy(known.columns).agg(F.min("features").alias("features"))
+    table = sample.toArrow().sort_by([(name, "ascending") for name in known.columns])
     matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return boosting.fit(matrix, table["good"].to_numpy().astype(float), list(FEATURES.values()))
 

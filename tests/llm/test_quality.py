@@ -53,6 +53,16 @@ def test_trees_are_accurate_on_held_out_labels(spark, sample):
         assert np.mean([(score >= 0.5) == label for score, quality in judged if quality == label]) > 0.9
 
 
+def test_the_training_sample_stays_bounded_when_most_documents_share_an_id(spark):
+    class Recorder:
+        def fit(self, features, labels, directions):
+            return np.exp(features[:, 0]).round().tolist(), labels.tolist()
+
+    docs = documents(spark, [(1, "word " * count) for count in range(3, 200)] + [(2, "two words")])
+    labels = local_table(spark, [(1, 1), (1, 1), (2, 0)], "doc_id bigint, quality int")
+    assert fit_quality_model(docs, labels, boosting=Recorder()) == ([3, 2], [1, 0])
+
+
 @pytest.fixture(scope="module")
 def wavy():
     """Labels whose true chance rises and falls in the first two features."""
