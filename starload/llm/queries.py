@@ -109,7 +109,7 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier 20-word windows, and a digest of the words that stay."""
-    cut = remove_repeats(read_table(spark, folder, "documents"), min_words=20)
+    cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), min_words=20)
     single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D]\s*| \s+", " "))
     n_repeats = F.size("repeats").cast("bigint")
     return cut.select(

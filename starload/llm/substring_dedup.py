@@ -15,6 +15,7 @@ distinct hash once, packed with the others for the same bucket of the index, and
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +23,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from starload.llm.frames import bundled, numbered_copies
+from starload.llm.frames import bundled, hashable_columns, numbered_copies, packed
 from starload.llm.tokens import (
     Words,
     changes,
@@ -37,10 +40,7 @@ from starload.llm.tokens import (
 )
 
 _PACKETS = "recipient bigint, sender bigint, payload binary"
-_RESULT = (
-    "doc_id bigint, text string, n_words bigint, n_removed bigint, "
-    "repeats array<struct<start: bigint, end: bigint, first_doc_id: bigint>>, times bigint"
-)
+_ADDED = "n_words bigint, n_removed bigint, repeats array<struct<start: bigint, end: bigint, first_doc_id: bigint>>"
 
 # A probe is 30 bits of its hash and two flags. A chance hit only costs an extension that finds nothing.
 _PROBE = np.dtype("<u4")
@@ -58,22 +58,31 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_bytes: int = 6 <<
     Earlier means in a document with a smaller id, or further up in the same one. Words are split at ASCII
     white space and compared unchanged; windows are judged on the input, not on what is left.
 
-    Returns a row for each input row, without its other columns: ``doc_id``, the remaining ``text`` in its
-    layout, ``n_words``, ``n_removed`` and ``repeats``. Those are the maximal removed runs, as word offsets
+    Returns a row for each input row: ``doc_id``, the remaining ``text`` in its layout, the row's other
+    columns, ``n_words``, ``n_removed`` and ``repeats``. Those are the maximal removed runs, as word offsets
     with the end excluded, and the document in which their first window first occurs.
 
     A null text stays null and has no words. Null ids come last. Rows with the same id come in the order of the
-    upper 32 bits of ``xxhash64(doc_id, text)`` and then of their texts, and the second of two equal rows is a repeat.
+    upper 32 bits of ``xxhash64(doc_id, text, other columns)`` and then of their texts, and the second of two equal
+    rows is a repeat. An empty table gives an empty one.
 
-    A task holds about ``group_bytes`` of text and some twenty times that in arrays, however many rows share an
+    A task holds about ``group_bytes`` of rows and some twenty times that in arrays, however many rows share an
     id, a text or both. Extensions are compared by a 64-bit hash within a bucket that an independent hash chooses;
     as the buckets grow in number with the corpus, a false repeat is expected about once in a few hundred terabytes.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    parts = max(math.ceil(size / group_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    search, ranked = _Search(min_words, parts), _ranked(docs)
+    added = StructType.fromDDL(_ADDED)
+    taken = ("doc_id", "text", *added.names)
+    others = {f"other_{place}": name for place, name in enumerate(docs.columns) if name.lower() not in taken}
+    rows = _renamed(docs, others)
+    parts = max(math.ceil(_total_bytes(rows) / group_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    search, ranked = _Search(min_words, parts), _ranked(rows)
+    schema = StructType([*ranked.drop("rank").schema, *added]).toNullable()
+    layout = to_arrow_schema(schema)
+
+    def cut_group(group: pa.Table, found: pa.Table) -> pa.Table:
+        return search.cut(group, found).select(layout.names).cast(layout)
 
     def groups():
         # All three uses have the same plan, so Spark runs their shuffle once.
@@ -84,19 +93,30 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_bytes: int = 6 <<
     anchors = probes.groupBy("recipient").applyInArrow(_find_anchors, _PACKETS).groupBy("recipient")
     extensions = groups().cogroup(anchors).applyInArrow(lambda group, found: search.extend(group, found), _PACKETS)
     repeats = extensions.groupBy("recipient").applyInArrow(_find_earliest, _PACKETS).groupBy("recipient")
-    cut = groups().cogroup(repeats).applyInArrow(lambda group, found: search.cut(group, found), _RESULT)
-    return numbered_copies(cut, "times", "copy").drop("times", "copy")
+    cut = numbered_copies(groups().cogroup(repeats).applyInArrow(cut_group, schema), "times", "copy")
+    return cut.select("doc_id", "text", *(F.col(alias).alias(name) for alias, name in others.items()), *added.names)
+
+
+def _renamed(docs: DataFrame, others: dict[str, str]) -> DataFrame:
+    """A long ``doc_id``, a valid ``text``, and the other columns under names that no working column has."""
+    text = F.when(F.col("text").isNotNull(), valid_text(F.col("text")))
+    rows = packed(docs, doc_id=F.col("doc_id").cast("bigint"), text=text)
+    return rows.select("doc_id", "text", *(F.col("row")[name].alias(alias) for alias, name in others.items()))
+
+
+def _total_bytes(rows: DataFrame) -> int:
+    sizes = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + 8 for name in rows.columns)
+    return rows.agg(sum(map(F.sum, sizes))).first()[0] or 0
 
 
 def _ranked(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, the ``times`` that the row stands for, and an evenly spread ``rank`` among rows of its id.
+    """Add the ``times`` that a row stands for, and an evenly spread ``rank`` among rows of its id.
 
     Groups are ranges of ranks, so of two rows with one id, that in the lower group is the earlier.
     A row's further copies rank above all first ones.
     """
-    text = F.when(F.col("text").isNotNull(), valid_text(F.col("text")))
-    rows = bundled(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")))
-    first = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.text"), 32)
+    rows = bundled(docs)
+    first = F.shiftrightunsigned(F.xxhash64(*hashable_columns(docs.schema)), 32)
     further = F.shiftrightunsigned(F.xxhash64("key", "bundle"), 32) + (1 << 32)
     return rows.select("row.*", "times", F.when(F.col("bundle") == 0, first).otherwise(further).alias("rank"))
 
@@ -185,7 +205,7 @@ class _Search:
         doc, origin = group.doc[begins], origins[np.searchsorted(starts, begins)]
         has_text = group.docs["text"].is_valid().to_numpy()
         return pa.table({
-            "doc_id": group.docs["doc_id"],
+            **dict(zip(group.docs.column_names, group.docs.columns)),
             "text": group.texts_without(removed).take(pa.array(np.arange(len(docs)), mask=~has_text)),
             "n_words": group.counts,
             "n_removed": np.bincount(group.doc[removed], minlength=len(docs)),
@@ -196,7 +216,6 @@ class _Search:
                 end=ends - group.first[doc],
                 first_doc_id=pa.array(origin, mask=origin == _UNNAMED),
             ),
-            "times": group.docs["times"],
         })
 
     def _probes(self, group: _Group) -> tuple[np.ndarray, np.ndarray]:

@@ -7,10 +7,12 @@ from itertools import groupby
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from starload.llm import frames, substring_dedup
 from starload.llm.queries import repeated_passages
 from starload.llm.substring_dedup import remove_repeats
+from starload.scratch import pin
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashing_columns, words
 from tests.support.compare import assert_same_rows
 
@@ -78,6 +80,7 @@ def test_no_group_is_large_when_most_rows_share_an_id_or_are_equal(spark, monkey
     passages = [prose(dice, 25) for _ in range(40)]
     rows = [(doc_id, f"{prose(dice, 9)} {dice.choice(passages)}") for doc_id in (None, 7) for _ in range(150)]
     rows += [(7, f"{prose(dice, 30)} {passages[0]}")] * 200 + [(None, "too short to repeat")] * 100
+    rows += [(8, passages[1], None, f"site {number}") for number in range(100)]
 
     class SmallGroup(substring_dedup._Group):
         def __init__(self, docs):
@@ -95,6 +98,20 @@ def test_layout_and_null_texts_survive(spark):
     assert_same_rows(texts, [(1, "a b c"), (2, " x\t\ty  z\n"), (3, None), (4, "")])
 
 
+def test_other_columns_of_any_type_come_back_with_their_rows(spark):
+    rows = [(1, "a b c", "en", "s0"), (2, "x a b c", "fr", None), (2, "x a b c", "de", "s1"), (None, None, None, "s2")]
+    docs = with_clashing_columns(documents(spark, rows + rows[:1])).withColumns({
+        "seen": F.timestamp_micros("doc_id"),
+        "times": F.array(F.struct(F.timestamp_micros("doc_id").alias("at"), F.lit(1).alias("count"))),
+        "other_2": F.col("doc_id").cast("decimal(20, 2)"),
+    })
+    cut = pin(remove_repeats(pin(docs), 3))
+    before, after = (each.drop("text", "n_words", "n_removed", "repeats") for each in (docs, cut))
+    assert after.dtypes == before.dtypes
+    assert sorted(map(repr, after.collect())) == sorted(map(repr, before.collect()))
+    assert_same_rows(cut.select("doc_id", "n_removed"), [(1, 0), (1, 3), (2, 3), (2, 4), (None, 0)])
+
+
 def test_texts_are_shuffled_once(spark, sample, capsys):
     result = remove_repeats(spark.read.parquet(f"{sample}/documents.parquet"))
     result.collect()
