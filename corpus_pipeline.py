@@ -1,47 +1,67 @@
 """From raw documents to training shards: language, near duplicates, benchmark leaks, mixture, shards.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns that they were given. What becomes of null and empty texts and of repeated
-rows is up to each stage's operator: the first stage drops texts without a letter, the second leaves one of any
-equal rows, and the later ones keep what they get. An empty table passes through all five.
+All but the last return the columns that they were given, whatever their names. Every stage reads whole texts,
+takes nulls in any column, and gives an empty table for an empty one.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.filesystem import FileSystem, OwnFolder, literal_path
 from starload.llm.decontamination import drop_contaminated
 from starload.llm.language import fit_text_model, keep_languages
 from starload.llm.mixing import mix_sources
 from starload.llm.queries import N_SHARDS, read_table
-from starload.llm.sharding import assign_shards
+from starload.llm.sharding import assign_shards, write_shards
 from starload.llm.simhash import drop_near_duplicates
 from starload.scratch import pin
+from starload.session import build_session
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not confidently in one of the corpus's labelled languages."""
+    """Drop the documents that are not confidently in one of the corpus's labelled languages.
+
+    Null and empty texts, and those without a letter, go. Equal rows stay or go together.
+    """
     return keep_languages(docs, fit_text_model(docs), host=F.col("source"), declared=F.col("lang"))
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts form one group. Of equal rows one stays, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the ``benchmark`` table."""
+    """Drop the documents that overlap an item of the ``benchmark`` table.
+
+    Null and empty texts stay. Equal rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin large sources and repeat small ones, and shuffle. A document's copies keep its id."""
+    """Thin large sources and repeat small ones, and shuffle. A document's copies keep its id.
+
+    Null and empty texts are drawn at their source's rate, and equal rows count as so many documents.
+    """
     return mix_sources(docs, annotate=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, copies included, a ``shard`` and a ``slot``, so that each shard has the mixture."""
+    """Give every row, copies included, a ``shard`` and a ``slot``, so that each shard has the mixture.
+
+    No row goes, whatever its text. The two columns replace any of the same name.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
@@ -60,3 +80,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = pin(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like :func:`run`, but keep each stage's result in ``output/<stage>``, and return how many rows each has.
+
+    A stage's folder appears whole, by a rename, and a stage whose folder exists is not run. So a job that was
+    stopped goes on where it was, and other input needs another ``output``. The last folder holds the shards.
+    """
+    files = FileSystem(spark, output)
+    docs, counts = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not files.exists(target := f"{output}/{name}"):
+            draft, write = OwnFolder(spark, output, "_draft-"), write_shards if stage is shard else pin
+            write(stage(spark, docs, sf_dir), f"{draft.path}/rows")
+            files.move(f"{draft.path}/rows", target)
+            draft.remove()
+        docs = spark.read.schema(docs.schema).parquet(literal_path(target))
+        counts[name] = docs.count()
+    return counts
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; give it again to resume")
+    arguments = parser.parse_args()
+    for name, count in build(build_session(), arguments.tables, arguments.output).items():
+        print(f"{name}: {count} rows")
+
+
+if __name__ == "__main__":
+    main()
