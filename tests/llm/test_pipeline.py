@@ -1,10 +1,14 @@
 """The pipeline on a made-up corpus with one case for each stage to catch."""
 
 import random
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from starload.scratch import local_table, pin
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.support.deliveries import Stop, stop_at
 
 
 def write_tables(spark, folder, docs, items):
@@ -43,3 +47,43 @@ def test_each_stage_takes_effect_on_all_that_the_one_before_kept(spark, tmp_path
 
 def test_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []), [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        (corpus_pipeline.keep_originals, [1001, 1002, 2000, None]),
+        (corpus_pipeline.keep_uncontaminated, []),
+        (corpus_pipeline.shard, []),
+    ],
+)
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, tmp_path, stage, dropped):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    kept = pin(stage(spark, docs, write_tables(spark, tmp_path, docs, [(None, None), (1, "")])))
+    assert kept.drop("shard", "slot").dtypes == docs.drop("shard", "slot").dtypes
+    ids = [row.doc_id for row in kept.select("doc_id").collect()]
+    assert Counter(ids + dropped) == Counter(row[0] for row in odd_rows())
+
+
+def test_mixing_takes_odd_rows_and_only_repeats_or_drops_them(spark, tmp_path):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    mixed = pin(corpus_pipeline.mix(spark, docs, str(tmp_path)))
+    assert mixed.dtypes == docs.dtypes
+    assert set() < {tuple(row) for row in mixed.select(docs.columns[:4]).collect()} <= set(odd_rows())
+
+
+def test_a_stopped_job_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    dice = random.Random(9)
+    rows = [(number, prose(dice, 40), "en", f"s{number % 3}") for number in range(49)]
+    tables, output = write_tables(spark, tmp_path, documents(spark, rows), [(1, rows[0][1])]), str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2::2])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, corpus_pipeline, "write_shards", after=True)
+        corpus_pipeline.build(spark, tables, output)
+    assert not (tmp_path / "out" / "sharding").exists()
+
+    stop_at(monkeypatch, corpus_pipeline, "drop_contaminated", after=False)
+    assert corpus_pipeline.build(spark, tables, output) == {"decontamination": 48, "sharding": 48}
+    placed = spark.read.parquet(f"{output}/sharding").collect()
+    assert sorted(row.doc_id for row in placed) == list(range(1, 49))
+    assert {(row.shard, row.slot) for row in placed} == {(shard, slot) for shard in range(24) for slot in (0, 1)}
