@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +78,37 @@ class OverlapRule:
         return np.clip(-(-item_words * self.min_matches // self.window), self.min_item_words, self.min_matches)
 
 
+class _Hits(NamedTuple):
+    """One mask's join. The documents' seed at each word ``here`` has ``counts`` of the ``places``, from ``first`` on."""
+
+    places: np.ndarray
+    here: np.ndarray
+    first: np.ndarray
+    counts: np.ndarray
+
+    def leading(self) -> _Hits:
+        """Each seed with its first place in the benchmark."""
+        return self._replace(counts=np.minimum(self.counts, 1))
+
+    def further(self, chosen: np.ndarray) -> _Hits:
+        """The chosen seeds with all their other places."""
+        chosen = chosen & (self.counts > 1)
+        return _Hits(self.places, self.here[chosen], self.first[chosen] + 1, self.counts[chosen] - 1)
+
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In bounded parts: places in the documents, and places in the benchmark."""
+        for run in runs(self.counts, _HITS_AT_ONCE):
+            if (counts := self.counts[run]).any():
+                entries = np.repeat(self.first[run], counts) + counting(counts)
+                yield np.repeat(self.here[run], counts), self.places[entries]
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule | None = None,
+    block_bytes: int = 16 << 20,
+    every_item: bool = True,
 ) -> DataFrame:
     """Add to each document its ``overlaps`` with the benchmark's items, which have an ``item_id`` and a ``text``.
 
@@ -88,18 +118,21 @@ def find_contamination(
 
     A benchmark of up to ``block_bytes`` is matched while the documents are scanned, with no shuffle. A larger
     one takes a scan for each block of about that size, and then one join; the overlaps are the same.
+
+    Without ``every_item``, the same documents have overlaps, but not all are listed: a seed that many items share
+    is tried against the others only if the document has no overlap with the first item of any seed.
     """
     rule = rule or OverlapRule()
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text(F.col("text")).alias("text")).distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) / block_bytes)
     if n_blocks <= 1:
-        return docs.withColumn("overlaps", F.sort_array(_overlaps(F.col("text"), items, rule)))
+        return docs.withColumn("overlaps", F.sort_array(_overlaps(F.col("text"), items, rule, every_item)))
 
     key = digest(F.col("doc_id"), F.col("text"))
     found = []
     for block in range(n_blocks):
         in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        matched = docs.select(key.alias("key"), _overlaps(F.col("text"), in_block, rule).alias("overlaps"))
+        matched = docs.select(key.alias("key"), _overlaps(F.col("text"), in_block, rule, every_item).alias("overlaps"))
         found.append(pin(matched).where(F.size("overlaps") > 0))
     merged = reduce(DataFrame.union, found).groupBy("key").agg(F.flatten(F.collect_set("overlaps")).alias("overlaps"))
     overlaps = F.coalesce(F.sort_array("overlaps"), F.array().cast(_OVERLAPS))
@@ -109,12 +142,12 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:
     """The documents, unchanged, for which :func:`find_contamination` finds no overlap."""
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    return unpacked(find_contamination(rows, benchmark, rule).where(F.size("overlaps") == 0))
+    return unpacked(find_contamination(rows, benchmark, rule, every_item=False).where(F.size("overlaps") == 0))
 
 
-def _overlaps(text: Column, block: DataFrame, rule: OverlapRule) -> Column:
+def _overlaps(text: Column, block: DataFrame, rule: OverlapRule, every_item: bool) -> Column:
     index = block.sparkSession.sparkContext.broadcast(_seed_index(block.toArrow(), rule))
-    return over_texts(text, lambda texts: _match(texts, index.value, rule), _OVERLAPS)
+    return over_texts(text, lambda texts: _match(texts, index.value, rule, every_item), _OVERLAPS)
 
 
 def _seed_index(items: pa.Table, rule: OverlapRule) -> dict:
@@ -135,14 +168,22 @@ def _seed_index(items: pa.Table, rule: OverlapRule) -> dict:
     return {"hashes": hashes, "item": item, "ids": ids, "needed": needed, "tables": tables, "sieve_bits": sieve_bits}
 
 
-def _match(texts: pa.Array, index: dict, rule: OverlapRule) -> pa.Array:
+def _match(texts: pa.Array, index: dict, rule: OverlapRule, every_item: bool) -> pa.Array:
     words = Words(folded(texts), LETTERS_AND_DIGITS)
     hashes = words.hashes()
     stride = len(hashes) + 1
-    matched = np.empty(0, np.int64)
-    for here, there in _seed_hits(hashes, index, rule):
-        item, word = _verify(here, there, hashes, words.text, index, rule)
-        matched = np.union1d(matched, item * stride + word)
+
+    def with_verified(matched: np.ndarray, hits: _Hits) -> np.ndarray:
+        for here, there in hits.pairs():
+            item, word = _verify(here, there, hashes, words.text, index, rule)
+            matched = np.union1d(matched, item * stride + word)
+        return matched
+
+    by_mask = list(_seed_hits(hashes, index, rule))
+    matched = reduce(with_verified, map(_Hits.leading, by_mask), np.empty(0, np.int64))
+    is_open = np.ones(len(texts), bool)
+    is_open[words.text[matched % stride]] = every_item
+    matched = reduce(with_verified, (hits.further(is_open[words.text[hits.here]]) for hits in by_mask), matched)
 
     # Equal words belong to one overlap while no more lie between them than a window may have substituted.
     item, word = np.divmod(matched, stride)
@@ -164,15 +205,13 @@ def _match(texts: pa.Array, index: dict, rule: OverlapRule) -> pa.Array:
     )
 
 
-def _seed_hits(hashes: np.ndarray, index: dict, rule: OverlapRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The join of both sides' seeds, in bounded parts: places in the documents, and places in the benchmark."""
+def _seed_hits(hashes: np.ndarray, index: dict, rule: OverlapRule) -> Iterator[_Hits]:
+    """The join of both sides' seeds, mask by mask."""
     for seed, (known, places, sieve) in zip(rule.seeds(), index["tables"]):
         seeds = window_hashes(hashes, seed)
         here = np.flatnonzero(sieve.take((seeds >> (64 - index["sieve_bits"])).view(np.int64)))
         first = np.searchsorted(known, seeds[here])
-        counts = np.searchsorted(known, seeds[here], side="right") - first
-        for run in runs(counts, _HITS_AT_ONCE):
-            yield np.repeat(here[run], counts[run]), places[np.repeat(first[run], counts[run]) + counting(counts[run])]
+        yield _Hits(places, here, first, np.searchsorted(known, seeds[here], side="right") - first)
 
 
 def _verify(

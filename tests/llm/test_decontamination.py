@@ -39,10 +39,25 @@ def test_edited_items_are_found_exactly_when_the_rule_says(spark, block_bytes):
         rows.append((number, f"{prose(dice, dice.randrange(4), 40)} {edited} {prose(dice, dice.randrange(4), 40)}"))
     expected = {(row[0], item[0]) for row in rows for item in items if overlaps_by_brute_force(row[1], item[1])}
 
-    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), block_bytes=block_bytes).collect()
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
+    found = find_contamination(docs, benchmark, block_bytes=block_bytes).collect()
 
     assert len(found) == len(rows) and 40 < len(expected) < 110
     assert {(row.doc_id, overlap.item_id) for row in found for overlap in row.overlaps} == expected
+    assert_same_rows(drop_contaminated(docs, benchmark), [row[:4] for row in found if not row.overlaps])
+
+
+def test_a_passage_that_many_items_share_is_not_paired_with_them_all_and_hides_no_leak(spark):
+    dice = random.Random(6)
+    instruction, opening = prose(dice, 20), prose(dice, 12)
+    items = [(number, f"{instruction} {prose(dice, 10)}") for number in range(300)]
+    items += [(number, f"{opening} x y z end{number}") for number in range(300, 600)]
+    # Every seed of the last documents lies in the shared opening, yet only one item gives them a 13th equal word.
+    rows = [(0, instruction), (1, opening), *((number, f"{opening} p q r end{number}") for number in range(300, 600))]
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), every_item=False).collect()
+    listed = {row.doc_id: {overlap.item_id for overlap in row.overlaps} for row in found}
+    assert 0 < len(listed.pop(0)) < 60
+    assert listed == {1: set()} | {number: {number} for number in range(300, 600)}
 
 
 def test_overlap_is_placed_in_code_points_despite_case_and_punctuation(spark):
