@@ -16,6 +16,7 @@ from starload.filesystem import FileSystem, OwnFolder
 from starload.operators.cleaning import is_complete
 from starload.plans.load import FILES_PER_BATCH, Loader
 from starload.scratch import Scratch, local_table
+from starload.session import run_together
 from starload.sources.csv_files import Header, survey
 from starload.sources.landing import FEED_HEADER, REJECTED_FOLDER, LandingFolder
 from starload.sources.tables import Table
@@ -63,21 +64,26 @@ def stream_into_raw_table(
     """
     spark, files = landing.spark, FileSystem(landing.spark, path)
 
-    def store(batch: DataFrame, target: str) -> None:
+    def store(batch: DataFrame, target: str) -> dict[str, str | None]:
         draft = OwnFolder(spark, path, "_draft-").path
         with Scratch(spark) as scratch:
             streamed = landing.take(batch, header, scratch)
             faults = {part: part.fault(FEED_HEADER) for part in survey(spark, streamed.paths)}
             rows = landing.read([part for part, fault in faults.items() if not fault], header, streamed)
-            rows.withColumn("run_no", F.lit(run_no)).write.parquet(draft, mode="append")
-        listed = [(part.uri, fault) for part, fault in faults.items()]
-        local_table(spark, listed, _PARTS).write.parquet(f"{draft}/_parts/all")
+            listed = {part.uri: fault for part, fault in faults.items()}
+            run_together(
+                spark,
+                lambda: rows.withColumn("run_no", F.lit(run_no)).write.parquet(draft, mode="append"),
+                lambda: local_table(spark, listed.items(), _PARTS).write.parquet(f"{draft}/_parts/all"),
+            )
         files.move(draft, target)
+        return listed
 
     def consume(batch: DataFrame, batch_id: int) -> None:
-        if not files.exists(target := f"{path}/batch={batch_id}"):
-            store(batch, target)
-        faults = dict(Table(spark, f"{target}/_parts/all", _PARTS).read().collect())
+        if files.exists(target := f"{path}/batch={batch_id}"):
+            faults = dict(Table(spark, f"{target}/_parts/all", _PARTS).read().collect())
+        else:
+            faults = store(batch, target)
         unreadable = [uri for uri, fault in faults.items() if fault]
         for uri in unreadable:
             logger.warning("rejected %s: %s", uri, faults[uri])
