@@ -7,8 +7,9 @@ leave out goes to ``refused_members`` and ``held_back_facts``. Running one again
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,42 +31,44 @@ from starload.sources.warehouse import Warehouse
 
 def load_provinces(warehouse: Warehouse, rows: DataFrame, lookup: str | DataFrame) -> None:
     """Insert unseen provinces, with coordinates from the lookup: a headed CSV file or a DataFrame."""
-    _load_dimension(warehouse, members.PROVINCE, rows, read_lookup(warehouse.spark, lookup))
+    _load_dimensions(warehouse, [members.PROVINCE], rows, read_lookup(warehouse.spark, lookup))
 
 
 def load_industries(warehouse: Warehouse, rows: DataFrame) -> None:
     """Insert unseen industry codes under the first label that a file gives them."""
-    _load_dimension(warehouse, members.INDUSTRY, rows)
+    _load_dimensions(warehouse, [members.INDUSTRY], rows)
 
 
 def load_variants(warehouse: Warehouse, rows: DataFrame) -> None:
     """Insert unseen variants, numbered after the stored ones in order of first appearance."""
-    _load_dimension(warehouse, members.VARIANT, rows)
+    _load_dimensions(warehouse, [members.VARIANT], rows)
 
 
 def load_members(warehouse: Warehouse, rows: DataFrame, lookup: str | DataFrame) -> None:
-    """Load the three dimensions side by side."""
-    run_together(
-        warehouse.spark,
-        lambda: load_provinces(warehouse, rows, lookup),
-        lambda: load_industries(warehouse, rows),
-        lambda: load_variants(warehouse, rows),
-    )
+    """Load the three dimensions from one pass over the rows."""
+    _load_dimensions(warehouse, members.DIMENSIONS, rows, read_lookup(warehouse.spark, lookup))
 
 
-def _load_dimension(warehouse: Warehouse, dimension: str, rows: DataFrame, places: DataFrame | None = None) -> None:
+def _load_dimensions(
+    warehouse: Warehouse, dimensions: Iterable[str], rows: DataFrame, places: DataFrame | None = None
+) -> None:
     """Take each unseen key from the first file with a sound offer, and record the faulty offers."""
-    spec = members.DIMENSIONS[dimension]
-    table = warehouse.tables[spec]
-    table.prepare()
-    offers = members.member_offers(complete_rows(rows), {dimension: table.read()}, places, FILE_ORDER)
+    tables = {dimension: warehouse.tables[members.DIMENSIONS[dimension]] for dimension in dimensions}
+    for table in tables.values():
+        table.prepare()
+    stored = {dimension: table.read() for dimension, table in tables.items()}
     order = [*FILE_ORDER, "first_line"]
     with Scratch(warehouse.spark) as scratch:
-        offers = scratch.pin(offers.drop("n_names"))
-        faults = {row.fault for row in offers.select("fault").distinct().collect()}
-        if None in faults:
-            warehouse.append_members(spec, members.first_sound_offers(offers, order), [*order, "name"])
-        if faults - {None}:
+        offers = scratch.pin(members.member_offers(complete_rows(rows), stored, places, FILE_ORDER).drop("n_names"))
+
+        def insert(dimension: str) -> None:
+            new = members.first_sound_offers(offers.where(F.col("dimension") == dimension), order)
+            warehouse.append_members(members.DIMENSIONS[dimension], new, [*order, "name"])
+
+        kinds = offers.select("dimension", "fault").distinct().collect()
+        run_together(warehouse.spark, *(partial(insert, dimension) for dimension, fault in kinds if not fault))
+        # All dimensions share this table, and a write that ends removes the unfinished files of any other.
+        if any(fault for _, fault in kinds):
             refused = offers.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
             warehouse.refused_members.append_absent(refused)
 

@@ -64,6 +64,21 @@ def rewritten(table, before):
     return sorted(name[6:13] for name, files in parquet_files(table.path).items() if files != before.get(name))
 
 
+def test_refusals_of_all_dimensions_are_stored_by_one_write(tables, site, monkeypatch):
+    landed = [row(1, "Wood [321]", "1"), row(1, "Timber [321]", "1", geo="Brel", variant="v" * 300)]
+    snapshot = tables(
+        landing_files=[("a.csv", datetime(2020, 5, 1))],
+        landing_rows=[("a.csv", line, *fields, None) for line, fields in enumerate(landed)],
+        place_coordinates=[("Avon", "1", "2"), ("Brel", "3", "4")],
+    )
+    refused, writes = site.warehouse.refused_members, []
+    append = refused.append
+    monkeypatch.setattr(refused, "append", lambda rows: writes.append(rows) or append(rows))
+    for _ in range(2):
+        table_loads.load_members(site.warehouse, snapshot.pending, snapshot.places)
+    assert (len(writes), values(refused, "dimension")) == (1, ["naics", "province", "variant"])
+
+
 def test_held_back_facts_follow_once_their_members_are_loaded(stored, warehouse):
     table_loads.load_facts(warehouse, stored.pending)
     assert values(warehouse.facts) == [1, 2, 3, 3, 10, 11, 12]
