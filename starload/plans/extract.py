@@ -7,7 +7,7 @@ columns, which the loader takes as the delivery ``YYYY-MM.csv``. Rows are not cl
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from starload.operators.cleaning import is_complete, missing_as_null
 from starload.operators.keys import next_id, with_match
 from starload.schema import FEED_HEADERS
 from starload.scratch import Scratch, checkpoint, local_table
-from starload.sources.csv_files import CSV_OPTIONS, feed_writer, text_schema, with_field_names
+from starload.session import overridden
+from starload.sources.csv_files import CSV_OPTIONS, feed_writer, text_schema, with_field_names, written_in_place
 from starload.sources.landing import CSV_SUFFIX
 from starload.sources.releases import monthly_source
 from starload.sources.tables import Table
@@ -28,6 +29,12 @@ from starload.sources.tables import Table
 # The cursor of an extract that has not exported anything yet.
 NOT_STARTED = "0000-00"
 
+# A backlog of more rows than this is exported in instalments. Each may have to scan the whole source, so
+# their size grows with the backlog, and their number does not.
+INSTALMENT_ROWS = 1_000_000
+_INSTALMENT_SHARE = 0.2
+_SPLITS_PER_CORE = 12
+
 _CURSOR = "dest_folder string, start_month string, last_month string"
 _SAVE = "dest_folder string, last_month string, id bigint"
 _OWN_FOLDER = "."
@@ -37,12 +44,12 @@ def export_months(rows: DataFrame, folder: str, below: Sequence[str] = ()) -> li
     """Export every month of the rows, replacing earlier exports of those months and no others; return them.
 
     Rows whose ``ref_date`` is no month are left out. ``below`` names columns to split by first.
-    The rows are read once, and a large month is written by many tasks.
+    The rows are read once and not shuffled: a month is written by all the tasks that read some of it.
     """
     dated = rows.where(is_month(F.col("ref_date")))
     named = dated.withColumn("file_name", F.concat("ref_date", F.lit(CSV_SUFFIX)))
-    gathered, written = named.hint("rebalance", *below, "file_name"), Observation()
-    writer = feed_writer(gathered.observe(written, F.collect_set("ref_date").alias("months")), *below, "file_name")
+    placed, written = written_in_place(named), Observation()
+    writer = feed_writer(placed.observe(written, F.collect_set("ref_date").alias("months")), *below, "file_name")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
     return sorted(written.get["months"])
 
@@ -116,12 +123,32 @@ def extract_backlog(source: DataFrame, cursors: DataFrame) -> DataFrame:
     return targets.join(ahead, "dest_folder", "left").fillna(0)
 
 
+def _sizes_ahead(source: DataFrame, cursors: DataFrame) -> dict[str, int]:
+    """The rows of each month that some cursor has yet to pass. The calendar bounds the result."""
+    earliest = cursors.agg(F.min(target_month())).first()[0]
+    ahead = source.where((F.col("ref_date") >= F.lit(earliest)) & is_month(F.col("ref_date")))
+    return dict(ahead.groupBy("ref_date").count().collect())
+
+
+def _instalments(sizes: Mapping[str, int]) -> list[list[str]]:
+    """Cut months, given with their rows, into consecutive runs. Only a single month can exceed the share of one."""
+    most = max(INSTALMENT_ROWS, sum(sizes.values()) * _INSTALMENT_SHARE)
+    instalments, filled = [], 0
+    for month, size in sorted(sizes.items()):
+        if not instalments or filled + size > most:
+            instalments.append([])
+            filled = 0
+        instalments[-1].append(month)
+        filled += size
+    return instalments
+
+
 class Extract:
     """An incremental extract into ``folder``, which saves its progress in ``folder/_cursors``.
 
     ``starts`` (``dest_folder``, ``start_month``, ``last_month``) says where each cursor stands until
     it has been saved. With ``fan_out``, each exports into its own ``folder/dest_folder=<name>``, and
-    one pass over the source serves them all. Without it there is one, which exports into ``folder``.
+    one reading of a month serves them all. Without it there is one, which exports into ``folder``.
     """
 
     def __init__(self, folder: str, starts: DataFrame, fan_out: bool = False):
@@ -141,25 +168,39 @@ class Extract:
     def run(self, source: DataFrame, max_months: int | None = None, skip_gaps: bool = False) -> list[str]:
         """Export the due months, then move the cursors; return the months.
 
-        A stop between the two steps only makes the next run replace the same exports.
+        A large backlog goes in instalments, with the cursors saved after each. A stop between the two steps
+        only makes the next run replace the exports of that instalment.
         """
         FileSystem(self.spark, self.folder).make_folder(self.folder)
+        cursors, sizes = self.cursors(), {}
         if max_months == 1 and not skip_gaps:
             # The cursors alone name the month, and the export tells whether the source has it.
-            due = self.cursors().select("dest_folder", target_month().alias("ref_date")).dropna()
+            due = cursors.select("dest_folder", target_month().alias("ref_date")).dropna()
         else:
-            due = due_months(source, self.cursors(), max_months, skip_gaps)
+            sizes = _sizes_ahead(source, cursors)
+            present = local_table(self.spark, sizes.items(), "ref_date string, n_rows bigint")
+            due = due_months(present, cursors, max_months, skip_gaps)
         with Scratch(self.spark) as scratch:
             due = scratch.pin(due)
-            if not (wanted := [row.ref_date for row in due.select("ref_date").distinct().collect()]):
+            if not (takers := due.groupBy("ref_date").count().collect()):
                 return []
-            # The literal months let the scan skip the others before any join.
-            rows = source.where(F.col("ref_date").isin(wanted))
-            if self._below:
-                rows = rows.join(due, "ref_date").select(*source.columns, *self._below)
-            if months := export_months(rows, self.folder, self._below):
-                exported = due.where(F.col("ref_date").isin(months))
-                self.save_cursors(exported.groupBy("dest_folder").agg(F.max("ref_date").alias("last_month")))
+            backlog = {month: sizes.get(month, 0) * count for month, count in takers}
+            instalments = _instalments(backlog)
+            # The months may lie in a small stretch of the source, which should still keep all cores busy.
+            splits = _SPLITS_PER_CORE * self.spark.sparkContext.defaultParallelism
+            finer = {"spark.sql.files.minPartitionNum": str(splits)} if sum(backlog.values()) > INSTALMENT_ROWS else {}
+            with overridden(self.spark, finer):
+                return [month for wanted in instalments for month in self._export(source, due, wanted)]
+
+    def _export(self, source: DataFrame, due: DataFrame, wanted: list[str]) -> list[str]:
+        """Export some months to the destinations for which they are due, and move those cursors."""
+        # The literal months let the scan skip the others before any join.
+        rows = source.where(F.col("ref_date").isin(wanted))
+        if self._below:
+            rows = rows.join(due, "ref_date").select(*source.columns, *self._below)
+        if months := export_months(rows, self.folder, self._below):
+            exported = due.where(F.col("ref_date").isin(months))
+            self.save_cursors(exported.groupBy("dest_folder").agg(F.max("ref_date").alias("last_month")))
         return months
 
     def save_cursors(self, cursors: DataFrame) -> None:
