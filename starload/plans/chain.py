@@ -34,7 +34,7 @@ def refresh_dashboard(
     :func:`~starload.plans.extract.rewind_cursor`, months that were rejected are judged afresh, and those
     that were loaded are skipped.
     """
-    months = extract_months(spark, source, start_month, landing, max_months=None)
+    months = extract_months(spark, source, start_month, landing, max_months=None, one_pass=True)
     loader = open_loader(spark, landing, lookup, warehouse, by_name=True, ignore_log=True)
     report = loader.run()
     return ChainResult(months, report, monthly_province_sales(loader.warehouse.star))

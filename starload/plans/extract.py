@@ -165,11 +165,14 @@ class Extract:
         latest = F.max(F.struct("id", "last_month"))["last_month"]
         return history.groupBy("dest_folder").agg(F.max("start_month").alias("start_month"), latest.alias("last_month"))
 
-    def run(self, source: DataFrame, max_months: int | None = None, skip_gaps: bool = False) -> list[str]:
+    def run(
+        self, source: DataFrame, max_months: int | None = None, skip_gaps: bool = False, one_pass: bool = False
+    ) -> list[str]:
         """Export the due months, then move the cursors; return the months.
 
         A large backlog goes in instalments, with the cursors saved after each. A stop between the two steps
-        only makes the next run replace the exports of that instalment.
+        only makes the next run replace the exports of that instalment. ``one_pass`` takes the backlog whole,
+        which reads the source less often, but leaves more to repeat after a stop.
         """
         FileSystem(self.spark, self.folder).make_folder(self.folder)
         cursors, sizes = self.cursors(), {}
@@ -185,7 +188,7 @@ class Extract:
             if not (takers := due.groupBy("ref_date").count().collect()):
                 return []
             backlog = {month: sizes.get(month, 0) * count for month, count in takers}
-            instalments = _instalments(backlog)
+            instalments = [sorted(backlog)] if one_pass else _instalments(backlog)
             # The months may lie in a small stretch of the source, which should still keep all cores busy.
             splits = _SPLITS_PER_CORE * self.spark.sparkContext.defaultParallelism
             finer = {"spark.sql.files.minPartitionNum": str(splits)} if sum(backlog.values()) > INSTALMENT_ROWS else {}
@@ -227,15 +230,17 @@ def extract_months(
     folder: str,
     max_months: int | None = 1,
     skip_gaps: bool = False,
+    one_pass: bool = False,
 ) -> list[str]:
     """Export the next month of a source into ``folder`` and remember it; return the months exported.
 
     ``source`` is a headed CSV file or a DataFrame. ``start_month`` counts until something has been
     exported. ``max_months=None`` catches up. A month without rows stalls the extract, so that it
-    waits for the publisher, unless ``skip_gaps`` is set.
+    waits for the publisher, unless ``skip_gaps`` is set. For ``one_pass``, see :meth:`Extract.run`.
     """
     _require_month(start_month)
-    return _single_extract(spark, folder, start_month).run(monthly_source(spark, source), max_months, skip_gaps)
+    job = _single_extract(spark, folder, start_month)
+    return job.run(monthly_source(spark, source), max_months, skip_gaps, one_pass)
 
 
 def rewind_cursor(spark: SparkSession, folder: str, last_month: str = NOT_STARTED) -> None:
