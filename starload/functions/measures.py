@@ -41,6 +41,11 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def checksum(*columns: str) -> Column:
+    """An aggregate hash of distinct rows, whatever their order; 0 without any. Those of parts combine by xor."""
+    return F.coalesce(F.bit_xor(F.xxhash64(*columns)), F.lit(0))
+
+
 def sum_of(values: Column) -> Column:
     """The sum of an array of doubles; null if any of them is."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -15,12 +15,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import xor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.members import MEMBER, PROVINCE, dimensions_of, member_offers, unseen
+from starload.functions.measures import checksum
+from starload.operators.members import MEMBER, PROVINCE, VARIANT, dimensions_of, member_offers, unseen
 from starload.operators.observations import typing_fault
 from starload.schema import Star
 
@@ -38,6 +41,13 @@ class Rejection(NamedTuple):
     reason: str
 
 
+class Supplied(NamedTuple):
+    """The new members of a batch: how many each file supplies to each dimension, and a checksum of them all."""
+
+    counts: Counter
+    checksum: int
+
+
 def file_claims(parsed: DataFrame, places: DataFrame, star: Star) -> DataFrame:
     """The claims of parsed rows: their offers, and what their rows with a code demand.
 
@@ -89,11 +99,23 @@ def settle(claims: DataFrame, known: Mapping[str, Rejection]) -> dict[str, Rejec
     return rejected
 
 
-def supplied_members(accepted_claims: DataFrame) -> Counter:
-    """By file and dimension, the number of members that the file is the first to supply."""
+def supplied_members(accepted_claims: DataFrame) -> Supplied:
+    """The members that the claims bring, each counted for the first file to supply it."""
     sound = accepted_claims.where(F.col("fault").isNull())
     first = sound.groupBy(MEMBER).agg(F.min_by("file_name", "position").alias("file_name"))
-    return Counter({row[:2]: row[2] for row in first.groupBy("file_name", "dimension").count().collect()})
+    totals = first.groupBy("file_name", "dimension").agg(F.count("*"), checksum(*MEMBER)).collect()
+    return Supplied(Counter({row[:2]: row[2] for row in totals}), reduce(xor, (row[3] for row in totals), 0))
+
+
+def added_members_checksum(star: Star, names: Collection[str]) -> int:
+    """The checksum, as in :func:`supplied_members`, of the stored members that were added from the named files."""
+    added = (
+        table.where(F.col("added_from").isin(*names)).select(
+            F.lit(dimension), F.col("name" if dimension == VARIANT else "id").cast("string")
+        )
+        for dimension, table in dimensions_of(star).items()
+    )
+    return reduce(DataFrame.union, added).toDF(*MEMBER).agg(checksum(*MEMBER)).first()[0]
 
 
 def without_files(rows: DataFrame, names: Collection[str]) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -123,10 +125,23 @@ class FileReport(NamedTuple):
         return not self.is_accepted and self.outcome != SKIPPED
 
 
-# A stored report also says which delivery of that name it is about, and how many log rows the name had then.
+class Manifest(NamedTuple):
+    """What a load is about to write for one delivery, by which a rerun can tell whether it has arrived.
+
+    ``members_checksum`` covers the new members of the whole batch, since a file may lean on those of another.
+    """
+
+    members_checksum: int
+    facts_checksum: int
+    months: Sequence[date]
+
+
+# A stored report also says which delivery of that name it is about, how many log rows the name had then,
+# and what was to be written for it.
+_NOT_NUMBERS = {"file_name": "string", "outcome": "string", "reason": "string", "months": "array<date>"}
 FILE_LOADS = ", ".join(
-    f"{name} {'bigint' if place > 2 else 'string'}"
-    for place, name in enumerate([*FileReport._fields, "delivered_ms", "log_rows_before"])
+    f"{name} {_NOT_NUMBERS.get(name, 'bigint')}"
+    for name in [*FileReport._fields, "delivered_ms", "log_rows_before", *Manifest._fields]
 )
 
 

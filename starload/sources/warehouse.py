@@ -6,7 +6,7 @@ Beside its declared columns, a member records the file that it was ``added_from`
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -124,27 +124,45 @@ class Warehouse:
         table.append(with_member_ids(spec, members, order, table.read()))
 
     def append_files(
-        self, facts: DataFrame, files: DataFrame, loaded_at: datetime | None = None, are_distinct: bool = False
+        self,
+        facts: DataFrame,
+        files: DataFrame,
+        loaded_at: datetime | None = None,
+        are_distinct: bool = False,
+        dates: DataFrame | None = None,
+        is_resumed: bool = False,
     ) -> None:
-        """Append the facts of some files, and then log those files."""
-        self.append_facts(facts, files, are_distinct)
+        """Append the facts of some files, as :meth:`append_facts` does, and then log those files."""
+        self.append_facts(facts, files, are_distinct, dates, is_resumed)
         self.append_log(files, loaded_at)
 
-    def append_facts(self, facts: DataFrame, files: DataFrame, are_distinct: bool = False) -> None:
+    def append_facts(
+        self,
+        facts: DataFrame,
+        files: DataFrame,
+        are_distinct: bool = False,
+        dates: DataFrame | None = None,
+        is_resumed: bool = False,
+    ) -> None:
         """Append each file's distinct facts, less any that the same file has already put there.
 
-        The facts are read more than once, so pass a stored result. ``files`` lists their file names.
-        ``are_distinct`` vouches that no file repeats a fact, which spares a shuffle.
+        ``files`` lists their file names, and ``dates`` every ``date_sales`` among them. Without ``dates`` the facts
+        are read twice, so pass a stored result. ``are_distinct`` vouches that no file repeats a fact, which spares
+        a shuffle. A write that ``is_resumed`` expects stored facts, and does not first look whether there are any.
         """
         facts = facts.select(self.facts.schema.names)
-        if not (months := self.facts.months_of(facts)):
+        if not (months := self.facts.months_of(facts if dates is None else dates)):
             return
-        written = self.facts.read_months(months).join(files, "file_name", "left_semi")
-        if written.isEmpty():
+        written = self.facts_from(files, months)
+        if not is_resumed and written.isEmpty():
             self.facts.append(facts if are_distinct else facts.distinct())
         else:
             self.facts.append(distinct_absent_rows(facts, written))
 
+    def facts_from(self, files: DataFrame, months: Collection[str | None]) -> DataFrame:
+        """The facts that the listed files have put into some months."""
+        return self.facts.read_months(months).join(files, "file_name", "left_semi")
+
     def append_log(self, files: DataFrame, loaded_at: datetime | None = None) -> None:
         """Log files (``file_name``, ``position`` from 1) under ids that follow the stored ones."""
         self.log.append(numbered_log_entries(files, self.log.read(), loaded_at))
