@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _GROUP = "spark.jobGroup.id"
 
@@ -20,3 +22,19 @@ def count_stages(spark: SparkSession, action: Callable[[], object]) -> int:
         context.setLocalProperty(_GROUP, None)
     tracker = context.statusTracker()
     return len({stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds})
+
+
+def planned_scans(spark: SparkSession, job: Callable[[], object]) -> dict[str, list[set[str]]]:
+    """Run a job; return the columns of each Parquet table in the plans that it ``collected`` or ``wrote``."""
+    scans, frame = {"collected": [], "wrote": []}, type(spark.range(0))
+    collect, write = frame.collect, DataFrameWriter.parquet
+
+    def note(kind: str, rows: DataFrame) -> None:
+        tables = re.findall(r"Relation \[(.*)\] parquet", rows._jdf.queryExecution().optimizedPlan().toString())
+        scans[kind].extend([set(re.findall(r"(\w+)#", columns)) for columns in tables])
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "collect", lambda rows: note("collected", rows) or collect(rows))
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, path: note("wrote", writer._df) or write(writer, path))
+        job()
+    return scans
